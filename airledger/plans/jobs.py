@@ -248,3 +248,43 @@ def approx_daily_reporting_stations(spark: SparkSession, d: str) -> DataFrame:
 
 def approx_pm25_percentiles(spark: SparkSession, d: str) -> DataFrame:
     return dashboard.approx_pm25_percentiles(_facts(spark, d), _dimension(spark, d))
+
+
+# --- State resolution -------------------------------------------------------------------
+
+from airledger.operators import states as _states  # noqa: E402
+
+
+def state_by_keyword(spark: SparkSession, d: str) -> DataFrame:
+    return _states.state_by_keyword(_stations(spark, d), read_table(spark, d, "keyword_rules"))
+
+
+def state_by_keyword_whole_word(spark: SparkSession, d: str) -> DataFrame:
+    return _states.state_by_keyword_whole_word(_stations(spark, d), read_table(spark, d, "keyword_rules"))
+
+
+def state_by_city(spark: SparkSession, d: str) -> DataFrame:
+    return _states.state_by_city(_stations(spark, d), read_table(spark, d, "city_states"))
+
+
+def state_by_boundary(spark: SparkSession, d: str) -> DataFrame:
+    return _states.state_by_boundary(_stations(spark, d), read_table(spark, d, "boundaries"))
+
+
+def geocode_points(spark: SparkSession, d: str) -> DataFrame:
+    return _states.geocode_points(_stations(spark, d), read_table(spark, d, "geocode_cache"),
+                                  read_table(spark, d, "boundaries"))
+
+
+def _assigned(spark: SparkSession, d: str) -> DataFrame:
+    return _states.assign_states(_stations(spark, d), read_table(spark, d, "keyword_rules"),
+                                 read_table(spark, d, "geocode_cache"), read_table(spark, d, "boundaries"))
+
+
+def state_counts(spark: SparkSession, d: str) -> DataFrame:
+    return _states.state_counts(_assigned(spark, d))
+
+
+def assign_states_frame(spark: SparkSession, d: str) -> DataFrame:
+    """Station lines with their assigned state (no side outputs)."""
+    return _assigned(spark, d)
