@@ -288,3 +288,107 @@ def state_counts(spark: SparkSession, d: str) -> DataFrame:
 def assign_states_frame(spark: SparkSession, d: str) -> DataFrame:
     """Station lines with their assigned state (no side outputs)."""
     return _assigned(spark, d)
+
+
+# --- Logged API pages ---------------------------------------------------------------------
+
+from airledger.operators import pages as _pages  # noqa: E402
+
+PAGE_TABLES = ("station_pages", "sensor_pages", "reading_pages")
+
+
+def _all_pages(spark: SparkSession, d: str) -> DataFrame:
+    frames = [read_table(spark, d, t) for t in PAGE_TABLES]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def unnest_pages(spark: SparkSession, d: str) -> DataFrame:
+    """Results of every 200 response of all three page tables (their page ids do not overlap)."""
+    return _pages.unnest_pages(_all_pages(spark, d))
+
+
+def paged_fetch(spark: SparkSession, d: str) -> DataFrame:
+    """The paging walk over all three page tables (their request keys do not overlap)."""
+    return _pages.paged_fetch(_all_pages(spark, d))
+
+
+def station_rows(spark: SparkSession, d: str) -> DataFrame:
+    return _pages.station_rows(read_table(spark, d, "station_pages"))
+
+
+def sensor_rows(spark: SparkSession, d: str) -> DataFrame:
+    return _pages.sensor_rows(read_table(spark, d, "sensor_pages"))
+
+
+def failed_stations(spark: SparkSession, d: str) -> DataFrame:
+    return _pages.failed_stations(read_table(spark, d, "sensor_pages"))
+
+
+def reading_rows_deduplicated(spark: SparkSession, d: str) -> DataFrame:
+    return _pages.extract_readings(read_table(spark, d, "reading_pages"))
+
+
+# --- Jobs with side outputs; they write below a fresh folder in the shared root ---------------
+
+from airledger.plans import pipelines as _pipelines  # noqa: E402
+from airledger.plans import warehouse as _warehouse  # noqa: E402
+from airledger.session import new_run_dir  # noqa: E402
+
+
+def extract_stations(spark: SparkSession, d: str) -> DataFrame:
+    return _pipelines.extract_stations(spark, read_table(spark, d, "station_pages"),
+                                       new_run_dir(spark, "extract-stations"))
+
+
+def extract_sensors(spark: SparkSession, d: str) -> DataFrame:
+    return _pipelines.extract_sensors(spark, read_table(spark, d, "sensor_pages"),
+                                      new_run_dir(spark, "extract-sensors"))
+
+
+def extract_readings(spark: SparkSession, d: str) -> DataFrame:
+    return _pipelines.extract_readings(spark, read_table(spark, d, "reading_pages"),
+                                       new_run_dir(spark, "extract-readings"))
+
+
+def assign_states(spark: SparkSession, d: str) -> DataFrame:
+    return _pipelines.assign_states(
+        spark, _stations(spark, d), read_table(spark, d, "keyword_rules"), read_table(spark, d, "geocode_cache"),
+        read_table(spark, d, "boundaries"), new_run_dir(spark, "assign-states"))
+
+
+def transform_readings_job(spark: SparkSession, d: str) -> DataFrame:
+    return _pipelines.transform(spark, _stations(spark, d), _readings(spark, d), new_run_dir(spark, "transform"))
+
+
+def constraint_violations(spark: SparkSession, d: str) -> DataFrame:
+    return _warehouse.constraint_violations(_dimension(spark, d), _facts(spark, d))
+
+
+def build_star_schema(spark: SparkSession, d: str) -> DataFrame:
+    return _warehouse.build_star_schema(spark, _stations(spark, d), _readings(spark, d),
+                                        new_run_dir(spark, "star"))
+
+
+def load_wide_table(spark: SparkSession, d: str) -> DataFrame:
+    return _warehouse.load_wide_from_csv(spark, _transformed(spark, d), new_run_dir(spark, "wide"))
+
+
+def upsert_daily_facts(spark: SparkSession, d: str) -> DataFrame:
+    root = new_run_dir(spark, "upsert")
+    _warehouse.build_star_schema(spark, _stations(spark, d), _readings(spark, d), root)
+    incoming = _warehouse.facts_from_fetched(_pages.extract_readings(read_table(spark, d, "reading_pages")),
+                                             _stations(spark, d))
+    return _warehouse.upsert_daily_facts(spark, f"{root}/measurements", incoming)
+
+
+def retire_stations(spark: SparkSession, d: str) -> DataFrame:
+    root = new_run_dir(spark, "retire")
+    _warehouse.build_star_schema(spark, _stations(spark, d), _readings(spark, d), root)
+    return _warehouse.retire_stations(spark, root, read_table(spark, d, "retired_stations"))
+
+
+def nightly_refresh(spark: SparkSession, d: str) -> DataFrame:
+    return _pipelines.nightly_refresh(spark, d, new_run_dir(spark, "nightly"))
