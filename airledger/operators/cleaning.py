@@ -284,9 +284,11 @@ sensor_map AS (
   WHERE regexp_full_match(tok, '[0-9]+') AND TRY_CAST(tok AS BIGINT) IS NOT NULL
 )"""
 
-CLEAN_READINGS_CTE = f"""
+def clean_readings_cte(source: str = "readings") -> str:
+    """DuckDB CTEs ending in ``clean_readings``, reading landed rows from ``source``."""
+    return f"""
 distinct_readings AS (
-  SELECT DISTINCT sensor_id, parameter, units, value, datetime_utc, datetime_local, coverage FROM readings
+  SELECT DISTINCT sensor_id, parameter, units, value, datetime_utc, datetime_local, coverage FROM {source}
 ),
 parsed_readings AS (
   SELECT sensor_id, parameter, units, {sql_number('value')} AS value,
@@ -296,7 +298,12 @@ parsed_readings AS (
 ),
 clean_readings AS (SELECT * FROM parsed_readings WHERE value IS NOT NULL)"""
 
-TRANSFORM_CTE = f"""{CLEAN_STATIONS_CTE},{SENSOR_MAP_CTE},{CLEAN_READINGS_CTE},
+
+CLEAN_READINGS_CTE = clean_readings_cte()
+
+def transform_cte(source: str = "readings") -> str:
+    """DuckDB CTEs ending in ``transform_readings`` over landed rows from ``source``."""
+    return f"""{CLEAN_STATIONS_CTE},{SENSOR_MAP_CTE},{clean_readings_cte(source)},
 readings_with_station AS (
   SELECT r.*, m.location_id FROM clean_readings r LEFT JOIN sensor_map m ON r.sensor_id = m.sensor_id
 ),
@@ -310,6 +317,9 @@ transform_readings AS (
   FROM readings_with_station w LEFT JOIN clean_stations s ON w.location_id = s.location_id
 )"""
 
+
+TRANSFORM_CTE = transform_cte()
+
 CLEAN_STATIONS_SQL = f"WITH {CLEAN_STATIONS_CTE}\nSELECT * FROM clean_stations"
 SENSOR_MAP_SQL = f"WITH {CLEAN_STATIONS_CTE},{SENSOR_MAP_CTE}\nSELECT sensor_id, location_id FROM sensor_map"
 SENSOR_MAP_STATS_SQL = (f"WITH {CLEAN_STATIONS_CTE},{SENSOR_MAP_CTE}\nSELECT count(*) AS map_rows, "

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions import pollutant_code, pollutant_display
 from airledger.functions.scalars import sql_strip
-from airledger.operators.cleaning import TRANSFORM_CTE
+from airledger.operators.cleaning import transform_cte
 
 FACT_KEY = ["location_id", "sensor_id", "measurement_date", "pollutant"]
 
@@ -90,7 +90,9 @@ def flat_view(facts: DataFrame, dimension: DataFrame) -> DataFrame:
 
 # --- DuckDB twins for oracle tests. ------------------------------------------
 
-FACTS_CTE = f"""{TRANSFORM_CTE},
+def facts_cte(source: str = "readings") -> str:
+    """DuckDB CTEs for the daily facts, the dimension and the flat view, over landed rows from ``source``."""
+    return f"""{transform_cte(source)},
 daily_measurements AS (
   SELECT location_id, sensor_id, pollutant,
     CASE WHEN pollutant = 'pm25' THEN 'PM2.5' ELSE upper(pollutant) END AS pollutant_display,
@@ -117,4 +119,7 @@ flat AS (
   FROM daily_measurements f JOIN location_dimension d ON f.location_id = d.location_id
 )"""
 
+
+FACTS_CTE = facts_cte()
+
 LOCATION_DIMENSION_SQL = f"WITH {FACTS_CTE}\nSELECT * FROM location_dimension"

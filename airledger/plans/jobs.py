@@ -392,3 +392,39 @@ def retire_stations(spark: SparkSession, d: str) -> DataFrame:
 
 def nightly_refresh(spark: SparkSession, d: str) -> DataFrame:
     return _pipelines.nightly_refresh(spark, d, new_run_dir(spark, "nightly"))
+
+
+# --- Streaming jobs: stream the whole readings table through, then read the result -----------
+
+from airledger.streaming import readings as _stream  # noqa: E402
+
+
+def _drain(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
+def stream_reading_ingest(spark: SparkSession, d: str) -> DataFrame:
+    root = new_run_dir(spark, "stream-ingest")
+    _drain(_stream.stream_reading_ingest(spark, f"{d}::readings.parquet", root))
+    return _stream.read_cleaned(spark, root)
+
+
+def stream_daily_rollup(spark: SparkSession, d: str) -> DataFrame:
+    root = new_run_dir(spark, "stream-rollup")
+    _drain(_stream.stream_daily_rollup(spark, f"{d}::readings.parquet", _stations(spark, d), root))
+    return _stream.read_rollup(spark, root)
+
+
+def stream_latest_per_sensor(spark: SparkSession, d: str) -> DataFrame:
+    root = new_run_dir(spark, "stream-latest")
+    _drain(_stream.stream_latest_per_sensor(spark, f"{d}::readings.parquet", root))
+    return _stream.read_latest(spark, root)
+
+
+def stream_pm25_alerts(spark: SparkSession, d: str) -> DataFrame:
+    root = new_run_dir(spark, "stream-alerts")
+    _drain(_stream.stream_pm25_alerts(spark, f"{d}::readings.parquet", _stations(spark, d), root))
+    _stream.close_remaining(spark, root)
+    return _stream.read_alerts(spark, root)
