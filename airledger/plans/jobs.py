@@ -364,7 +364,11 @@ def transform_readings_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def constraint_violations(spark: SparkSession, d: str) -> DataFrame:
-    return _warehouse.constraint_violations(_dimension(spark, d), _facts(spark, d))
+    """Checks run several passes over the facts, so the facts are checkpointed once first."""
+    from airledger.session import shared_root
+
+    shared_root(spark)
+    return _warehouse.constraint_violations(_dimension(spark, d), _facts(spark, d).checkpoint())
 
 
 def build_star_schema(spark: SparkSession, d: str) -> DataFrame:
@@ -428,3 +432,22 @@ def stream_pm25_alerts(spark: SparkSession, d: str) -> DataFrame:
     _drain(_stream.stream_pm25_alerts(spark, f"{d}::readings.parquet", _stations(spark, d), root))
     _stream.close_remaining(spark, root)
     return _stream.read_alerts(spark, root)
+
+
+from airledger.operators import graph as _graph  # noqa: E402
+
+
+def sensor_sharing_components(spark: SparkSession, d: str) -> DataFrame:
+    return _graph.sensor_sharing_components(sensor_map(spark, d))
+
+
+from airledger.operators import anomalies as _anomalies  # noqa: E402
+from airledger.plans import forecast as _forecast  # noqa: E402
+
+
+def forecast_next_day_pm25(spark: SparkSession, d: str) -> DataFrame:
+    return _forecast.forecast_next_day_pm25(_facts(spark, d))
+
+
+def reading_anomaly_flags(spark: SparkSession, d: str) -> DataFrame:
+    return _anomalies.reading_anomaly_flags(_transformed(spark, d))

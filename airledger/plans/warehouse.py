@@ -107,36 +107,49 @@ def _write_facts(facts: DataFrame, path: str, overwrite_mode: str) -> None:
 
 # --- Constraint checks ---------------------------------------------------------------------
 
+def _key_columns(fact_row: bool) -> list[F.Column]:
+    if fact_row:
+        return [F.col("location_id").cast("bigint").alias("location_id"), F.col("sensor_id"),
+                F.col("measurement_date"), F.col("pollutant")]
+    return [F.col("location_id").cast("bigint").alias("location_id"), F.lit(None).cast("bigint").alias("sensor_id"),
+            F.lit(None).cast("date").alias("measurement_date"), F.lit(None).cast("string").alias("pollutant")]
+
+
+def _row_rules(frame: DataFrame, table: str, not_null: list[str], fact_row: bool) -> DataFrame:
+    """Not-null and length rules of one table in a single pass: failed rules are exploded per row."""
+    checks = [F.when(F.col(c).isNull(), F.struct(F.lit("not_null").alias("rule"), F.lit(c).alias("column_name")))
+              for c in not_null]
+    checks += [F.when(F.length(c) > limit, F.struct(F.lit("length").alias("rule"), F.lit(c).alias("column_name")))
+               for c, limit in LENGTH_LIMITS[table].items()]
+    failed = frame.select(*_key_columns(fact_row), F.explode(F.array_compact(F.array(*checks))).alias("_v"))
+    return failed.select(F.col("_v.rule"), F.lit(table).alias("table_name"), F.col("_v.column_name"),
+                         "location_id", "sensor_id", "measurement_date", "pollutant")
+
+
 def _violation(df: DataFrame, rule: str, table: str, column: str, fact_row: bool) -> DataFrame:
-    keys = [F.col(c) if fact_row else F.lit(None).cast(t) for c, t in
-            (("sensor_id", "bigint"), ("measurement_date", "date"), ("pollutant", "string"))]
     return df.select(F.lit(rule).alias("rule"), F.lit(table).alias("table_name"),
-                     F.lit(column).alias("column_name"), F.col("location_id").cast("bigint").alias("location_id"),
-                     keys[0].alias("sensor_id"), keys[1].alias("measurement_date"), keys[2].alias("pollutant"))
+                     F.lit(column).alias("column_name"), *_key_columns(fact_row))
 
 
 def _duplicates(df: DataFrame, key: list[str]) -> DataFrame:
-    """Every copy of a row whose (non-NULL) key occurs more than once."""
+    """Every copy of a row whose key occurs more than once (a partial aggregate, then a semi join)."""
     dup_keys = df.groupBy(*key).count().where(F.col("count") > 1).drop("count")
     return df.join(broadcast_if_small(dup_keys), key, "left_semi")
 
 
 def constraint_violations(dimension: DataFrame, facts: DataFrame) -> DataFrame:
     """One row per broken rule per offending row of the star schema."""
+    dim_ids = broadcast_if_small(dimension.select("location_id").where(F.col("location_id").isNotNull()).distinct())
     parts = [
         _violation(_duplicates(dimension, ["location_id"]), "duplicate_key", "locations", "location_id", False),
         _violation(_duplicates(facts, ["id"]), "duplicate_key", "measurements", "id", True),
         _violation(_duplicates(facts, FACT_KEY), "duplicate_key", "measurements", ",".join(FACT_KEY), True),
-        _violation(dimension.where(F.col("location_id").isNull()), "not_null", "locations", "location_id", False),
+        _violation(facts.where(F.col("location_id").isNotNull()).join(dim_ids, "location_id", "left_anti"),
+                   "foreign_key", "measurements", "location_id", True),
+        _row_rules(dimension, "locations", ["location_id"], False),
+        _row_rules(facts, "measurements",
+                   ["id", "location_id", "sensor_id", "pollutant", "value", "measurement_date"], True),
     ]
-    for c in ["id", "location_id", "sensor_id", "pollutant", "value", "measurement_date"]:
-        parts.append(_violation(facts.where(F.col(c).isNull()), "not_null", "measurements", c, True))
-    dim_ids = broadcast_if_small(dimension.select("location_id").where(F.col("location_id").isNotNull()).distinct())
-    parts.append(_violation(facts.where(F.col("location_id").isNotNull()).join(dim_ids, "location_id", "left_anti"),
-                            "foreign_key", "measurements", "location_id", True))
-    for table, frame, fact_row in (("locations", dimension, False), ("measurements", facts, True)):
-        for c, limit in LENGTH_LIMITS[table].items():
-            parts.append(_violation(frame.where(F.length(c) > limit), "length", table, c, fact_row))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -319,3 +332,41 @@ def evolve_wide_schema(spark: SparkSession, table_path: str) -> DataFrame:
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
     return spark.read.schema(schema).parquet(table_path)
+
+
+# --- DuckDB twin for oracle tests. ---------------------------------------------------------------
+
+from airledger.operators.rollup import FACTS_CTE as _FACTS_CTE  # noqa: E402
+
+
+def _duck_violation(frame: str, rule: str, table: str, column: str, where: str, fact_row: bool) -> str:
+    keys = ("sensor_id, measurement_date, pollutant" if fact_row
+            else "NULL::BIGINT AS sensor_id, NULL::DATE AS measurement_date, NULL::VARCHAR AS pollutant")
+    return (f"SELECT '{rule}' AS rule, '{table}' AS table_name, '{column}' AS column_name, location_id, {keys} "
+            f"FROM {frame} WHERE {where}")
+
+
+def _duck_violations() -> str:
+    parts = [
+        _duck_violation("location_dimension", "duplicate_key", "locations", "location_id",
+                        "location_id IN (SELECT location_id FROM location_dimension GROUP BY 1 HAVING count(*) > 1)",
+                        False),
+        _duck_violation("daily_measurements", "duplicate_key", "measurements", ",".join(FACT_KEY),
+                        "(location_id, sensor_id, measurement_date, pollutant) IN (SELECT (location_id, sensor_id, "
+                        "measurement_date, pollutant) FROM daily_measurements GROUP BY ALL HAVING count(*) > 1)", True),
+        _duck_violation("location_dimension", "not_null", "locations", "location_id", "location_id IS NULL", False),
+    ]
+    for c in ["location_id", "sensor_id", "pollutant", "value", "measurement_date"]:
+        parts.append(_duck_violation("daily_measurements", "not_null", "measurements", c, f"{c} IS NULL", True))
+    parts.append(_duck_violation("daily_measurements", "foreign_key", "measurements", "location_id",
+                                 "location_id IS NOT NULL AND location_id NOT IN "
+                                 "(SELECT location_id FROM location_dimension WHERE location_id IS NOT NULL)", True))
+    for table, frame, fact_row in (("locations", "location_dimension", False),
+                                   ("measurements", "daily_measurements", True)):
+        for c, limit in LENGTH_LIMITS[table].items():
+            parts.append(_duck_violation(frame, "length", table, c, f"length({c}) > {limit}", fact_row))
+    return "\nUNION ALL ".join(parts)
+
+
+# Ids are 64-bit hashes with no DuckDB twin, so the id rules are left out here.
+CONSTRAINT_VIOLATIONS_SQL = f"WITH {_FACTS_CTE}\n{_duck_violations()}"
