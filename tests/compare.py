@@ -67,27 +67,33 @@ def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, [tuple(_norm_value(x) for x in r) for r in rel.fetchall()]
 
 
-def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+def _split(row):
+    key = tuple((x is None, str(type(x)), str(x)) for x in row if not isinstance(x, float))
+    floats = tuple(x for x in row if isinstance(x, float))
+    return key, floats
+
+
+def _close(a: tuple, b: tuple) -> bool:
+    return len(a) == len(b) and all(math.isclose(x, y, rel_tol=1e-9, abs_tol=2e-6) for x, y in zip(a, b))
 
 
 def diff(spark_df, con, sql: str, limit: int = 5) -> list[str]:
-    """Differences between the Spark result and the SQL result (empty when equal)."""
+    """Differences between the Spark result and the SQL result (empty when equal).
+
+    Rows are matched order-insensitively; floating values may differ by
+    summation-order noise only.
+    """
     problems = []
-    s_cols = spark_df.columns
     d_cols, d_rows = rows_of_duck(con, sql)
+    s_cols = spark_df.columns
     if [c.lower() for c in s_cols] != [c.lower() for c in d_cols]:
-        problems.append(f"columns differ: {s_cols} vs {d_cols}")
-        return problems
+        return [f"columns differ: {s_cols} vs {d_cols}"]
     s_rows = rows_of_spark(spark_df)
     if len(s_rows) != len(d_rows):
         problems.append(f"row count {len(s_rows)} vs {len(d_rows)}")
-    a = sorted(s_rows, key=_key)
-    b = sorted(d_rows, key=_key)
-    sa, sb = set(map(_key, a)), set(map(_key, b))
-    only_s = [r for r in a if _key(r) not in sb][:limit]
-    only_d = [r for r in b if _key(r) not in sa][:limit]
-    if only_s or only_d:
-        problems.append(f"only in spark: {only_s}")
-        problems.append(f"only in duckdb: {only_d}")
+    a = sorted(map(_split, s_rows))
+    b = sorted(map(_split, d_rows))
+    mismatched = [(x, y) for x, y in zip(a, b) if x[0] != y[0] or not _close(x[1], y[1])]
+    if mismatched:
+        problems.append(f"first mismatches (spark, duckdb): {mismatched[:limit]}")
     return problems
