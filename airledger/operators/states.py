@@ -45,12 +45,13 @@ def _joined_rule_match(lines: DataFrame, rules: DataFrame, whole_word: bool) ->
     """Exact keyword match for large rule sets: substrings of each name meet keywords in an equi-join."""
     lengths = [r[0] for r in rules.select(F.length("keyword").alias("n")).distinct().collect() if r[0]]
     name = F.col("_lname")
+    def piece(n: int):
+        return lambda i: F.struct(i.alias("pos"), F.lit(n).alias("len"), F.substring(name, i, n).alias("sub"))
+
     pieces = []
     for n in lengths:
         starts = F.sequence(F.lit(1), F.greatest(F.length(name) - n + 1, F.lit(0)))
-        pieces.append(F.transform(F.filter(starts, lambda i: i >= 1),
-                                  lambda i, n=n: F.struct(i.alias("pos"), F.lit(n).alias("len"),
-                                                          F.substring(name, i, n).alias("sub"))))
+        pieces.append(F.transform(F.filter(starts, lambda i: i >= 1), piece(n)))
     subs = lines.select("line_no", "_lname", F.explode(F.flatten(F.array(*pieces))).alias("_s"))
     hits = subs.join(rules.select(F.col("keyword").alias("_sub"), "priority", "state"),
                      F.col("_s.sub") == F.col("_sub"))

@@ -249,8 +249,9 @@ def retire_stations(spark: SparkSession, root: str, retired: DataFrame) -> DataF
             nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
                               for f in FACT_SCHEMA.fields if f.name not in PARTITION_COLUMNS)
             for row in emptied:
-                spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (year={int(row['year'])}, "
-                          f"month={int(row['month'])}) SELECT {nulls} WHERE false")
+                spec = f"year={int(row['year'])}, month={int(row['month'])}"
+                spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({spec})")
+                spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT {nulls} WHERE false")
         finally:
             spark.sql(f"DROP TABLE IF EXISTS {table}")
     return read_facts(spark, paths["measurements"])
