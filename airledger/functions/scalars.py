@@ -33,14 +33,26 @@ def ustrip(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
 
 
+# Characters a plain decimal may contain.
+DECIMAL_CHARS = "0123456789.eE+-"
+
+
+def _plain_decimal(s: Column) -> Column:
+    # Text made only of decimal characters that also parses as a double is a
+    # plain decimal; this agrees with PLAIN_DECIMAL and avoids a regex.
+    return F.when(F.translate(s, DECIMAL_CHARS, "") == "", s.try_cast("double"))
+
+
 def to_number(c: Column | str) -> Column:
     """Text to double when, stripped, it is a plain decimal; otherwise NULL.
 
     ``try_cast`` alone would accept 'NaN', 'Infinity' and '1d', which are not
-    readings; the pattern guard rejects them.
+    readings; only sign, digits, point and exponent characters are allowed.
+    Text without outer white space takes the fast path; the rest is stripped
+    first.
     """
-    s = ustrip(c)
-    return F.when(s.rlike(PLAIN_DECIMAL), s.try_cast("double"))
+    s = _col(c)
+    return F.coalesce(_plain_decimal(s), F.when(s.isNotNull(), _plain_decimal(ustrip(s))))
 
 
 def parse_utc(c: Column | str) -> Column:
@@ -100,6 +112,24 @@ def is_weekend(local: Column | str) -> Column:
     return F.when(F.dayofweek(_col(local)).isin(1, 7), 1).otherwise(0)
 
 
+# English month names, January first, and weekday names in dayofweek() order (Sunday = 1).
+MONTH_NAMES = ["January", "February", "March", "April", "May", "June", "July", "August", "September",
+               "October", "November", "December"]
+DAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
+
+
+def month_name(t: Column | str) -> Column:
+    """Full English month name (a lookup, cheaper than date formatting per row)."""
+    t = _col(t)
+    return F.when(t.isNotNull(), F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.month(t)))
+
+
+def day_name(t: Column | str) -> Column:
+    """Full English weekday name."""
+    t = _col(t)
+    return F.when(t.isNotNull(), F.element_at(F.array(*[F.lit(d) for d in DAY_NAMES]), F.dayofweek(t)))
+
+
 def calendar_columns(local: Column | str) -> dict[str, Column]:
     """Calendar parts of a local wall-clock time, keyed by output column name."""
     t = _col(local)
@@ -108,8 +138,8 @@ def calendar_columns(local: Column | str) -> dict[str, Column]:
         "month": F.month(t),
         "day": F.dayofmonth(t),
         "hour": F.hour(t),
-        "month_name": F.date_format(t, "MMMM"),
-        "day_name": F.date_format(t, "EEEE"),
+        "month_name": month_name(t),
+        "day_name": day_name(t),
         "is_weekend": is_weekend(t),
     }
 

@@ -22,7 +22,6 @@ from airledger.functions import (
     ustrip,
 )
 from airledger.functions.scalars import sql_local, sql_number, sql_strip, sql_utc
-from airledger.session import broadcast_if_small
 from airledger.sources.tables import READING_COLUMNS
 
 STATION_TEXT_FIELDS = ["location_name", "locality", "country_name", "provider_name", "timezone"]
@@ -129,10 +128,32 @@ def parse_readings(distinct_readings: DataFrame) -> DataFrame:
     )
 
 
+def distinct_readings(readings: DataFrame) -> DataFrame:
+    """Landed readings with exact repeats (all seven text columns, NULLs equal) kept once.
+
+    Repeats are rare, so a map-side partial aggregate would not shrink the
+    data; the rows are hash-partitioned on all seven columns instead (which
+    spreads a hot sensor evenly) and deduplicated within each partition.
+    """
+    return readings.select(*READING_COLUMNS).repartition(*READING_COLUMNS).dropDuplicates(READING_COLUMNS)
+
+
 def clean_readings(readings: DataFrame) -> DataFrame:
-    """Drop exact repeats, parse, and drop readings without a numeric value."""
-    distinct = readings.select(*READING_COLUMNS).dropDuplicates(READING_COLUMNS)
-    return parse_readings(distinct).where(F.col("value").isNotNull())
+    """Drop exact repeats, parse, and drop readings without a numeric value.
+
+    Parsing runs once, before the shuffle. Whether a row has a number depends
+    only on its text, which is part of the repeat key, so dropping valueless
+    rows before removing repeats gives the same rows and shuffles fewer.
+    """
+    parsed = readings.select(
+        *READING_COLUMNS,
+        to_number("value").alias("_value"), parse_utc("datetime_utc").alias("_utc"),
+        parse_local("datetime_local").alias("_local"), to_number("coverage").alias("_coverage"),
+    ).where(F.col("_value").isNotNull())
+    distinct = parsed.repartition(*READING_COLUMNS).dropDuplicates(READING_COLUMNS)
+    return distinct.select(
+        "sensor_id", "parameter", "units", F.col("_value").alias("value"), F.col("_utc").alias("datetime_utc"),
+        F.col("_local").alias("datetime_local"), F.col("_coverage").alias("coverage"))
 
 
 def readings_in_window(cleaned: DataFrame, lo: str = "2024-01-01T00:00:00Z",
@@ -144,10 +165,13 @@ def readings_in_window(cleaned: DataFrame, lo: str = "2024-01-01T00:00:00Z",
 def readings_with_station(cleaned: DataFrame, smap: DataFrame) -> DataFrame:
     """Left join of cleaned readings to the sensor map; orphans keep a NULL station.
 
-    The map is per station and small next to the readings, so it is broadcast
-    after a size check; that also keeps a hot sensor out of any shuffle.
+    The map is per station and small next to the readings. Spark broadcasts it
+    when its size estimate, or at run time its measured size, is under the
+    broadcast threshold, which also keeps a hot sensor out of any shuffle;
+    beyond that it plans a sort-merge join whose skewed partitions adaptive
+    execution splits.
     """
-    return cleaned.join(broadcast_if_small(smap), "sensor_id", "left")
+    return cleaned.join(smap, "sensor_id", "left")
 
 
 def reading_calendar(cleaned: DataFrame) -> DataFrame:
@@ -164,7 +188,7 @@ def enrich_readings(joined: DataFrame, cleaned_st: DataFrame) -> DataFrame:
     station_attrs = cleaned_st.select(
         "location_id", "location_name", "locality", "state", "country_name", "latitude", "longitude")
     cal = calendar_columns("datetime_local")
-    return (joined.join(broadcast_if_small(station_attrs), "location_id", "left")
+    return (joined.join(station_attrs, "location_id", "left")
             .select(*[cal[c].alias(c) if c in cal else F.col(c) for c in TRANSFORM_COLUMNS]))
 
 
@@ -179,7 +203,7 @@ def stage_counts(stations: DataFrame, readings: DataFrame) -> DataFrame:
     """Row counts after each cleaning and joining stage, as one small table."""
     cst = clean_stations(stations)
     smap = sensor_map(cst)
-    distinct = readings.select(*READING_COLUMNS).dropDuplicates(READING_COLUMNS)
+    distinct = distinct_readings(readings)
     valued = parse_readings(distinct).where(F.col("value").isNotNull())
     joined = readings_with_station(valued, smap)
     final = enrich_readings(joined, cst)
@@ -207,7 +231,7 @@ def stage_counts(stations: DataFrame, readings: DataFrame) -> DataFrame:
 
 def orphan_readings(cleaned: DataFrame, smap: DataFrame) -> DataFrame:
     """Sensors of cleaned readings that no station lists, with volume and time span."""
-    known = broadcast_if_small(smap.select("sensor_id").distinct())
+    known = smap.select("sensor_id").distinct()
     return (cleaned.join(known, "sensor_id", "left_anti")
             .groupBy("sensor_id")
             .agg(F.count(F.lit(1)).alias("readings"),

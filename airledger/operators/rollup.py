@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions import pollutant_code, pollutant_display
+from airledger.functions.scalars import day_name, month_name
 from airledger.functions.scalars import sql_strip
 from airledger.operators.cleaning import transform_cte
 
@@ -63,9 +64,9 @@ def daily_measurements(transformed: DataFrame,
         F.least(F.lit(100.0), F.col("_rows") * 100.0 / expected_per_day).alias("coverage_percent"),
         "measurement_date",
         F.year(d).alias("year"), F.month(d).alias("month"),
-        F.date_format(d, "MMMM").alias("month_name"),
+        month_name(d).alias("month_name"),
         F.dayofmonth(d).alias("day"),
-        F.date_format(d, "EEEE").alias("weekday"),
+        day_name(d).alias("weekday"),
     )
 
 

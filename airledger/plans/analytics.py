@@ -13,15 +13,19 @@ from pyspark.sql import functions as F
 
 from airledger.functions import r2, rank_key
 from airledger.operators.rollup import FACTS_CTE, flat_view
-from airledger.session import broadcast_if_small
 
 UNKNOWN = "Unknown"
 
 
 def _star(facts: DataFrame, dimension: DataFrame, *dim_cols: str) -> DataFrame:
-    """Inner join of facts to the station dimension (broadcast after a size check)."""
+    """Inner join of facts to the station dimension.
+
+    The dimension holds one row per station; Spark broadcasts it when its
+    estimated or measured size is under the broadcast threshold and falls
+    back to a sort-merge join otherwise.
+    """
     dim = dimension.select("location_id", *dim_cols)
-    return facts.join(broadcast_if_small(dim), "location_id", "inner")
+    return facts.join(dim, "location_id", "inner")
 
 
 def _known_state(c: str = "state") -> F.Column:
@@ -120,7 +124,7 @@ def date_range(facts: DataFrame) -> DataFrame:
 
 def air_quality_flat(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """The flat fact view with station attributes: the dashboard's base dataset."""
-    return flat_view(facts, broadcast_if_small(dimension))
+    return flat_view(facts, dimension)
 
 
 def city_monthly_summary(facts: DataFrame, dimension: DataFrame) -> DataFrame:

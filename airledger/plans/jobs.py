@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airledger.operators import cleaning, rollup
 from airledger.plans import analytics, dashboard
+from airledger.session import spread
 from airledger.sources.tables import read_table
 
 
@@ -22,7 +23,7 @@ def _stations(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _readings(spark: SparkSession, d: str) -> DataFrame:
-    return read_table(spark, d, "readings")
+    return spread(read_table(spark, d, "readings"))
 
 
 def _transformed(spark: SparkSession, d: str) -> DataFrame:
