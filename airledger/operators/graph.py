@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airledger.operators.cleaning import CLEAN_STATIONS_CTE, SENSOR_MAP_CTE
 from airledger.session import shared_root
 
 MAX_ROUNDS = 64
@@ -49,8 +50,6 @@ def sensor_sharing_components(smap: DataFrame, max_rounds: int = MAX_ROUNDS) ->
             .select("location_id", F.col("label").alias("component_id"), "stations", "sensors"))
 
 
-from airledger.operators.cleaning import CLEAN_STATIONS_CTE, SENSOR_MAP_CTE  # noqa: E402
-
 SENSOR_SHARING_COMPONENTS_SQL = f"""WITH RECURSIVE {CLEAN_STATIONS_CTE},{SENSOR_MAP_CTE},
 edges AS (SELECT DISTINCT location_id, sensor_id FROM sensor_map
           WHERE location_id IS NOT NULL AND sensor_id IS NOT NULL),

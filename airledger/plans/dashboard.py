@@ -238,7 +238,7 @@ def exceedance_days(facts: DataFrame, dimension: DataFrame, limit: float = 60.0)
 def active_stations(facts: DataFrame, window_days: int = 30) -> DataFrame:
     """Last fact date and recent reporting days per station, relative to the latest fact date.
 
-    The reference date is one scalar aggregate; it is fetched once and used as
+    The as-of date is one scalar aggregate; it is fetched once and used as
     a literal, so the per-station work stays a single partial aggregate.
     """
     as_of = facts.agg(F.max("measurement_date")).first()[0]

@@ -10,10 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airledger.operators import anomalies as _anomalies
 from airledger.operators import cleaning, rollup
+from airledger.operators import graph as _graph
+from airledger.operators import pages as _pages
+from airledger.operators import states as _states
 from airledger.plans import analytics, dashboard
-from airledger.session import spread
+from airledger.plans import forecast as _forecast
+from airledger.plans import pipelines as _pipelines
+from airledger.plans import warehouse as _warehouse
+from airledger.session import new_run_dir, shared_root, spread
 from airledger.sources.tables import read_table
+from airledger.streaming import readings as _stream
 
 
 # --- Shared inputs ---------------------------------------------------------
@@ -253,8 +261,6 @@ def approx_pm25_percentiles(spark: SparkSession, d: str) -> DataFrame:
 
 # --- State resolution -------------------------------------------------------------------
 
-from airledger.operators import states as _states  # noqa: E402
-
 
 def state_by_keyword(spark: SparkSession, d: str) -> DataFrame:
     return _states.state_by_keyword(_stations(spark, d), read_table(spark, d, "keyword_rules"))
@@ -293,7 +299,6 @@ def assign_states_frame(spark: SparkSession, d: str) -> DataFrame:
 
 # --- Logged API pages ---------------------------------------------------------------------
 
-from airledger.operators import pages as _pages  # noqa: E402
 
 PAGE_TABLES = ("station_pages", "sensor_pages", "reading_pages")
 
@@ -334,10 +339,6 @@ def reading_rows_deduplicated(spark: SparkSession, d: str) -> DataFrame:
 
 # --- Jobs with side outputs; they write below a fresh folder in the shared root ---------------
 
-from airledger.plans import pipelines as _pipelines  # noqa: E402
-from airledger.plans import warehouse as _warehouse  # noqa: E402
-from airledger.session import new_run_dir  # noqa: E402
-
 
 def extract_stations(spark: SparkSession, d: str) -> DataFrame:
     return _pipelines.extract_stations(spark, read_table(spark, d, "station_pages"),
@@ -366,8 +367,6 @@ def transform_readings_job(spark: SparkSession, d: str) -> DataFrame:
 
 def constraint_violations(spark: SparkSession, d: str) -> DataFrame:
     """Checks run several passes over the facts, so the facts are checkpointed once first."""
-    from airledger.session import shared_root
-
     shared_root(spark)
     return _warehouse.constraint_violations(_dimension(spark, d), _facts(spark, d).checkpoint())
 
@@ -401,8 +400,6 @@ def nightly_refresh(spark: SparkSession, d: str) -> DataFrame:
 
 # --- Streaming jobs: stream the whole readings table through, then read the result -----------
 
-from airledger.streaming import readings as _stream  # noqa: E402
-
 
 def _drain(query) -> None:
     query.awaitTermination()
@@ -435,17 +432,10 @@ def stream_pm25_alerts(spark: SparkSession, d: str) -> DataFrame:
     return _stream.read_alerts(spark, root)
 
 
-from airledger.operators import graph as _graph  # noqa: E402
-
-
 def sensor_sharing_components(spark: SparkSession, d: str) -> DataFrame:
     return _graph.sensor_sharing_components(sensor_map(spark, d))
 
 
-from airledger.operators import anomalies as _anomalies  # noqa: E402
-from airledger.plans import forecast as _forecast  # noqa: E402
-
-
 def forecast_next_day_pm25(spark: SparkSession, d: str) -> DataFrame:
     return _forecast.forecast_next_day_pm25(_facts(spark, d))
 

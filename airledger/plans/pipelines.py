@@ -108,7 +108,10 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, root: str,
     ends the run after the named stage (used to exercise restarts).
     """
     run = StageRunner(spark, root)
-    t = lambda name: read_table(spark, tables_dir, name)
+
+    def t(name: str) -> DataFrame:
+        return read_table(spark, tables_dir, name)
+
     order = ["extract_stations", "extract_sensors", "extract_readings", "assign_states",
              "stage_counts", "star", "merge_fresh"]
     out = {name: f"{root}/{name}" for name in order}

@@ -26,6 +26,7 @@ from airledger.operators.cleaning import (
 )
 from airledger.operators.rollup import (
     DIMENSION_COLUMNS,
+    FACTS_CTE,
     FACT_COLUMNS,
     FACT_KEY,
     daily_measurements,
@@ -337,8 +338,6 @@ def evolve_wide_schema(spark: SparkSession, table_path: str) -> DataFrame:
 
 # --- DuckDB twin for oracle tests. ---------------------------------------------------------------
 
-from airledger.operators.rollup import FACTS_CTE as _FACTS_CTE  # noqa: E402
-
 
 def _duck_violation(frame: str, rule: str, table: str, column: str, where: str, fact_row: bool) -> str:
     keys = ("sensor_id, measurement_date, pollutant" if fact_row
@@ -370,4 +369,4 @@ def _duck_violations() -> str:
 
 
 # Ids are 64-bit hashes with no DuckDB twin, so the id rules are left out here.
-CONSTRAINT_VIOLATIONS_SQL = f"WITH {_FACTS_CTE}\n{_duck_violations()}"
+CONSTRAINT_VIOLATIONS_SQL = f"WITH {FACTS_CTE}\n{_duck_violations()}"
