@@ -50,8 +50,9 @@ def _blend(a: float, b: float, c: float) -> F.Column:
 
 def forecast_next_day_pm25(facts: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
     """Predicted and actual next-day PM2.5 for every station and test date with a previous-day value."""
-    feats = _features(daily_pm25(facts)).where(F.col("prev").isNotNull())
-    latest = feats.agg(F.max("measurement_date")).first()[0]
+    series = daily_pm25(facts)
+    latest = series.agg(F.max("measurement_date")).first()[0]
+    feats = _features(series).where(F.col("prev").isNotNull())
     if latest is None:
         return feats.select("location_id", "measurement_date", "actual", F.col("prev").alias("predicted"))
     first_test = F.date_sub(F.lit(latest), test_days - 1)
