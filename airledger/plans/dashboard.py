@@ -383,3 +383,32 @@ SELECT location_id, max(measurement_date) AS last_date,
 FROM daily_measurements GROUP BY location_id""")
 
 AIR_QUALITY_FLAT_NO_ID_SQL = _with(f"SELECT {AIR_QUALITY_FLAT_COLUMNS} FROM flat")
+
+
+def reporting_gaps(facts: DataFrame, min_days: int = 1) -> DataFrame:
+    """Runs of missing days between consecutive reported dates, per station and pollutant.
+
+    One row per gap of at least ``min_days`` missing days: the last date
+    before it, the next reported date and the number of days missing. The
+    window holds one row per station, pollutant and date, so its size is
+    bounded by the calendar, not by the reading volume.
+    """
+    days = facts.select("location_id", "pollutant", "measurement_date").distinct()
+    w = Window.partitionBy("location_id", "pollutant").orderBy("measurement_date")
+    prev = F.lag("measurement_date").over(w)
+    gaps = days.select("location_id", "pollutant", prev.alias("last_reported"),
+                       F.col("measurement_date").alias("next_reported"))
+    missing = F.datediff("next_reported", "last_reported") - 1
+    return (gaps.where(F.col("last_reported").isNotNull())
+            .withColumn("missing_days", missing.cast("int"))
+            .where(F.col("missing_days") >= min_days))
+
+
+REPORTING_GAPS_SQL = _with("""
+, days AS (SELECT DISTINCT location_id, pollutant, measurement_date FROM daily_measurements),
+gaps AS (SELECT location_id, pollutant,
+           lag(measurement_date) OVER (PARTITION BY location_id, pollutant ORDER BY measurement_date) AS last_reported,
+           measurement_date AS next_reported FROM days)
+SELECT location_id, pollutant, last_reported, next_reported,
+  (datediff('day', last_reported, next_reported) - 1)::INTEGER AS missing_days
+FROM gaps WHERE last_reported IS NOT NULL AND datediff('day', last_reported, next_reported) - 1 >= 1""")

@@ -442,3 +442,7 @@ def forecast_next_day_pm25(spark: SparkSession, d: str) -> DataFrame:
 
 def reading_anomaly_flags(spark: SparkSession, d: str) -> DataFrame:
     return _anomalies.reading_anomaly_flags(_transformed(spark, d))
+
+
+def reporting_gaps(spark: SparkSession, d: str) -> DataFrame:
+    return dashboard.reporting_gaps(_facts(spark, d))

@@ -67,6 +67,7 @@ CASES = {
     "reading_rows_deduplicated": pages.EXTRACT_READINGS_SQL,
     "sensor_sharing_components": graph.SENSOR_SHARING_COMPONENTS_SQL,
     "constraint_violations": warehouse.CONSTRAINT_VIOLATIONS_SQL,
+    "reporting_gaps": dashboard.REPORTING_GAPS_SQL,
 }
 
 _connections = {}
