@@ -34,9 +34,40 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+# Columns a table must have to be usable; the rest of its known columns are optional.
+REQUIRED_COLUMNS = {
+    "stations": ("location_id", "line_no"),
+    "readings": ("sensor_id",),
+}
+
+KNOWN_SCHEMAS = {
+    "stations": ("location_id bigint, location_name string, locality string, timezone string, country_code string, "
+                 "country_name string, latitude string, longitude string, provider_id bigint, provider_name string, "
+                 "is_mobile boolean, is_monitor boolean, datetime_first string, datetime_last string, "
+                 "sensor_ids string, parameters string, state string, line_no bigint"),
+    "readings": ("sensor_id bigint, parameter string, units string, value string, datetime_utc string, "
+                 "datetime_local string, coverage string, landed_at timestamp"),
+}
+
+
+def conform(df: DataFrame, ddl: str, required: tuple[str, ...] = ()) -> DataFrame:
+    """Select the columns of ``ddl`` in order, adding absent optional ones as typed NULLs."""
+    schema = df.sparkSession.createDataFrame([], ddl).schema
+    present = set(df.columns)
+    missing = [c for c in required if c not in present]
+    if missing:
+        raise ValueError(f"missing required columns: {missing}")
+    return df.select(*[
+        F.col(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields
+    ])
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """One input table of a data folder."""
-    return spark.read.parquet(table_path(base, name))
+    """One input table of a data folder; known tables are conformed to their columns."""
+    df = spark.read.parquet(table_path(base, name))
+    if name in KNOWN_SCHEMAS:
+        df = conform(df, KNOWN_SCHEMAS[name], REQUIRED_COLUMNS.get(name, ()))
+    return df
 
 
 def read_landed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

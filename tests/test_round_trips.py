@@ -43,3 +43,17 @@ def test_cleaned_csv_round_trip_keeps_every_column(spark, tmp_path):
     back = warehouse.read_cleaned_csv(spark, out)
     assert back.columns == TRANSFORM_COLUMNS
     assert rows(back.select(*[F.col(c) for c in TRANSFORM_COLUMNS])) == rows(transformed)
+
+
+def test_tables_without_optional_columns_still_load(spark, tmp_path):
+    from airledger.plans import jobs
+    src = data_dir("sf0.001")
+    out = tmp_path / "thin"
+    out.mkdir()
+    for name in ("stations", "readings"):
+        df = read_table(spark, src, name)
+        drop = {"stations": ["timezone", "provider_name", "parameters"], "readings": ["coverage"]}[name]
+        df.drop(*drop).write.parquet(str(out / f"{name}.parquet"))
+    transformed = jobs.transform_readings(spark, str(out))
+    assert transformed.count() == jobs.transform_readings(spark, src).count()
+    assert transformed.where("coverage IS NOT NULL").count() == 0
