@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.functions import pollutant_code, r2
+from airledger.functions import pollutant_code, r2, round_half_away
 from airledger.functions.scalars import sql_strip
 from airledger.plans.analytics import (
     FACTS_CTE,
@@ -412,3 +412,38 @@ gaps AS (SELECT location_id, pollutant,
 SELECT location_id, pollutant, last_reported, next_reported,
   (datediff('day', last_reported, next_reported) - 1)::INTEGER AS missing_days
 FROM gaps WHERE last_reported IS NOT NULL AND datediff('day', last_reported, next_reported) - 1 >= 1""")
+
+
+def pollutant_correlation(facts: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Per city and month, how daily PM2.5 moves with PM10 (dust) and with NO2 (traffic).
+
+    Facts are first averaged per station, date and pollutant and laid side by
+    side per station-day (a pivot with given values, so no extra pass), then
+    Pearson correlations are aggregated per city and month; ``pairs_*`` count
+    the station-days that had both pollutants.
+    """
+    wanted = ["pm25", "pm10", "no2"]
+    station_day = (facts.where(F.col("pollutant").isin(*wanted))
+                   .groupBy("location_id", "measurement_date", "year", "month")
+                   .pivot("pollutant", wanted).agg(F.avg("value")))
+    both10 = F.col("pm25").isNotNull() & F.col("pm10").isNotNull()
+    both2 = F.col("pm25").isNotNull() & F.col("no2").isNotNull()
+    return (_star(station_day, dimension, "city", "state")
+            .groupBy("city", "state", "year", "month")
+            .agg(round_half_away(F.corr("pm25", "pm10"), 4).alias("corr_pm25_pm10"),
+                 F.count(F.when(both10, F.lit(1))).alias("pairs_pm10"),
+                 round_half_away(F.corr("pm25", "no2"), 4).alias("corr_pm25_no2"),
+                 F.count(F.when(both2, F.lit(1))).alias("pairs_no2")))
+
+
+POLLUTANT_CORRELATION_SQL = _with("""
+, sd AS (SELECT location_id, measurement_date, year, month,
+           avg(value) FILTER (WHERE pollutant = 'pm25') AS pm25, avg(value) FILTER (WHERE pollutant = 'pm10') AS pm10,
+           avg(value) FILTER (WHERE pollutant = 'no2') AS no2
+         FROM daily_measurements WHERE pollutant IN ('pm25', 'pm10', 'no2')
+         GROUP BY location_id, measurement_date, year, month)
+SELECT city, state, year, month, round(TRY_CAST(corr(pm25, pm10) AS DECIMAL(38,9)), 4)::DOUBLE AS corr_pm25_pm10,
+  count(*) FILTER (WHERE pm25 IS NOT NULL AND pm10 IS NOT NULL) AS pairs_pm10,
+  round(TRY_CAST(corr(pm25, no2) AS DECIMAL(38,9)), 4)::DOUBLE AS corr_pm25_no2,
+  count(*) FILTER (WHERE pm25 IS NOT NULL AND no2 IS NOT NULL) AS pairs_no2
+FROM sd JOIN location_dimension d USING (location_id) GROUP BY city, state, year, month""")

@@ -446,3 +446,7 @@ def reading_anomaly_flags(spark: SparkSession, d: str) -> DataFrame:
 
 def reporting_gaps(spark: SparkSession, d: str) -> DataFrame:
     return dashboard.reporting_gaps(_facts(spark, d))
+
+
+def pollutant_correlation(spark: SparkSession, d: str) -> DataFrame:
+    return dashboard.pollutant_correlation(_facts(spark, d), _dimension(spark, d))

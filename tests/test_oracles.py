@@ -68,6 +68,7 @@ CASES = {
     "sensor_sharing_components": graph.SENSOR_SHARING_COMPONENTS_SQL,
     "constraint_violations": warehouse.CONSTRAINT_VIOLATIONS_SQL,
     "reporting_gaps": dashboard.REPORTING_GAPS_SQL,
+    "pollutant_correlation": dashboard.POLLUTANT_CORRELATION_SQL,
 }
 
 _connections = {}
