@@ -152,4 +152,6 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, root: str,
         run.run(name, bodies[name])
         if stop_after == name:
             break
+    if not fs.exists(spark, run.marker("star")):
+        return spark.createDataFrame([], warehouse.FACT_SCHEMA)
     return warehouse.read_facts(spark, f"{out['star']}/measurements")
