@@ -9,7 +9,10 @@ into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import threading
+import uuid
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from airledger.functions import (
@@ -229,6 +232,67 @@ def stage_counts(stations: DataFrame, readings: DataFrame) -> DataFrame:
     return out
 
 
+class ObservedTransform:
+    """The enriched reading set with row counts collected while it is written.
+
+    ``result`` carries ``observe`` metrics at each stage; after one action on
+    it (for example the extract write), ``audit()`` returns the same table as
+    ``stage_counts`` without a second pass over the readings. Only the count
+    of distinct readings without a number needs a small extra job, because
+    those rows are dropped before repeats are removed. If a metric did not
+    arrive, the audit falls back to ``stage_counts``.
+    """
+
+    STAGES = ["stations_landed", "stations_clean", "sensor_map", "readings_landed", "readings_valued",
+              "readings_final"]
+
+    def __init__(self, stations: DataFrame, readings: DataFrame):
+        self._stations, self._readings = stations, readings
+        tag = uuid.uuid4().hex[:8]
+        self._obs = {stage: Observation(f"{stage}_{tag}") for stage in self.STAGES}
+        self._joined_obs = Observation(f"readings_joined_{tag}")
+
+        def watch(df: DataFrame, stage: str) -> DataFrame:
+            return df.observe(self._obs[stage], F.count(F.lit(1)).alias("n"))
+
+        cst = watch(clean_stations(watch(stations, "stations_landed")), "stations_clean")
+        smap = watch(sensor_map(cst), "sensor_map")
+        valued = watch(clean_readings(watch(readings, "readings_landed")), "readings_valued")
+        joined = readings_with_station(valued, smap).observe(
+            self._joined_obs, F.count(F.lit(1)).alias("n"),
+            F.count(F.when(F.col("location_id").isNull(), F.lit(1))).alias("orphans"))
+        self.result = watch(enrich_readings(joined, cst), "readings_final")
+
+    def _metrics(self, timeout: float) -> dict | None:
+        found: dict = {}
+
+        def collect() -> None:
+            for stage, o in self._obs.items():
+                found[stage] = o.get["n"]
+            found["_joined"] = self._joined_obs.get
+
+        worker = threading.Thread(target=collect, daemon=True)
+        worker.start()
+        worker.join(timeout)
+        return None if worker.is_alive() else found
+
+    def audit(self, timeout: float = 60.0) -> DataFrame:
+        spark = self._readings.sparkSession
+        m = self._metrics(timeout)
+        if m is None:
+            return stage_counts(self._stations, self._readings)
+        valueless = (self._readings.where(to_number("value").isNull())
+                     .select(*READING_COLUMNS).distinct().count())
+        rows = [
+            ("stations_landed", m["stations_landed"]), ("stations_clean", m["stations_clean"]),
+            ("sensor_map", m["sensor_map"]), ("readings_landed", m["readings_landed"]),
+            ("readings_distinct", m["readings_valued"] + valueless), ("readings_valued", m["readings_valued"]),
+            ("readings_joined", m["_joined"]["n"]), ("readings_orphan", m["_joined"]["orphans"]),
+            ("readings_final", m["readings_final"]),
+        ]
+        return spark.createDataFrame([(k, int(v)) for k, v in rows], "stage string, row_count bigint")
+
+
 def orphan_readings(cleaned: DataFrame, smap: DataFrame) -> DataFrame:
     """Sensors of cleaned readings that no station lists, with volume and time span."""
     known = smap.select("sensor_id").distinct()

@@ -67,11 +67,15 @@ def assign_states(spark: SparkSession, stations: DataFrame, rules: DataFrame, ca
 
 
 def transform(spark: SparkSession, stations: DataFrame, readings: DataFrame, out_dir: str) -> DataFrame:
-    """Write the 21-column cleaned set as CSV and the stage audit; return the cleaned set."""
-    transformed = cleaning.transform_readings(stations, readings)
-    write_csv(transformed.select(*TRANSFORM_COLUMNS), f"{out_dir}/cleaned_csv")
-    cleaning.stage_counts(stations, readings).write.mode("overwrite").parquet(f"{out_dir}/stage_counts")
-    return transformed
+    """Write the 21-column cleaned set as CSV and the stage audit; return the cleaned set.
+
+    The audit counts are collected while the CSV is written, not by a second
+    pass over the readings.
+    """
+    observed = cleaning.ObservedTransform(stations, readings)
+    write_csv(observed.result.select(*TRANSFORM_COLUMNS), f"{out_dir}/cleaned_csv")
+    observed.audit().write.mode("overwrite").parquet(f"{out_dir}/stage_counts")
+    return cleaning.transform_readings(stations, readings)
 
 
 # --- Nightly refresh -------------------------------------------------------------------------

@@ -57,3 +57,11 @@ def test_tables_without_optional_columns_still_load(spark, tmp_path):
     transformed = jobs.transform_readings(spark, str(out))
     assert transformed.count() == jobs.transform_readings(spark, src).count()
     assert transformed.where("coverage IS NOT NULL").count() == 0
+
+
+def test_audit_collected_during_the_write_equals_stage_counts(spark, tmp_path):
+    from airledger.operators import cleaning
+    st, rd = read_table(spark, data_dir("odd"), "stations"), read_table(spark, data_dir("odd"), "readings")
+    observed = cleaning.ObservedTransform(st, rd)
+    observed.result.write.format("noop").mode("overwrite").save()
+    assert rows(observed.audit()) == rows(cleaning.stage_counts(st, rd))
