@@ -133,14 +133,18 @@ def _violation(df: DataFrame, rule: str, table: str, column: str, fact_row: bool
 
 
 def _duplicates(df: DataFrame, key: list[str]) -> DataFrame:
-    """Every copy of a row whose key occurs more than once (a partial aggregate, then a semi join)."""
+    """Every copy of a row whose key occurs more than once (a partial aggregate, then a semi join).
+
+    The repeated keys are normally few; adaptive execution sees their measured
+    size and broadcasts them, or keeps a sort-merge join if there are many.
+    """
     dup_keys = df.groupBy(*key).count().where(F.col("count") > 1).drop("count")
-    return df.join(broadcast_if_small(dup_keys), key, "left_semi")
+    return df.join(dup_keys, key, "left_semi")
 
 
 def constraint_violations(dimension: DataFrame, facts: DataFrame) -> DataFrame:
     """One row per broken rule per offending row of the star schema."""
-    dim_ids = broadcast_if_small(dimension.select("location_id").where(F.col("location_id").isNotNull()).distinct())
+    dim_ids = dimension.select("location_id").where(F.col("location_id").isNotNull()).distinct()
     parts = [
         _violation(_duplicates(dimension, ["location_id"]), "duplicate_key", "locations", "location_id", False),
         _violation(_duplicates(facts, ["id"]), "duplicate_key", "measurements", "id", True),
