@@ -213,6 +213,7 @@ def upsert_daily_facts(spark: SparkSession, facts_path: str, incoming: DataFrame
     """
     existing = read_facts(spark, facts_path)
     incoming = incoming.select(*FACT_COLUMNS)
+    # At most one row per calendar month: a bounded set, safe to broadcast.
     touched = F.broadcast(incoming.select(*PARTITION_COLUMNS).distinct())
     kept = (existing.join(touched, PARTITION_COLUMNS, "left_semi")
             .join(incoming.select(*FACT_KEY), FACT_KEY, "left_anti"))
@@ -239,6 +240,7 @@ def retire_stations(spark: SparkSession, root: str, retired: DataFrame) -> DataF
 
     facts = read_facts(spark, paths["measurements"])
     touched = facts.join(ids, "location_id", "left_semi").select(*PARTITION_COLUMNS).distinct().checkpoint()
+    # ``touched`` holds at most one row per calendar month.
     kept = (facts.join(F.broadcast(touched), PARTITION_COLUMNS, "left_semi")
             .join(ids, "location_id", "left_anti")).checkpoint()
     still_filled = kept.select(*PARTITION_COLUMNS).distinct()
