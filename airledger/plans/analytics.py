@@ -17,7 +17,7 @@ from airledger.operators.rollup import FACTS_CTE, flat_view
 UNKNOWN = "Unknown"
 
 
-def _star(facts: DataFrame, dimension: DataFrame, *dim_cols: str) -> DataFrame:
+def star_join(facts: DataFrame, dimension: DataFrame, *dim_cols: str) -> DataFrame:
     """Inner join of facts to the station dimension.
 
     The dimension holds one row per station; Spark broadcasts it when its
@@ -35,7 +35,7 @@ def _known_state(c: str = "state") -> F.Column:
 def top_polluted_cities(facts: DataFrame, dimension: DataFrame, n: int = 20,
                         min_facts: int = 5, pollutant: str = "pm25") -> DataFrame:
     """Cities ranked by average daily PM2.5 among those with at least ``min_facts`` facts."""
-    grouped = (_star(facts.where(F.col("pollutant") == pollutant), dimension, "city", "state")
+    grouped = (star_join(facts.where(F.col("pollutant") == pollutant), dimension, "city", "state")
                .groupBy("city", "state")
                .agg(r2(F.avg("value")).alias("avg_pm25"),
                     F.count_distinct("location_id").alias("station_count"),
@@ -52,7 +52,7 @@ def most_polluted_city(facts: DataFrame, dimension: DataFrame) -> DataFrame:
 
 def pm25_by_state(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """Average, minimum and maximum daily PM2.5 per known state."""
-    return (_star(facts.where(F.col("pollutant") == "pm25"), dimension, "state")
+    return (star_join(facts.where(F.col("pollutant") == "pm25"), dimension, "state")
             .where(_known_state())
             .groupBy("state")
             .agg(r2(F.avg("value")).alias("avg_pm25"), r2(F.min("value")).alias("min_pm25"),
@@ -90,7 +90,7 @@ def top_polluted_locations(facts: DataFrame, dimension: DataFrame, n: int = 25,
                            min_facts: int = 5) -> DataFrame:
     """Station-name and pollutant groups by average daily value, all pollutants together."""
     keys = ["location_name", "city", "state", "pollutant_display"]
-    grouped = (_star(facts, dimension, "location_name", "city", "state")
+    grouped = (star_join(facts, dimension, "location_name", "city", "state")
                .groupBy(*keys)
                .agg(r2(F.avg("value")).alias("avg_value"), r2(F.max("value")).alias("peak_value"),
                     F.count(F.lit(1)).alias("reading_count"))
@@ -129,7 +129,7 @@ def air_quality_flat(facts: DataFrame, dimension: DataFrame) -> DataFrame:
 
 def city_monthly_summary(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """Mean and peak of daily values and fact counts per city, pollutant and month."""
-    return (_star(facts, dimension, "city", "state")
+    return (star_join(facts, dimension, "city", "state")
             .groupBy("city", "state", "pollutant_display", "year", "month", "month_name")
             .agg(r2(F.avg("value")).alias("avg_value"), r2(F.max("value")).alias("max_value"),
                  F.count(F.lit(1)).alias("reading_count")))
@@ -137,7 +137,7 @@ def city_monthly_summary(facts: DataFrame, dimension: DataFrame) -> DataFrame:
 
 def state_ranking(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """Known states ranked within each pollutant by mean daily value (ties share a rank)."""
-    grouped = (_star(facts, dimension, "state").where(_known_state())
+    grouped = (star_join(facts, dimension, "state").where(_known_state())
                .groupBy("state", "pollutant_display").agg(F.avg("value").alias("_avg")))
     w = Window.partitionBy("pollutant_display").orderBy(F.desc(rank_key("_avg")))
     return grouped.select("state", "pollutant_display", r2("_avg").alias("avg_value"),
@@ -146,7 +146,7 @@ def state_ranking(facts: DataFrame, dimension: DataFrame) -> DataFrame:
 
 def city_ranking(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """Cities ranked within each pollutant by mean daily value (ties share a rank)."""
-    grouped = (_star(facts, dimension, "city", "state")
+    grouped = (star_join(facts, dimension, "city", "state")
                .groupBy("city", "state", "pollutant_display")
                .agg(F.avg("value").alias("_avg"), F.count(F.lit(1)).alias("reading_count")))
     w = Window.partitionBy("pollutant_display").orderBy(F.desc(rank_key("_avg")))

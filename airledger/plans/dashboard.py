@@ -18,7 +18,7 @@ from airledger.functions.scalars import sql_strip
 from airledger.plans.analytics import (
     FACTS_CTE,
     R2,
-    _star,
+    star_join,
     air_quality_flat,
     most_polluted_city,
     national_avg_pm10,
@@ -101,7 +101,7 @@ def aqi_trend_monthly(facts: DataFrame, breakpoints: DataFrame) -> DataFrame:
 
 def pm_deep_dive(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """PM2.5 and PM10 means, peaks and ratio per city and month."""
-    pm = _star(facts.where(F.col("pollutant").isin("pm25", "pm10")), dimension, "city", "state")
+    pm = star_join(facts.where(F.col("pollutant").isin("pm25", "pm10")), dimension, "city", "state")
     is25, is10 = F.col("pollutant") == "pm25", F.col("pollutant") == "pm10"
     v = F.col("value")
     grouped = pm.groupBy("city", "state", "year", "month").agg(
@@ -133,7 +133,7 @@ def pollutant_distribution(facts: DataFrame) -> DataFrame:
 def state_pollutant_matrix(facts: DataFrame, dimension: DataFrame,
                            pollutants: Sequence[str] = MATRIX_POLLUTANTS) -> DataFrame:
     """State by pollutant means; the pivot values are given, so no extra pass finds them."""
-    pivoted = (_star(facts, dimension, "state").groupBy("state")
+    pivoted = (star_join(facts, dimension, "state").groupBy("state")
                .pivot("pollutant", list(pollutants)).agg(F.avg("value")))
     return pivoted.select("state", *[r2(F.col(f"`{p}`")).alias(p) for p in pollutants])
 
@@ -168,7 +168,7 @@ def drill_through(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     keys = ["pollutant_display", "state", "city", "location_id"]
     sets = [keys, keys[:3], keys[:2], keys[:1]]
     level = F.grouping("location_id") + F.grouping("city") + F.grouping("state")
-    return (_star(facts, dimension, "state", "city")
+    return (star_join(facts, dimension, "state", "city")
             .groupingSets(sets, *keys)
             .agg(level.cast("int").alias("level"), r2(F.avg("value")).alias("avg_value"),
                  F.count(F.lit(1)).alias("reading_count"),
@@ -227,7 +227,7 @@ def station_completeness(facts: DataFrame) -> DataFrame:
 def exceedance_days(facts: DataFrame, dimension: DataFrame, limit: float = 60.0) -> DataFrame:
     """Station-days and dates above a daily PM2.5 limit, per city."""
     over = F.col("value") > F.lit(limit)
-    g = (_star(facts.where(F.col("pollutant") == "pm25"), dimension, "city", "state")
+    g = (star_join(facts.where(F.col("pollutant") == "pm25"), dimension, "city", "state")
          .groupBy("city", "state")
          .agg(F.count(F.lit(1)).alias("station_days"),
               F.count(F.when(over, F.lit(1))).alias("exceed_station_days"),
@@ -267,7 +267,7 @@ def approx_pm25_percentiles(facts: DataFrame, dimension: DataFrame, accuracy: in
     summaries, so a city with a huge share of facts is not sorted in one task.
     """
     q = F.percentile_approx("value", [0.5, 0.9, 0.98], accuracy)
-    g = (_star(facts.where(F.col("pollutant") == "pm25"), dimension, "city", "state")
+    g = (star_join(facts.where(F.col("pollutant") == "pm25"), dimension, "city", "state")
          .groupBy("city", "state").agg(F.count(F.lit(1)).alias("facts"), q.alias("_q")))
     return g.select("city", "state", "facts", F.col("_q")[0].alias("p50"),
                     F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p98"))
@@ -428,7 +428,7 @@ def pollutant_correlation(facts: DataFrame, dimension: DataFrame) -> DataFrame:
                    .pivot("pollutant", wanted).agg(F.avg("value")))
     both10 = F.col("pm25").isNotNull() & F.col("pm10").isNotNull()
     both2 = F.col("pm25").isNotNull() & F.col("no2").isNotNull()
-    return (_star(station_day, dimension, "city", "state")
+    return (star_join(station_day, dimension, "city", "state")
             .groupBy("city", "state", "year", "month")
             .agg(round_half_away(F.corr("pm25", "pm10"), 4).alias("corr_pm25_pm10"),
                  F.count(F.when(both10, F.lit(1))).alias("pairs_pm10"),
