@@ -88,14 +88,16 @@ def read_landed_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with a CSV extract with a header.
 
-    Array columns are joined by ';' at this boundary only.
+    Text is written as given, outer white space included. Array columns are
+    joined by ';' at this boundary only.
     """
     out = df.select(*[
         F.array_join(F.col(f.name).cast("array<string>"), ";").alias(f.name)
         if isinstance(f.dataType, T.ArrayType) else F.col(f.name)
         for f in df.schema.fields
     ])
-    out.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    (out.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
