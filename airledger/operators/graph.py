@@ -1,12 +1,4 @@
-"""Clusters of stations linked by shared sensor ids (connected components).
-
-Stations and sensors form a bipartite graph whose edges are sensor-map rows.
-Labels start as each station's own id and spread as minimums through the
-sensors, with a pointer-jumping step that follows labels of labels, so the
-number of rounds grows with the logarithm of a component's diameter. Every
-round is a pair of aggregations; lineage is cut with ``checkpoint()`` each
-round, so a lost executor only recomputes the current round.
-"""
+"""Connected components, and clusters of stations linked by shared sensor ids."""
 
 from __future__ import annotations
 
@@ -16,38 +8,64 @@ from pyspark.sql import functions as F
 from airledger.operators.cleaning import CLEAN_STATIONS_CTE, SENSOR_MAP_CTE
 from airledger.session import shared_root
 
-MAX_ROUNDS = 64
 
+def _star(edges: DataFrame, keep: str) -> DataFrame:
+    """Tie the neighbours of each node to the smallest of them (or to the node, if that is smaller)."""
+    low = edges.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return edges.join(low, "u").where(keep).select(F.col("v").alias("a"), F.col("m").alias("b"))
 
-def sensor_sharing_components(smap: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(location_id, component_id, stations, sensors) for every station in the map."""
-    shared_root(smap.sparkSession)
-    edges = (smap.select("location_id", "sensor_id")
-             .where(F.col("location_id").isNotNull() & F.col("sensor_id").isNotNull())
-             .distinct().checkpoint())
-    labels = edges.select("location_id").distinct().withColumn("label", F.col("location_id")).checkpoint()
-    for _ in range(max_rounds):
-        by_sensor = (edges.join(labels, "location_id")
-                     .groupBy("sensor_id").agg(F.min("label").alias("label")))
-        spread = (edges.join(by_sensor, "sensor_id")
-                  .groupBy("location_id").agg(F.min("label").alias("label")))
-        jumped = (spread.alias("a")
-                  .join(spread.alias("b"), F.col("a.label") == F.col("b.location_id"), "left")
-                  .select(F.col("a.location_id"),
-                          F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
-                  .checkpoint())
-        changed = (jumped.alias("n").join(labels.alias("o"), "location_id")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) of every node of ``edges`` (columns a, b); component is its smallest node.
+
+    Alternates two steps until nothing changes: each node ties its larger
+    neighbours to the smallest node it knows, then its smaller ones. Paths fold
+    up at least by half each time, so the number of rounds grows with the
+    logarithm of a component's size, not with its diameter, whatever the order
+    of the ids. Every round is cut off with ``checkpoint()``.
+    """
+    shared_root(edges.sparkSession)
+    a, b = edges.columns
+    edges = (edges.where(F.col(a) != F.col(b))
+             .select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct().checkpoint())
+    state = None
+    while True:
+        both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+            edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
+        large = _star(both, "v > u").where("a <> b").distinct()
+        down = large.select(F.col("a").alias("u"), F.col("b").alias("v"))
+        low = down.groupBy("u").agg(F.min("v").alias("m"))
+        small = (down.join(low, "u").where("v <> m").select(F.col("v").alias("a"), F.col("m").alias("b"))
+                 .unionByName(low.select(F.col("u").alias("a"), F.col("m").alias("b"))).distinct())
+        edges = small.checkpoint()
+        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == state:
             break
-    else:
-        raise RuntimeError("sensor_sharing_components did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("stations"))
-    sensors = (edges.join(labels, "location_id").groupBy("label")
+        state = now
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+
+
+def sensor_sharing_components(smap: DataFrame) -> DataFrame:
+    """(location_id, component_id, stations, sensors) for every station in the map.
+
+    Stations that list the same sensor are linked: all stations of a sensor to
+    its smallest one. component_id is the smallest station id of the cluster.
+    """
+    shared_root(smap.sparkSession)
+    listed = (smap.select("location_id", "sensor_id")
+              .where(F.col("location_id").isNotNull() & F.col("sensor_id").isNotNull())
+              .distinct().checkpoint())
+    first = listed.groupBy("sensor_id").agg(F.min("location_id").alias("first"))
+    links = listed.join(first, "sensor_id").select("location_id", "first")
+    groups = connected_components(links).withColumnRenamed("node", "location_id")
+    labels = (listed.select("location_id").distinct().join(groups, "location_id", "left")
+              .select("location_id", F.coalesce("component", "location_id").alias("component_id")))
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("stations"))
+    sensors = (listed.join(labels, "location_id").groupBy("component_id")
                .agg(F.count_distinct("sensor_id").alias("sensors")))
-    return (labels.join(sizes, "label").join(sensors, "label")
-            .select("location_id", F.col("label").alias("component_id"), "stations", "sensors"))
+    return (labels.join(sizes, "component_id").join(sensors, "component_id")
+            .select("location_id", "component_id", "stations", "sensors"))
 
 
 SENSOR_SHARING_COMPONENTS_SQL = f"""WITH RECURSIVE {CLEAN_STATIONS_CTE},{SENSOR_MAP_CTE},
