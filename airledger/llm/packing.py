@@ -39,13 +39,14 @@ class LexicalIndex:
         norm = _K1 * (1 - _B + _B * lengths / max(mean_length, 1))
         self.weight = idf[term] * times * (_K1 + 1) / (times + norm[self.doc])
         self.begin = np.searchsorted(term, np.arange(len(idf) + 1))
-        by_doc = np.lexsort((-self.weight, self.doc))  # a document's weightiest terms first
-        self.terms, self.first = term[by_doc], np.searchsorted(self.doc[by_doc], np.arange(len(docs) + 1))
+        by_doc = np.argsort(self.doc.astype(np.min_scalar_type(len(docs))), kind="stable")
+        self.terms, self.of_doc = term, np.split(by_doc, np.cumsum(np.bincount(self.doc, minlength=len(docs)))[:-1])
         self.unused = np.ones(len(docs), bool)
 
     def neighbours(self, seed: int) -> np.ndarray:
         """Unused documents that share a term with the seed, best first; ties by position."""
-        terms = self.terms[self.first[seed]:self.first[seed + 1]][:_QUERY_TERMS]
+        own = self.of_doc[seed]
+        terms = self.terms[own[np.argsort(-self.weight[own], kind="stable")[:_QUERY_TERMS]]]
         spans = [slice(self.begin[t], self.begin[t + 1]) for t in terms.tolist()]
         docs = np.concatenate([self.doc[:0], *(self.doc[s] for s in spans)])
         weights = np.concatenate([self.weight[:0], *(self.weight[s] for s in spans)])
@@ -116,10 +117,10 @@ def _document_frequencies(encoded: DataFrame) -> np.ndarray:
         found = np.zeros(0, np.int64)
         for batch in batches:
             for n, ids in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own = np.bincount(_ids(ids.as_py(), n)) > 0
-                if len(own) > len(found):
-                    found = np.append(found, np.zeros(len(own) - len(found), np.int64))
-                found[:len(own)] += own
+                own = np.unique(_ids(ids.as_py(), n))
+                if own[-1] >= len(found):
+                    found = np.append(found, np.zeros(int(own[-1]) + 1 - len(found), np.int64))
+                found[own] += 1
         used = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(found[used])], ["term", "n"])
 

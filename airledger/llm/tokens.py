@@ -15,11 +15,18 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # A single blank or line feed between two non-blank characters: the word after
 # it takes the blank along (byte-level files) or loses it (word files).
 _SPACED_CUT = re.compile(r"(?<=\S) (?=\S)|(?<=\S)(?=\n\S)")
 _SINGLE_BLANK = re.compile(r"(?<=\S) (?=\S)")
+# Any white space but a blank or line feed between two words, or what may begin a special token.
+_IRREGULAR = (r"[\t\x0b\x0c\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+              r"|[ \n][ \n]|\A[ \n]|[ \n]\z|\A\z|<\|")
+# A word's last letter, and the signs after it up to a blank.
+_CLOSING = r"([0-9A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{12f}\x{131}-\x{24f}])([.,;:!?]+)([ \n]|\z)"
 _ASCII_BLANKS = re.compile(r"[ \t-\r]+")
 
 
@@ -57,7 +64,7 @@ class TextEncoder:
     memory and changes no result.
     """
 
-    def __init__(self, path: str, keeps_blanks: bool, max_words: int = 1_000_000, block_chars: int = 2_000_000):
+    def __init__(self, path: str, keeps_blanks: bool, max_words: int = 1_500_000, block_chars: int = 8_000_000):
         self.tokenizer = load_tokenizer(path)
         self.small_ids = self.tokenizer.get_vocab_size() <= 2**16
         self.keeps_blanks = keeps_blanks
@@ -71,23 +78,30 @@ class TextEncoder:
         self._lengths = np.zeros(0, np.int64)
         self._ids = np.zeros(0, np.uint32)
 
-    def _words(self, text: str, opening: bool) -> list[str]:
-        words = text.split()
-        gaps = text.count(" ") + text.count("\n")
-        plain = len(words) == gaps + 1 and sum(map(len, words)) + gaps == len(text)
+    def _irregular(self, text: str, opening: bool) -> list[str]:
+        """The words of a text with other white space than single blanks and line feeds."""
         if not self.keeps_blanks:
-            return words if plain else [w for w in _ASCII_BLANKS.split(text) if w]
-        pieces = text.replace("\n", " \n").split(" ") if plain else _SPACED_CUT.split(text)
-        if opening:
-            pieces[0] = "\t" + pieces[0]  # marks that no blank comes before it
-        return pieces
+            return [w for w in _ASCII_BLANKS.split(text) if w]
+        pieces = _SPACED_CUT.split(text)
+        return ["\r" + pieces[0], *pieces[1:]] if opening else pieces
+
+    def _split(self, texts: pa.Array, opening: pa.Array) -> pa.ListArray:
+        """The words of regular texts; signs that end a word are words, too.
+
+        For byte-level files, a carriage return marks a word that no blank comes before.
+        """
+        if not self.keeps_blanks:
+            texts = pc.replace_substring_regex(pc.ascii_lower(texts), _CLOSING, r"\1 \2\3")
+            return pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        texts = pc.replace_substring(pc.replace_substring_regex(texts, _CLOSING, "\\1 \r\\2\\3"), "\n", " \n")
+        return pc.split_pattern(pc.binary_join_element_wise(pc.if_else(opening, "\r", ""), texts, ""), " ")
 
     def _learn(self) -> None:
         new, self._codes.new = self._codes.new, []
         if not new:
             return
         if self.keeps_blanks:
-            new = [w[1:] if w[:1] == "\t" else w if w[:1] == "\n" else " " + w for w in new]
+            new = [w[1:] if w[:1] == "\r" else w if w[:1] == "\n" else " " + w for w in new]
         found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(found.ids, np.uint32)
         lengths = np.bincount(np.array(found.word_ids, np.int64), minlength=len(new))
@@ -109,34 +123,49 @@ class TextEncoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, number of ids of each text)."""
-        done, counts, parts, owners, chars = [], np.zeros(len(texts), np.int64), [], [], 0
+        counts, done, block, chars = np.zeros(len(texts), np.int64), [np.zeros(0, np.uint32)], [], 0
         for i, text in enumerate(texts):
             for part, opening in self._slices(text):
-                words = self._words(part, opening)
-                parts.append(np.fromiter(map(self._codes.__getitem__, words), np.int64, len(words)))
-                owners.append(i)
+                block.append((part, opening, i))
                 chars += len(part)
                 if chars >= self.block_chars:
-                    done.append(self._copy(parts, owners, counts))
-                    parts, owners, chars = [], [], 0
-        done.append(self._copy(parts, owners, counts))
+                    done.append(self._encode_block(block, counts))
+                    block, chars = [], 0
+        if block:
+            done.append(self._encode_block(block, counts))
         return np.concatenate(done), counts
 
-    def _copy(self, parts: list[np.ndarray], owners: list[int], counts: np.ndarray) -> np.ndarray:
-        if not parts:
-            return np.zeros(0, np.uint32)
-        self._learn()
-        codes = np.concatenate(parts)
-        lengths = self._lengths[codes]
-        ends = np.cumsum(lengths)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = self._ids[np.repeat(self._starts[codes] - ends + lengths, lengths) + np.arange(total)]
-        bounds = np.concatenate([[0], ends])[np.cumsum([0, *map(len, parts)])]
-        np.add.at(counts, owners, np.diff(bounds))
+    def _encode_block(self, block: list[tuple[str, bool, int]], counts: np.ndarray) -> np.ndarray:
+        parts, opening, owners = zip(*block)
+        texts, opening = pa.array(parts, pa.string()), pa.array(opening)
+        odd = pc.match_substring_regex(texts, _IRREGULAR)
+        ids, lengths = self._copy(self._split(texts.filter(pc.invert(odd)), opening.filter(pc.invert(odd))))
+        odd = np.flatnonzero(odd)
+        if len(odd):
+            more, more_lengths = self._copy(pa.array([self._irregular(parts[i], block[i][1]) for i in odd.tolist()],
+                                                     pa.list_(pa.string())))
+            plain = np.split(ids, np.cumsum(lengths)[:-1]) if len(lengths) else []
+            for i, own in zip(odd.tolist(), np.split(more, np.cumsum(more_lengths)[:-1])):
+                plain.insert(i, own)  # ascending, so each lands in its place
+            ids, lengths = np.concatenate(plain), np.array([len(x) for x in plain])
+        np.add.at(counts, np.array(owners), lengths)
         if len(self._codes) > self.max_words:
             self._forget()
         return ids
 
+    def _copy(self, words: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all lists of words, number of ids of each list)."""
+        distinct = words.flatten().dictionary_encode()
+        known = distinct.dictionary.to_pylist()
+        codes = np.fromiter(map(self._codes.__getitem__, known), np.int64, len(known))
+        self._learn()
+        place, lengths = distinct.indices.to_numpy(), self._lengths[codes]
+        starts, lengths = self._starts[codes].astype(np.int32)[place], lengths.astype(np.int32)[place]
+        ends = np.cumsum(lengths, dtype=np.int32)
+        ids = self._ids[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0, dtype=np.int32)]
+        offsets = words.offsets.to_numpy()
+        return ids, np.diff(np.concatenate([[0], ends])[offsets - offsets[0]])
+
 
 @lru_cache(maxsize=4)
 def text_encoder(path: str, keeps_blanks: bool) -> TextEncoder:
