@@ -2,7 +2,7 @@
 
 A file is a Parquet part; each of its rows is a segment of whole documents. The
 segment's bytes are a header, the number of ids of each document, the place where
-each block starts, and the blocks. A block of 512 ids holds its minimum, the
+each block starts, and the blocks. A block of 2048 ids holds its minimum, the
 differences to it in as many bits as nine in ten of them need, and the rest of
 the larger ones in an exception list. Spark writes the parts and commits them
 together, so a lost executor leaves nothing half-written.
@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from airledger.llm.tokens import text_encoder
 
-_BLOCK = 512
+_BLOCK = 2048
 _FITTING = 0.9            # share of a block's ids that need no exception
-_SEGMENT_CHARS = 4_000_000
+_SEGMENT_CHARS = 8_000_000
 _HEADER = struct.Struct("<4sIQ")     # mark, documents, ids
 _BLOCK_HEADER = struct.Struct("<IBH")  # minimum, bits, exceptions
 
