@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows that one window of a ranking holds on average.
-_WINDOW_ROWS = 100_000
+_WINDOW_ROWS = 20_000
 
 
 def _share(*parts) -> Column:
