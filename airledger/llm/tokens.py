@@ -27,6 +27,7 @@ _IRREGULAR = (r"[\t\x0b\x0c\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{20
               r"|[ \n][ \n]|\A[ \n]|[ \n]\z|\A\z|<\|")
 # A word's last letter, and the signs after it up to a blank.
 _CLOSING = r"([0-9A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{12f}\x{131}-\x{24f}])([.,;:!?]+)([ \n]|\z)"
+_WORDS_AT_ONCE = 30_000
 _ASCII_BLANKS = re.compile(r"[ \t-\r]+")
 
 
@@ -64,7 +65,7 @@ class TextEncoder:
     memory and changes no result.
     """
 
-    def __init__(self, path: str, keeps_blanks: bool, max_words: int = 1_500_000, block_chars: int = 8_000_000):
+    def __init__(self, path: str, keeps_blanks: bool, max_words: int = 1_200_000, block_chars: int = 8_000_000):
         self.tokenizer = load_tokenizer(path)
         self.small_ids = self.tokenizer.get_vocab_size() <= 2**16
         self.keeps_blanks = keeps_blanks
@@ -74,8 +75,8 @@ class TextEncoder:
 
     def _forget(self) -> None:
         self._codes = _Codes()
-        self._starts = np.zeros(0, np.int64)
-        self._lengths = np.zeros(0, np.int64)
+        self._starts = np.zeros(0, np.int32)
+        self._lengths = np.zeros(0, np.int32)
         self._ids = np.zeros(0, np.uint32)
 
     def _irregular(self, text: str, opening: bool) -> list[str]:
@@ -97,17 +98,20 @@ class TextEncoder:
         return pc.split_pattern(pc.binary_join_element_wise(pc.if_else(opening, "\r", ""), texts, ""), " ")
 
     def _learn(self) -> None:
+        """Encode the words seen for the first time, a few at a time to keep memory low."""
         new, self._codes.new = self._codes.new, []
-        if not new:
-            return
-        if self.keeps_blanks:
-            new = [w[1:] if w[:1] == "\r" else w if w[:1] == "\n" else " " + w for w in new]
-        found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(found.ids, np.uint32)
-        lengths = np.bincount(np.array(found.word_ids, np.int64), minlength=len(new))
-        self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(lengths) - lengths])
-        self._lengths = np.concatenate([self._lengths, lengths])
-        self._ids = np.concatenate([self._ids, ids])
+        starts, lengths, ids, at = [self._starts], [self._lengths], [self._ids], len(self._ids)
+        for lo in range(0, len(new), _WORDS_AT_ONCE):
+            words = new[lo:lo + _WORDS_AT_ONCE]
+            if self.keeps_blanks:
+                words = [w[1:] if w[:1] == "\r" else w if w[:1] == "\n" else " " + w for w in words]
+            found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(found.ids, np.uint32))
+            lengths.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(words)).astype(np.int32))
+            starts.append((at + np.cumsum(lengths[-1]) - lengths[-1]).astype(np.int32))
+            at += len(ids[-1])
+        if new:
+            self._starts, self._lengths, self._ids = map(np.concatenate, (starts, lengths, ids))
 
     def _slices(self, text: str) -> Iterator[tuple[str, bool]]:
         """Parts of about ``block_chars`` characters, cut at a single blank, which is left out."""
@@ -159,8 +163,8 @@ class TextEncoder:
         known = distinct.dictionary.to_pylist()
         codes = np.fromiter(map(self._codes.__getitem__, known), np.int64, len(known))
         self._learn()
-        place, lengths = distinct.indices.to_numpy(), self._lengths[codes]
-        starts, lengths = self._starts[codes].astype(np.int32)[place], lengths.astype(np.int32)[place]
+        place = distinct.indices.to_numpy()
+        starts, lengths = self._starts[codes][place], self._lengths[codes][place]
         ends = np.cumsum(lengths, dtype=np.int32)
         ids = self._ids[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0, dtype=np.int32)]
         offsets = words.offsets.to_numpy()
