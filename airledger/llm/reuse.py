@@ -20,13 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.tokens import load_tokenizer, text_encoder
+from airledger.llm.tokens import TextEncoder, load_tokenizer
 
 _WINDOW = 8
 _EVERY = 512          # bytes between cuts, on average
 _SHORTEST = 64        # bytes of a chunk, but for the last of a text
 _BATCH_CHARS = 2_000_000
-_KNOWN_CHARS = 20_000_000
+_KNOWN_CHARS = 8_000_000
 _SAFE = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -61,7 +61,7 @@ class ChunkEncoder:
     """Ids of texts, with the ids of known chunks and joins copied."""
 
     def __init__(self, path: str):
-        self.encoder = text_encoder(path, True)
+        self.encoder = TextEncoder(path, True, max_words=700_000)  # chunks need room as well
         self.parts: dict[str, tuple[str, str, str]] = {}
         self.ids: dict[str, np.ndarray] = {}
         self.chars = 0
