@@ -89,9 +89,9 @@ def token_file_index(spark: SparkSession, tables_dir: str, tokenizers: str | Non
 
 def encoding_digests(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode every document and report digests of ids and text."""
-    path = tokenizer_file("byte_bpe_50k.json", tokenizers)
-    decoded = reuse.decode_documents(reuse.encode_documents(_documents(spark, tables_dir), path), path)
-    return decoded.select(
+    encoded = reuse.encode_documents(_documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json", tokenizers),
+                                     decoded=True)
+    return encoded.select(
         "doc_id", F.size("input_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("input_ids", ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

@@ -111,9 +111,12 @@ def _chunk_encoder(path: str) -> ChunkEncoder:
     return ChunkEncoder(path)
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_path: str, decoded: bool = False) -> DataFrame:
     """(doc_id, input_ids) of every row, as the tokenizer encodes the whole text.
 
+    With ``decoded``, the text that the ids give when decoded comes as a third
+    column of that name, as from ``decode_documents``.
+
     No special tokens are added, and nothing is truncated or padded. A null text
     is empty and has no ids; repeated rows and ids stay. The file must be a
     byte-level BPE whose pre-tokenizer keeps a blank with the word after it.
@@ -131,13 +134,17 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         for batch in _batches(batches, lambda b, i: len(b.column(1)[i].as_buffer() or b"")):
             ids = encoder.encode(batch.column(1).to_pylist())
             offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(
-                offsets, np.concatenate(ids).astype(np.int32))], ["doc_id", "input_ids"])
+            columns = {"doc_id": batch.column(0),
+                       "input_ids": pa.ListArray.from_arrays(offsets, np.concatenate(ids).astype(np.int32))}
+            if decoded:
+                columns["decoded"] = pa.array([_decode(own, tokenizer_path) for own in ids], pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     # Rebalancing brings texts with one key together, but splits a group that is too large for a task.
     return (texts.mapInArrow(rarest, "doc_id long, text string, rarest long").hint("rebalance", "rarest")
-            .select("doc_id", "text").mapInArrow(run, "doc_id long, input_ids array<int>"))
+            .select("doc_id", "text").mapInArrow(
+                run, "doc_id long, input_ids array<int>" + ", decoded string" * decoded))
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -147,10 +154,8 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _pieces(tokenizer_path)
         for batch in _batches(batches, lambda b, i: len(b.column(1)[i]) * 4):
-            texts = [b"".join(map(pieces.__getitem__, ids.values.to_pylist())).decode(errors="replace")
-                     if ids.is_valid else None for ids in batch.column(1)]
+            texts = [_decode(ids.values.to_numpy(), tokenizer_path) if ids.is_valid else None for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              ["doc_id", "input_ids", "decoded"])
 
@@ -158,6 +163,10 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
         run, "doc_id long, input_ids array<int>, decoded string")
 
 
+def _decode(ids: np.ndarray, path: str) -> str:
+    return b"".join(map(_pieces(path).__getitem__, ids.tolist())).decode(errors="replace")
+
+
 @lru_cache(maxsize=2)
 def _pieces(path: str) -> list[bytes]:
     """The bytes of each id of a byte-level file, which shows bytes as printable characters."""
