@@ -73,19 +73,17 @@ def clean_lines(docs: DataFrame, max_lost: float = 0.5, min_words: int = 50,
     text = F.coalesce("text", F.lit(""))
     lines = F.split(text, "\n", -1)
     full = F.filter(lines, lambda line: line.rlike(r"[^ \t-\r]"))
-    own = "_words"
-    measured = docs.withColumns({
-        own: words(F.col("text")),
-        "clean_text": F.array_join(F.filter(lines, lambda line: ~bad_line(line)), "\n"),
-        "n_symbols": F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long"),
-        "n_dup_lines": _let(full, lambda some: F.size(some) - F.size(F.array_distinct(some))).cast("long"),
-    })
-    counted = measured.withColumns({
-        "n_words": F.size(own).cast("long"),
-        "word_chars": F.length(F.array_join(own, "")).cast("long"),
-        "n_repeat_words": repeated_words(F.col(own)).cast("long"),
-    }).drop(own)
+    measures = _let(words(text), lambda tokens: F.struct(
+        F.array_join(F.filter(lines, lambda line: ~bad_line(line)), "\n").alias("clean_text"),
+        F.size(tokens).cast("long").alias("n_words"),
+        F.length(F.array_join(tokens, "")).cast("long").alias("word_chars"),
+        F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
+        _let(full, lambda some: F.size(some) - F.size(F.array_distinct(some))).cast("long").alias("n_dup_lines"),
+        repeated_words(tokens).cast("long").alias("n_repeat_words")))
+    own = ("clean_text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+    # inline() measures a text once, also if a filter on the verdict follows.
+    counted = docs.drop(*own).select("*", F.inline(F.array(measures)))
     judged = counted.withColumn("base_failed", (F.col("n_words") < min_words)
                                 | (F.col("n_repeat_words") > max_repeated * F.col("n_words")))
     return judged.withColumn("kept", ~F.col("base_failed") & (
-        F.length("clean_text") >= (1 - max_lost) * F.length(text)))
+        F.length("clean_text") >= (1 - max_lost) * F.length(F.coalesce("text", F.lit("")))))

@@ -47,7 +47,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
     A character that loses some of its bytes goes as a whole.
     """
-    text = F.regexp_replace(F.decode(F.col("kept"), "utf-8"), "�", "")
+    text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
     kept = suffixes.remove_earlier_passages(docs).withColumn("text", text)
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
