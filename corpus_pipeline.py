@@ -9,6 +9,7 @@ a lost executor never repeats more than one step.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,13 +43,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
 
 
+@F.pandas_udf("string")
+def _text(data: pd.Series) -> pd.Series:
+    """Texts of UTF-8 bytes, without characters that aren't whole."""
+    return data.map(lambda own: own.decode(errors="ignore"))
+
+
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut out passages of 50 bytes or more that an earlier document holds.
 
     A character that loses some of its bytes goes as a whole.
     """
-    text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
-    kept = suffixes.remove_earlier_passages(docs).withColumn("text", text)
+    kept = suffixes.remove_earlier_passages(docs).withColumn("text", _text("kept"))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
