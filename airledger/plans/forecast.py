@@ -59,8 +59,7 @@ def forecast_next_day_pm25(facts: DataFrame, test_days: int = TEST_DAYS) -> Data
     train = feats.where(F.col("measurement_date") < first_test)
     grid = _candidates()
     scores = train.agg(*[F.avg(F.abs(_blend(*g) - F.col("actual"))).alias(f"g{i}") for i, g in enumerate(grid)]).first()
-    best = (1.0, 0.0, 0.0)
-    best_score = scores["g0"] if scores is not None else None
+    best, best_score = (1.0, 0.0, 0.0), None  # yesterday's value, where there are no earlier days to learn from
     for i, g in enumerate(grid):
         s = scores[f"g{i}"] if scores is not None else None
         if s is not None and (best_score is None or s < best_score):

@@ -76,9 +76,6 @@ LENGTH_LIMITS = {
     "measurements": {"pollutant": 50, "pollutant_display": 50, "units": 30, "month_name": 20, "weekday": 20},
 }
 
-# Rows per load fit below this bit; the load number sits above it.
-LOAD_ID_SHIFT = 54
-
 
 def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     return spark.read.schema(schema).parquet(path) if fs.exists(spark, path) else None
@@ -307,15 +304,13 @@ def prepare_for_load(cleaned: DataFrame) -> DataFrame:
 def load_wide_table(spark: SparkSession, cleaned: DataFrame, table_path: str) -> DataFrame:
     """Append a cleaned reading set to the wide table in one job commit, with new unique ids.
 
-    Ids are the load number (one more than the largest in the table) in the
-    high bits and ``monotonically_increasing_id`` below, so they never clash
-    with earlier loads. A failed job commits no files.
+    Ids continue after the largest one in the table, so they never clash with
+    earlier loads. They leave gaps between tasks. A failed job commits no files.
     """
     create_table_if_absent(spark, table_path, WIDE_SCHEMA)
     existing = spark.read.schema(WIDE_SCHEMA).parquet(table_path)
-    last = existing.agg(F.max(F.shiftright("id", LOAD_ID_SHIFT))).first()[0]
-    load_no = 1 if last is None else int(last) + 1
-    ids = F.lit(load_no).cast("bigint") * F.lit(1 << LOAD_ID_SHIFT) + F.monotonically_increasing_id()
+    last = existing.agg(F.max("id")).first()[0] or 0
+    ids = F.lit(last + 1).cast("bigint") + F.monotonically_increasing_id()
     rows = prepare_for_load(cleaned).select(ids.alias("id"), *[c for c in TRANSFORM_COLUMNS])
     (rows.select(*[f.name for f in WIDE_SCHEMA.fields]).write.mode("append")
      .option("mapreduce.fileoutputcommitter.algorithm.version", "1").parquet(table_path))
@@ -323,10 +318,14 @@ def load_wide_table(spark: SparkSession, cleaned: DataFrame, table_path: str) ->
 
 
 def load_wide_from_csv(spark: SparkSession, transformed: DataFrame, work_dir: str) -> DataFrame:
-    """Write the cleaned set as CSV, read it back with times re-parsed, and append it to the wide table."""
-    csv_path = f"{work_dir}/cleaned_csv"
-    write_csv(transformed.select(*TRANSFORM_COLUMNS), csv_path)
-    return load_wide_table(spark, read_cleaned_csv(spark, csv_path), f"{work_dir}/wide")
+    """Stage the cleaned set as Parquet, export it as CSV, and append the staged rows to the wide table.
+
+    The rows come from the Parquet files, since CSV can't tell a blank text from a missing one.
+    """
+    transformed.select(*TRANSFORM_COLUMNS).write.mode("overwrite").parquet(f"{work_dir}/cleaned")
+    staged = spark.read.parquet(f"{work_dir}/cleaned")
+    write_csv(staged, f"{work_dir}/cleaned_csv")
+    return load_wide_table(spark, staged, f"{work_dir}/wide")
 
 
 def evolve_wide_schema(spark: SparkSession, table_path: str) -> DataFrame:

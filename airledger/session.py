@@ -67,12 +67,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin an input stored in fewer files than the cluster has cores.
+    """Round-robin an input stored in a single file.
 
-    A file written as one large row group is read by one task; spreading it
-    lets the first stage (parsing, filters, map-side aggregation) use every
-    core. Tables stored in many files, as large tables are, are returned
-    unchanged. The check lists input files only; it runs no job.
+    A file written as one row group is read by one task; spreading it lets the
+    first stage (parsing, filters, map-side aggregation) use every core. Tables
+    of several files are returned unchanged. The check lists files, runs no job.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if len(df.inputFiles()) < cores else df
+    return df.repartition(cores) if len(df.inputFiles()) == 1 else df

@@ -76,3 +76,11 @@ def test_anomaly_flags_spike_stuck_negative_and_unit(spark):
     assert (base + timedelta(days=25, hours=2), "negative") in flags
     assert (base + timedelta(days=28, hours=1), "unit_slip") in flags
     assert not any(t.day == 2 for t, _ in flags)
+
+
+def test_long_chain_of_stations_is_one_cluster(spark):
+    from airledger.operators.graph import sensor_sharing_components
+    order = [1, *range(150, 1, -1)]  # the smallest id must travel past all the others
+    links = [(s, n) for n, pair in enumerate(zip(order, order[1:])) for s in pair]
+    found = sensor_sharing_components(spark.createDataFrame(links, "location_id long, sensor_id long")).collect()
+    assert {r.component_id for r in found} == {1} and len(found) == 150
