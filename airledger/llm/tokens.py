@@ -137,6 +137,7 @@ class TextEncoder:
                     block, chars = [], 0
         if block:
             done.append(self._encode_block(block, counts))
+        pa.default_memory_pool().release_unused()  # a worker that waits for its next task should be small
         return np.concatenate(done), counts
 
     def _encode_block(self, block: list[tuple[str, bool, int]], counts: np.ndarray) -> np.ndarray:
