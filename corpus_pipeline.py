@@ -12,6 +12,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from airledger.llm import language, packing, quality, simhash, suffixes
 from airledger.llm.jobs import tokenizer_file
@@ -43,7 +44,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _text(data: pd.Series) -> pd.Series:
     """Texts of UTF-8 bytes, without characters that aren't whole."""
     return data.map(lambda own: own.decode(errors="ignore"))
