@@ -1,9 +1,6 @@
 """Giving stations a state: keyword rules, a city table, boundary polygons and a geocode cache.
 
-* Keyword rules are a small fixed lookup. Up to ``INLINE_RULES_MAX`` rules
-  are inlined as one ordered CASE expression (no join, no shuffle); a larger
-  rule set is matched exactly through an equi-join of name substrings with
-  keywords.
+* Keyword rules are matched through an equi-join of name pieces with keywords.
 * Boundary lookup is a spatial join: polygons are cut into grid cells, points
   find their cell by an equi-join, and the bounding box and an even-odd ray
   test (array functions, JVM-side) decide containment.
@@ -12,65 +9,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions import to_number, ustrip
 from airledger.functions.scalars import sql_number, sql_strip
-from airledger.session import broadcast_if_small, fits_broadcast
+from airledger.session import broadcast_if_small
 
-INLINE_RULES_MAX = 500
 GRID_DEGREES = 1.0
 PLACEHOLDER_STATES = ("", "nan", "none", "unknown")
 UNKNOWN = "Unknown"
 WORD_CHAR = r"[\p{L}\p{N}]"
 
 
-def _java_quote(text: str) -> str:
-    return "\\Q" + text.replace("\\E", "\\E\\\\E\\Q") + "\\E"
+def keyword_hits(stations: DataFrame, rules: DataFrame, whole_word: bool = False) -> DataFrame:
+    """(line_no, priority, keyword, state) of every rule whose keyword is in a line's lower-cased name.
 
+    The pieces of a name that are as long as some keyword meet the keywords in
+    an equi-join, so any number of rules is matched alike. An empty keyword is
+    in every name.
+    """
+    lengths = [r[0] for r in rules.select(F.length("keyword")).distinct().collect() if r[0] is not None]
+    name = F.col("_lname")
 
-def _inline_rule_match(name: Column, rules: list, whole_word: bool) -> Column:
-    expr = None
-    for r in rules:
-        if whole_word:
-            cond = name.rlike(f"(?<!{WORD_CHAR}){_java_quote(r['keyword'])}(?!{WORD_CHAR})")
-        else:
-            cond = name.contains(r["keyword"])
-        expr = F.when(cond, F.lit(r["state"])) if expr is None else expr.when(cond, F.lit(r["state"]))
-    return expr if expr is not None else F.lit(None).cast("string")
-
+    def pieces(n: int) -> Column:
+        starts = F.filter(F.sequence(F.lit(1), F.length(name) + 1), lambda i: i + n <= F.length(name) + 1)
+        return F.transform(starts, lambda i: F.struct(i.alias("pos"), F.substring(name, i, F.lit(n)).alias("keyword")))
 
-def _joined_rule_match(lines: DataFrame, rules: DataFrame, whole_word: bool) -> DataFrame:
-    """Exact keyword match for large rule sets: substrings of each name meet keywords in an equi-join."""
-    lengths = [r[0] for r in rules.select(F.length("keyword").alias("n")).distinct().collect() if r[0]]
-    name = F.col("_lname")
-    def piece(n: int):
-        return lambda i: F.struct(i.alias("pos"), F.lit(n).alias("len"), F.substring(name, i, n).alias("sub"))
-
-    pieces = []
-    for n in lengths:
-        starts = F.sequence(F.lit(1), F.greatest(F.length(name) - n + 1, F.lit(0)))
-        pieces.append(F.transform(F.filter(starts, lambda i: i >= 1), piece(n)))
-    subs = lines.select("line_no", "_lname", F.explode(F.flatten(F.array(*pieces))).alias("_s"))
-    hits = subs.join(rules.select(F.col("keyword").alias("_sub"), "priority", "state"),
-                     F.col("_s.sub") == F.col("_sub"))
+    lines = stations.select("line_no", F.lower("location_name").alias("_lname"))
+    found = lines.select("line_no", "_lname", F.inline(F.flatten(F.array(*[pieces(n) for n in lengths or [0]]))))
     if whole_word:
-        before = F.when(F.col("_s.pos") > 1, F.substring(name, F.col("_s.pos") - 1, 1)).otherwise(F.lit(""))
-        after = F.substring(name, F.col("_s.pos") + F.col("_s.len"), 1)
-        hits = hits.where(~before.rlike(WORD_CHAR) & ~after.rlike(WORD_CHAR))
-    return hits.groupBy("line_no").agg(F.min_by("state", "priority").alias("matched_state"))
+        before = F.when(F.col("pos") > 1, F.substring(name, F.col("pos") - 1, F.lit(1))).otherwise(F.lit(""))
+        after = F.substring(name, F.col("pos") + F.length("keyword"), F.lit(1))
+        found = found.where(~before.rlike(WORD_CHAR) & ~after.rlike(WORD_CHAR))
+    return (found.join(rules.select("priority", "keyword", "state"), "keyword")
+            .select("line_no", "priority", "keyword", "state").distinct())
 
 
 def keyword_states(stations: DataFrame, rules: DataFrame, whole_word: bool = False) -> DataFrame:
     """(line_no, location_id, matched_state): the first rule, by priority, found in the lower-cased name."""
-    lines = stations.select("line_no", "location_id", F.lower("location_name").alias("_lname"))
-    if fits_broadcast(rules, INLINE_RULES_MAX):
-        ordered = rules.orderBy("priority", "keyword").collect()
-        return lines.select("line_no", "location_id",
-                            _inline_rule_match(F.col("_lname"), ordered, whole_word).alias("matched_state"))
-    matched = _joined_rule_match(lines.where(F.col("_lname").isNotNull()), rules, whole_word)
-    return lines.join(matched, "line_no", "left").select("line_no", "location_id", "matched_state")
+    first = (keyword_hits(stations, rules, whole_word).groupBy("line_no")
+             .agg(F.min_by("state", F.struct("priority", "keyword")).alias("matched_state")))
+    return stations.select("line_no", "location_id").join(first, "line_no", "left")
 
 
 def state_by_keyword(stations: DataFrame, rules: DataFrame) -> DataFrame:
@@ -158,6 +138,28 @@ def state_by_boundary(stations: DataFrame, boundaries: DataFrame, grid: float =
     return locate_points(points, boundaries, grid).select("line_no", "location_id", "boundary_id", "resolved_state")
 
 
+def keyword_rule_audit(stations: DataFrame, rules: DataFrame, boundaries: DataFrame,
+                       grid: float = GRID_DEGREES) -> DataFrame:
+    """How often each keyword rule decides a line's state, and whether the boundary polygons agree.
+
+    ``shadowed`` counts the lines that hold the keyword but go to an earlier rule.
+    """
+    named = boundaries.select("boundary_id", F.coalesce(
+        *[F.when(F.col(c) != "", F.col(c)) for c in ("state", "union_territory")]).alias("_true"))
+    truth = (state_by_boundary(stations, boundaries, grid).join(named, "boundary_id", "left")
+             .select("line_no", "_true"))
+    decides = F.col("priority") == F.min("priority").over(Window.partitionBy("line_no"))
+    same = F.lower(ustrip("_true")) == F.lower(ustrip("state"))
+    counts = (keyword_hits(stations, rules).withColumn("_decides", decides).join(truth, "line_no", "left")
+              .groupBy("priority").agg(
+                  F.count_if("_decides").alias("hits"), F.count_if(F.col("_decides") & same).alias("confirmed"),
+                  F.count_if(F.col("_decides") & ~same).alias("contradicted"),
+                  F.count_if(F.col("_decides") & F.col("_true").isNull()).alias("unresolved"),
+                  F.count_if(~F.col("_decides")).alias("shadowed")))
+    return (rules.select("priority", "keyword", "state").join(counts, "priority", "left")
+            .fillna(0, ["hits", "confirmed", "contradicted", "unresolved", "shadowed"]))
+
+
 # --- Geocoding distinct points ---------------------------------------------------
 
 def coordinate_key(c: Column | str) -> Column:
@@ -174,7 +176,7 @@ def _parsed_points(stations: DataFrame) -> DataFrame:
 
 def _latest_cache(cache: DataFrame) -> DataFrame:
     return cache.groupBy("lat_key", "lon_key").agg(
-        F.min_by("state", F.struct(-F.unix_micros("resolved_at"), F.col("state"))).alias("_cached_state"))
+        F.min_by(F.struct("state"), F.struct(-F.unix_micros("resolved_at"), F.col("state"))).alias("_cached"))
 
 
 def geocode_points(stations: DataFrame, cache: DataFrame, boundaries: DataFrame,
@@ -192,10 +194,10 @@ def geocode_points(stations: DataFrame, cache: DataFrame, boundaries: DataFrame,
     if only_keys is not None:
         points = points.join(only_keys.distinct(), ["lat_key", "lon_key"], "left_semi")
     with_cache = points.join(_latest_cache(cache), ["lat_key", "lon_key"], "left")
-    cached = with_cache.where(F.col("_cached_state").isNotNull()).select(
+    cached = with_cache.where(F.col("_cached").isNotNull()).select(
         "lat_key", "lon_key", "latitude", "longitude", "n_lines", F.lit(True).alias("cached"),
-        F.col("_cached_state").alias("state"))
-    misses = with_cache.where(F.col("_cached_state").isNull()).select(
+        F.col("_cached.state").alias("state"))
+    misses = with_cache.where(F.col("_cached").isNull()).select(
         "lat_key", "lon_key", "latitude", "longitude", "n_lines",
         F.col("longitude").alias("_x"), F.col("latitude").alias("_y"))
     looked_up = locate_points(misses, boundaries, grid).select(
@@ -345,3 +347,18 @@ assigned AS (
 ASSIGN_STATES_SQL = f"WITH {ASSIGN_STATES_CTE}\nSELECT * FROM assigned"
 STATE_COUNTS_SQL = (f"WITH {ASSIGN_STATES_CTE}\nSELECT state, count(DISTINCT location_id) AS stations "
                     "FROM assigned GROUP BY state ORDER BY stations DESC, state")
+
+KEYWORD_RULE_AUDIT_SQL = f"""
+WITH located AS ({STATE_BY_BOUNDARY_SQL}),
+truth AS (SELECT l.line_no, coalesce(NULLIF(b.state, ''), NULLIF(b.union_territory, '')) AS true_state
+  FROM located l LEFT JOIN boundaries b USING (boundary_id)),
+matches AS (SELECT s.line_no, k.priority, k.state, t.true_state,
+    k.priority = min(k.priority) OVER (PARTITION BY s.line_no) AS decides
+  FROM stations s JOIN keyword_rules k ON contains(lower(s.location_name), k.keyword) JOIN truth t USING (line_no))
+SELECT k.priority, k.keyword, k.state, count(*) FILTER (WHERE decides) AS hits,
+  count(*) FILTER (WHERE decides AND lower(trim(true_state)) = lower(trim(k.state))) AS confirmed,
+  count(*) FILTER (WHERE decides AND lower(trim(true_state)) <> lower(trim(k.state))) AS contradicted,
+  count(*) FILTER (WHERE decides AND true_state IS NULL) AS unresolved,
+  count(*) FILTER (WHERE NOT decides) AS shadowed
+FROM keyword_rules k LEFT JOIN matches m ON m.priority = k.priority
+GROUP BY k.priority, k.keyword, k.state"""

@@ -60,8 +60,9 @@ def kpi_cards(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     return stacked.agg(*[F.max(c).alias(c) for c in cols])
 
 
-def sub_indices(facts: DataFrame, breakpoints: DataFrame) -> DataFrame:
-    """Each fact's pollutant sub-index from the band its daily value falls in.
+def sub_indices(facts: DataFrame, breakpoints: DataFrame,
+                keep: Sequence[str] = ("location_id", "measurement_date")) -> DataFrame:
+    """The columns ``keep`` and the pollutant sub-index from the band that ``value`` falls in.
 
     The band table is a small fixed lookup: it is deduplicated and broadcast,
     and the band test is a range condition on the broadcast hash join.
@@ -73,7 +74,7 @@ def sub_indices(facts: DataFrame, breakpoints: DataFrame) -> DataFrame:
             & (F.col("c_hi").isNull() | (v < F.col("c_hi"))))
     index = F.when(F.col("c_hi").isNull(), F.col("i_lo")).otherwise(
         F.col("i_lo") + (v - F.col("c_lo")) * (F.col("i_hi") - F.col("i_lo")) / (F.col("c_hi") - F.col("c_lo")))
-    return facts.join(bands, cond, "inner").select("location_id", "measurement_date", index.alias("sub_index"))
+    return facts.join(bands, cond, "inner").select(*[facts[c] for c in keep], index.alias("sub_index"))
 
 
 def station_day_index(facts: DataFrame, breakpoints: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from airledger.operators import pages as _pages
 from airledger.operators import states as _states
 from airledger.plans import analytics, dashboard
 from airledger.plans import forecast as _forecast
+from airledger.plans import health as _health
 from airledger.plans import pipelines as _pipelines
 from airledger.plans import warehouse as _warehouse
 from airledger.session import new_run_dir, shared_root, spread
@@ -450,3 +451,32 @@ def reporting_gaps(spark: SparkSession, d: str) -> DataFrame:
 
 def pollutant_correlation(spark: SparkSession, d: str) -> DataFrame:
     return dashboard.pollutant_correlation(_facts(spark, d), _dimension(spark, d))
+
+
+# --- Public health ------------------------------------------------------------------------------
+
+
+def exceedance_streaks(spark: SparkSession, d: str) -> DataFrame:
+    return _health.exceedance_streaks(_facts(spark, d))
+
+
+def station_aqi_hourly(spark: SparkSession, d: str) -> DataFrame:
+    return _health.station_aqi_hourly(_transformed(spark, d), read_table(spark, d, "aqi_breakpoints"))
+
+
+def harmonized_facts(spark: SparkSession, d: str) -> DataFrame:
+    """Facts in µg/m³; the readings left out are counted in the table ``left_out`` of the job's folder."""
+    root = new_run_dir(spark, "harmonized")
+    _health.unit_totals(_transformed(spark, d)).write.parquet(f"{root}/unit_totals")
+    totals = spark.read.parquet(f"{root}/unit_totals")
+    _health.left_out_readings(totals).write.parquet(f"{root}/left_out")
+    return _health.harmonized_facts(totals)
+
+
+def neighbour_disagreement(spark: SparkSession, d: str) -> DataFrame:
+    return _health.neighbour_disagreement(cleaning.clean_stations(_stations(spark, d)), _facts(spark, d))
+
+
+def keyword_rule_audit(spark: SparkSession, d: str) -> DataFrame:
+    return _states.keyword_rule_audit(_stations(spark, d), read_table(spark, d, "keyword_rules"),
+                                      read_table(spark, d, "boundaries"))

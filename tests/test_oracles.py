@@ -3,7 +3,7 @@
 import pytest
 
 from airledger.operators import cleaning, graph, pages, rollup, states
-from airledger.plans import analytics, dashboard, jobs, warehouse
+from airledger.plans import analytics, dashboard, health, jobs, warehouse
 from airledger.streaming import readings as stream_readings
 from tests.compare import data_dir, diff, duck
 
@@ -69,6 +69,11 @@ CASES = {
     "constraint_violations": warehouse.CONSTRAINT_VIOLATIONS_SQL,
     "reporting_gaps": dashboard.REPORTING_GAPS_SQL,
     "pollutant_correlation": dashboard.POLLUTANT_CORRELATION_SQL,
+    "exceedance_streaks": health.EXCEEDANCE_STREAKS_SQL,
+    "station_aqi_hourly": health.STATION_AQI_HOURLY_SQL,
+    "harmonized_facts": health.HARMONIZED_FACTS_SQL,
+    "neighbour_disagreement": health.NEIGHBOUR_DISAGREEMENT_SQL,
+    "keyword_rule_audit": states.KEYWORD_RULE_AUDIT_SQL,
 }
 
 _connections = {}

@@ -4,8 +4,8 @@ from airledger.operators import states
 
 RULES_DDL = "priority int, keyword string, state string"
 # Made-up rules and places for the tests.
-RULES = [(1, "pune", "Maharashtra"), (2, "delhi", "Delhi"), (3, "mumbai", "Maharashtra"),
-         (4, "patna", "Bihar"), (5, "visakhapatnam", "Andhra Pradesh"), (6, "ito", "Delhi"),
+RULES = [(1, "quellmoor", "Northmark"), (2, "dravik", "Eastmark"), (3, "sorrenby", "Northmark"),
+         (4, "tolva", "Fenland"), (5, "harktolvanest", "Southmark"), (6, "rgle", "Eastmark"),
          (7, "nit", "Other"), (8, "ranpur", "A"), (9, "vistaranpur", "B")]
 
 
@@ -39,28 +39,34 @@ def boundaries(spark):
 
 
 def test_keyword_rules_first_by_priority(spark):
-    st = stations(spark, [(1, 1, "Pune Road, Delhi", None, None, None), (2, 2, "GVM Visakhapatnam", None, None, None),
-                          (3, 3, "Roof Monitor", None, None, None), (4, 4, "Site 7", None, None, None),
+    st = stations(spark, [(1, 1, "Quellmoor Road, Dravik", None, None, None), (2, 2, "GVM Harktolvanest", None, None, None),
+                          (3, 3, "Burgle Tower", None, None, None), (4, 4, "Site 7", None, None, None),
                           (5, 5, "Mobile Unit 3", None, None, None), (6, 6, "VISTARANPUR gate", None, None, None),
                           (7, 7, None, None, None, None)])
     rules = spark.createDataFrame(RULES, RULES_DDL)
     sub = {r.line_no: r.matched_state for r in states.state_by_keyword(st, rules).collect()}
-    assert sub == {1: "Maharashtra", 2: "Bihar", 3: "Delhi", 4: None, 5: "Other", 6: "A", 7: None}
+    assert sub == {1: "Northmark", 2: "Fenland", 3: "Eastmark", 4: None, 5: "Other", 6: "A", 7: None}
     whole = {r.line_no: r.matched_state for r in states.state_by_keyword_whole_word(st, rules).collect()}
-    assert whole == {1: "Maharashtra", 2: "Andhra Pradesh", 3: None, 4: None, 5: None, 6: "B", 7: None}
+    assert whole == {1: "Northmark", 2: "Southmark", 3: None, 4: None, 5: None, 6: "B", 7: None}
 
 
-def test_large_rule_sets_use_the_join_and_agree(spark, monkeypatch):
-    st = stations(spark, [(1, 1, "Pune Road, Delhi", None, None, None), (2, 2, "GVM Visakhapatnam", None, None, None),
-                          (3, 3, "Roof Monitor", None, None, None), (4, 4, "Mobile Unit 3", None, None, None),
-                          (5, 5, "vistaranpur", None, None, None)])
-    rules = spark.createDataFrame(RULES, RULES_DDL)
-    inline = {r.line_no: r.matched_state for r in states.state_by_keyword(st, rules).collect()}
-    inline_w = {r.line_no: r.matched_state for r in states.state_by_keyword_whole_word(st, rules).collect()}
-    monkeypatch.setattr(states, "INLINE_RULES_MAX", 2)
-    joined = {r.line_no: r.matched_state for r in states.state_by_keyword(st, rules).collect()}
-    joined_w = {r.line_no: r.matched_state for r in states.state_by_keyword_whole_word(st, rules).collect()}
-    assert inline == joined and inline_w == joined_w
+def test_many_rules_and_an_empty_keyword(spark):
+    st = stations(spark, [(1, 1, "Quellmoor Road", None, None, None), (2, 2, "", None, None, None),
+                          (3, 3, None, None, None, None)])
+    many = [(10 + i, f"unused{i}", "X") for i in range(1000)]
+    rules = spark.createDataFrame([*RULES, *many, (5000, "", "Rest")], RULES_DDL)
+    assert {r.line_no: r.matched_state for r in states.state_by_keyword(st, rules).collect()} == {
+        1: "Northmark", 2: "Rest", 3: None}
+    none = states.state_by_keyword(st, rules.limit(0)).collect()
+    assert [r.matched_state for r in none] == [None] * 3
+
+
+def test_cached_point_without_a_state_is_a_hit(spark):
+    st = stations(spark, [(1, 1, "A", "15", "15", None)])
+    cache = spark.createDataFrame([(15.0, 15.0, None)], "lat_key double, lon_key double, state string").withColumn(
+        "resolved_at", F.lit("2024-01-01").cast("timestamp"))
+    row = states.geocode_points(st, cache, boundaries(spark)).first()
+    assert row.cached and row.state is None
 
 
 def brute_force_contains(point, rings):
@@ -97,8 +103,8 @@ def test_boundary_lookup_matches_brute_force(spark):
 
 def test_assign_states_branches_and_single_lookup_per_point(spark):
     st = stations(spark, [
-        (1, 1, "Mumbai Central", "15", "15", "Goa"),
-        (2, 2, "Mumbai Central", "15", "15", " UNKNOWN "),
+        (1, 1, "Sorrenby Central", "15", "15", "Goa"),
+        (2, 2, "Sorrenby Central", "15", "15", " UNKNOWN "),
         (3, 3, "Site 7", None, None, None),
         (4, 4, "Site 8", "15.000001", "15.000001", "nan"),
         (5, 5, "Site 9", "15.0000012", "15.0000012", None),
@@ -111,7 +117,7 @@ def test_assign_states_branches_and_single_lookup_per_point(spark):
     out = {r.line_no: (r.state, r.state_source) for r in
            states.assign_states(st, rules, cache, boundaries(spark)).collect()}
     assert out[1] == ("Goa", "existing")
-    assert out[2] == ("Maharashtra", "keyword")
+    assert out[2] == ("Northmark", "keyword")
     assert out[3] == ("Unknown", "no_point")
     assert out[4] == ("UT", "boundary") and out[5] == ("UT", "boundary")
     assert out[6] == ("Unknown", "boundary")
