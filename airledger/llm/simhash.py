@@ -22,7 +22,7 @@ from airledger.operators.graph import connected_components
 from airledger.session import shared_root
 
 _BLOCK = 16_384          # shingles whose bits are counted at once
-_LEAF = 4_000_000        # variants compared at once
+_LEAF = 1_000_000        # variants compared at once
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
