@@ -31,11 +31,10 @@ def extract_stations(spark: SparkSession, station_pages: DataFrame, out_dir: str
 
 def extract_sensors(spark: SparkSession, sensor_pages: DataFrame, out_dir: str,
                     skip: Sequence[int] = ()) -> DataFrame:
-    """Write the failed-stations list, land raw sensor payloads by station, write the sensor CSV."""
+    """Write the failed-stations list, land raw sensor payloads with their station, write the sensor CSV."""
     pages.failed_stations(sensor_pages, skip).write.mode("overwrite").parquet(f"{out_dir}/failed_stations")
-    raw = pages.successful(sensor_pages).select(
-        F.col("request_key").alias("location_id"), "page_id", "page", "body")
-    raw.write.mode("overwrite").partitionBy("location_id").json(f"{out_dir}/raw_sensor_pages")
+    write_json_lines(pages.successful(sensor_pages).select("page_id", "request_key", "page", "body"),
+                     f"{out_dir}/raw_sensor_pages")
     rows = pages.sensor_rows(sensor_pages, skip)
     write_csv(rows, f"{out_dir}/sensors_csv")
     return rows

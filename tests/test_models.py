@@ -84,3 +84,13 @@ def test_long_chain_of_stations_is_one_cluster(spark):
     links = [(s, n) for n, pair in enumerate(zip(order, order[1:])) for s in pair]
     found = sensor_sharing_components(spark.createDataFrame(links, "location_id long, sensor_id long")).collect()
     assert {r.component_id for r in found} == {1} and len(found) == 150
+
+
+def test_shared_sensor_is_not_stuck(spark):
+    """Three equal readings of a sensor that two stations list aren't six (made up for the test)."""
+    rows = [(station, 9, "pm25", "ug/m3", 5.0, hour) for station in (1, 2) for hour in (1, 2, 3)]
+    readings = spark.createDataFrame(
+        rows, "location_id long, sensor_id long, parameter string, units string, value double, hour int").selectExpr(
+        "*", "5 AS month", "timestamp_seconds(1714521600 + 3600 * hour) AS datetime_utc",
+        "make_timestamp_ntz(2024, 5, 1, hour, 0, 0) AS datetime_local")
+    assert anomalies.reading_anomaly_flags(readings).where("flag = 'stuck'").count() == 0

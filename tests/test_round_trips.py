@@ -65,3 +65,9 @@ def test_audit_collected_during_the_write_equals_stage_counts(spark, tmp_path):
     observed = cleaning.ObservedTransform(st, rd)
     observed.result.write.format("noop").mode("overwrite").save()
     assert rows(observed.audit()) == rows(cleaning.stage_counts(st, rd))
+
+
+def test_landed_sensor_payloads_keep_their_station(spark, tmp_path):
+    extracted = pipelines.extract_sensors(spark, read_table(spark, data_dir("sf0.001"), "sensor_pages"), str(tmp_path))
+    landed = read_landed_pages(spark, f"{tmp_path}/raw_sensor_pages")
+    assert rows(pages.sensor_rows(landed)) == rows(extracted)
