@@ -8,6 +8,8 @@ is planned by Spark over the whole tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.operators import anomalies as _anomalies
@@ -304,22 +306,14 @@ def assign_states_frame(spark: SparkSession, d: str) -> DataFrame:
 PAGE_TABLES = ("station_pages", "sensor_pages", "reading_pages")
 
 
-def _all_pages(spark: SparkSession, d: str) -> DataFrame:
-    frames = [read_table(spark, d, t) for t in PAGE_TABLES]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def unnest_pages(spark: SparkSession, d: str) -> DataFrame:
-    """Results of every 200 response of all three page tables (their page ids do not overlap)."""
-    return _pages.unnest_pages(_all_pages(spark, d))
+    """Results of every 200 response of all three page tables."""
+    return reduce(DataFrame.unionByName, [_pages.unnest_pages(read_table(spark, d, t)) for t in PAGE_TABLES])
 
 
 def paged_fetch(spark: SparkSession, d: str) -> DataFrame:
-    """The paging walk over all three page tables (their request keys do not overlap)."""
-    return _pages.paged_fetch(_all_pages(spark, d))
+    """The paging walk over each of the page tables; equal request keys of two tables stay apart."""
+    return reduce(DataFrame.unionByName, [_pages.paged_fetch(read_table(spark, d, t)) for t in PAGE_TABLES])
 
 
 def station_rows(spark: SparkSession, d: str) -> DataFrame:
