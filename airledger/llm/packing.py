@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.tokens import text_encoder
+from airledger.llm.tokens import TextEncoder, kept_for_next_task
 from airledger.session import new_run_dir
 
 _SHARD_TOKENS = 2_000_000
@@ -89,16 +89,17 @@ def encode_table(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame
     path = new_run_dir(spark, "packing")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, row = text_encoder(tokenizer_path, False), TaskContext.get().partitionId() << 40
-        for batch in batches:
-            ids, counts = encoder.encode(batch.column(1).to_pylist())
-            ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u2" if encoder.small_ids else "<u4")
-            ends = np.cumsum(counts + 1).tolist()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(row, row + len(ends))), batch.column(0), pa.array(counts + 1),
-                 pa.array([ids[a:b].tobytes() for a, b in zip([0, *ends], ends)], pa.binary())],
-                ["row", "doc_id", "n_tokens", "ids"])
-            row += len(ends)
+        row = TaskContext.get().partitionId() << 40
+        with kept_for_next_task(TextEncoder, tokenizer_path, False) as encoder:
+            for batch in batches:
+                ids, counts = encoder.encode(batch.column(1).to_pylist())
+                ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u2" if encoder.small_ids else "<u4")
+                ends = np.cumsum(counts + 1).tolist()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(row, row + len(ends))), batch.column(0), pa.array(counts + 1),
+                     pa.array([ids[a:b].tobytes() for a, b in zip([0, *ends], ends)], pa.binary())],
+                    ["row", "doc_id", "n_tokens", "ids"])
+                row += len(ends)
 
     schema = "row long, doc_id long, n_tokens long, ids binary"
     docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(

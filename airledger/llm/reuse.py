@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.tokens import TextEncoder, load_tokenizer
+from airledger.llm.tokens import TextEncoder, kept_for_next_task, load_tokenizer
 
 _WINDOW = 8
 _EVERY = 512          # bytes between cuts, on average
@@ -106,11 +106,6 @@ def _batches(batches: Iterator[pa.RecordBatch], size) -> Iterator[pa.RecordBatch
             yield batch.slice(start)
 
 
-@lru_cache(maxsize=1)
-def _chunk_encoder(path: str) -> ChunkEncoder:
-    return ChunkEncoder(path)
-
-
 def encode_documents(docs: DataFrame, tokenizer_path: str, decoded: bool = False) -> DataFrame:
     """(doc_id, input_ids) of every row, as the tokenizer encodes the whole text.
 
@@ -130,15 +125,15 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, decoded: bool = False
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys, pa.int64())], ["doc_id", "text", "rarest"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _chunk_encoder(tokenizer_path)
-        for batch in _batches(batches, lambda b, i: len(b.column(1)[i].as_buffer() or b"")):
-            ids = encoder.encode(batch.column(1).to_pylist())
-            offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-            columns = {"doc_id": batch.column(0),
-                       "input_ids": pa.ListArray.from_arrays(offsets, np.concatenate(ids).astype(np.int32))}
-            if decoded:
-                columns["decoded"] = pa.array([_decode(own, tokenizer_path) for own in ids], pa.string())
-            yield pa.RecordBatch.from_pydict(columns)
+        with kept_for_next_task(ChunkEncoder, tokenizer_path) as encoder:
+            for batch in _batches(batches, lambda b, i: len(b.column(1)[i].as_buffer() or b"")):
+                ids = encoder.encode(batch.column(1).to_pylist())
+                offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                columns = {"doc_id": batch.column(0),
+                           "input_ids": pa.ListArray.from_arrays(offsets, np.concatenate(ids).astype(np.int32))}
+                if decoded:
+                    columns["decoded"] = pa.array([_decode(own, tokenizer_path) for own in ids], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     # Rebalancing brings texts with one key together, but splits a group that is too large for a task.

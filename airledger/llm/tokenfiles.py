@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airledger.llm.tokens import text_encoder
+from airledger.llm.tokens import TextEncoder, kept_for_next_task
 
 _BLOCK = 2048
 _FITTING = 0.9            # share of a block's ids that need no exception
@@ -89,26 +89,27 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                         ("doc_ids", pa.list_(pa.int64())), ("data", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, segment, start = text_encoder(tokenizer_path, True), TaskContext.get().partitionId(), 0, 0
+        part, segment, start = TaskContext.get().partitionId(), 0, 0
 
-        def close(doc_ids, texts):
+        def close(encoder, doc_ids, texts):
             ids, counts = encoder.encode(texts)
             ids = np.insert(ids, np.cumsum(counts), end_id)
             row = [part, segment, start, len(ids), doc_ids, pack_ids(ids, counts + 1)]
             return len(ids), pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, schema)], schema=schema)
 
         doc_ids, texts, chars = [], [], 0
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                doc_ids.append(doc_id)
-                texts.append(text.as_py())
-                chars += len(texts[-1]) + 1
-                if chars >= _SEGMENT_CHARS:
-                    n, row = close(doc_ids, texts)
-                    yield row
-                    segment, start, doc_ids, texts, chars = segment + 1, start + n, [], [], 0
-        if doc_ids:
-            yield close(doc_ids, texts)[1]
+        with kept_for_next_task(TextEncoder, tokenizer_path, True) as encoder:
+            for batch in batches:
+                for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                    doc_ids.append(doc_id)
+                    texts.append(text.as_py())
+                    chars += len(texts[-1]) + 1
+                    if chars >= _SEGMENT_CHARS:
+                        n, row = close(encoder, doc_ids, texts)
+                        yield row
+                        segment, start, doc_ids, texts, chars = segment + 1, start + n, [], [], 0
+            if doc_ids:
+                yield close(encoder, doc_ids, texts)[1]
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     (texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")

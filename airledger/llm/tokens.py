@@ -9,10 +9,12 @@ alike with or without each other, so the ids equal those of the whole text.
 
 from __future__ import annotations
 
+import ctypes
 import os
 import re
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,7 @@ _IRREGULAR = (r"[\t\x0b\x0c\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{20
 # A word's last letter, and the signs after it up to a blank.
 _CLOSING = r"([0-9A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{12f}\x{131}-\x{24f}])([.,;:!?]+)([ \n]|\z)"
 _WORDS_AT_ONCE = 30_000
+_IDLE_SECONDS = 3
 _ASCII_BLANKS = re.compile(r"[ \t-\r]+")
 
 
@@ -172,7 +175,28 @@ class TextEncoder:
         return ids, np.diff(np.concatenate([[0], ends])[offsets - offsets[0]])
 
 
-@lru_cache(maxsize=4)
-def text_encoder(path: str, keeps_blanks: bool) -> TextEncoder:
-    """The encoder of this Python worker; later tasks of the worker find its words known."""
-    return TextEncoder(path, keeps_blanks)
+_idle: dict[tuple, object] = {}
+
+
+@contextmanager
+def kept_for_next_task(make: Callable, *args) -> Iterator:
+    """``make(*args)``, or what an earlier task of this Python worker made, with the words it knows.
+
+    It is dropped when no task has taken it again for a few seconds: workers live
+    on through later stages, which need the memory.
+    """
+    key = make, *args
+    made = _idle.pop(key, None) or make(*args)
+    yield made
+    _idle[key] = made
+    del made
+    timer = Timer(_IDLE_SECONDS, _drop, [key])
+    timer.daemon = True
+    timer.start()
+
+
+def _drop(key: tuple) -> None:
+    _idle.pop(key, None)
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc keeps freed memory otherwise
+    if trim:
+        trim(0)
