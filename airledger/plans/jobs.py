@@ -18,6 +18,7 @@ from airledger.operators import graph as _graph
 from airledger.operators import pages as _pages
 from airledger.operators import states as _states
 from airledger.plans import analytics, dashboard
+from airledger.plans import catalog as _catalog
 from airledger.plans import forecast as _forecast
 from airledger.plans import health as _health
 from airledger.plans import pipelines as _pipelines
@@ -371,6 +372,13 @@ def build_star_schema(spark: SparkSession, d: str) -> DataFrame:
                                         new_run_dir(spark, "star"))
 
 
+def publish_sql_catalog(spark: SparkSession, d: str) -> DataFrame:
+    """Load the star schema and make it answer SQL by name."""
+    root = new_run_dir(spark, "published")
+    _warehouse.build_star_schema(spark, _stations(spark, d), _readings(spark, d), root)
+    return _catalog.publish_sql_catalog(spark, root)
+
+
 def load_wide_table(spark: SparkSession, d: str) -> DataFrame:
     return _warehouse.load_wide_from_csv(spark, _transformed(spark, d), new_run_dir(spark, "wide"))
 

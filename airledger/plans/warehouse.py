@@ -3,8 +3,9 @@
 Tables are Parquet folders. The fact table is partitioned by ``year`` and
 ``month`` and sorted within files by pollutant, station and date, so date
 slices prune directories and the other filters use Parquet statistics.
-Changes rewrite only the partitions they touch, through Spark's staged
-dynamic partition overwrite; nothing is deleted by hand.
+Changes rewrite only the partitions they touch. The new partitions are written
+next to the table first, so a change that was stopped halfway is finished by the
+next one; nothing is deleted by hand.
 """
 
 from __future__ import annotations
@@ -97,12 +98,48 @@ def read_facts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _write_facts(facts: DataFrame, path: str, overwrite_mode: str) -> None:
-    (facts.select(*FACT_COLUMNS)
+    # Each month goes to a few tasks, by its size, and so to a few files.
+    (facts.select(*FACT_COLUMNS).hint("rebalance", *PARTITION_COLUMNS)
      .sortWithinPartitions(*PARTITION_COLUMNS, "pollutant", "location_id", "measurement_date")
      .write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
 
 
+def _staged(facts_path: str) -> str:
+    return f"{facts_path}_changed"
+
+
+def _close_change(spark: SparkSession, facts_path: str) -> None:
+    fs.write_text(spark, f"{_staged(facts_path)}/_applied", "")
+
+
+def finish_stopped_change(spark: SparkSession, facts_path: str) -> None:
+    """Put partitions in place that an earlier change had written, but not all moved."""
+    staged = _staged(facts_path)
+    if fs.committed(spark, staged) and not fs.exists(spark, f"{staged}/_applied"):
+        _write_facts(read_facts(spark, staged), facts_path, "dynamic")
+        _close_change(spark, facts_path)
+
+
+def replace_partitions(spark: SparkSession, facts_path: str, rows: DataFrame) -> DataFrame:
+    """Replace the months that ``rows`` holds; returns ``rows`` as written."""
+    _write_facts(rows, _staged(facts_path), "static")
+    written = read_facts(spark, _staged(facts_path))
+    _write_facts(written, facts_path, "dynamic")
+    _close_change(spark, facts_path)
+    return written
+
+
+def refresh_facts(spark: SparkSession, facts_path: str) -> None:
+    """Let SQL users of the named table ``measurements`` see the present files, if it stands for this folder."""
+    if spark.catalog.tableExists("measurements"):
+        location = spark.sql("DESCRIBE TABLE EXTENDED measurements").where("col_name = 'Location'").first()
+        if location and location["data_type"].split(":")[-1].lstrip("/") == facts_path.split(":")[-1].lstrip("/"):
+            spark.sql("MSCK REPAIR TABLE measurements SYNC PARTITIONS")
+            spark.catalog.refreshTable("measurements")
+            spark.catalog.refreshTable("locations")
+
+
 # --- Constraint checks ---------------------------------------------------------------------
 
 def _key_columns(fact_row: bool) -> list[F.Column]:
@@ -178,6 +215,8 @@ def build_star_schema(spark: SparkSession, stations: DataFrame, readings: DataFr
     create_table_if_absent(spark, paths["locations"], DIMENSION_SCHEMA)
     create_table_if_absent(spark, paths["measurements"], FACT_SCHEMA, PARTITION_COLUMNS)
     dim.select(*DIMENSION_COLUMNS).write.mode("overwrite").parquet(paths["locations"])
+    if fs.exists(spark, _staged(paths["measurements"])):
+        _close_change(spark, paths["measurements"])  # it belongs to the facts replaced here
     _write_facts(facts, paths["measurements"], "static")
     written_dim = spark.read.schema(DIMENSION_SCHEMA).parquet(paths["locations"])
     written_facts = read_facts(spark, paths["measurements"])
@@ -206,15 +245,18 @@ def upsert_daily_facts(spark: SparkSession, facts_path: str, incoming: DataFrame
     """Merge incoming facts on the natural key; the incoming row wins.
 
     Only the (year, month) partitions the batch touches are read and
-    rewritten; Spark stages the new files and swaps each partition at commit.
+    rewritten. A merge that is stopped at any point loses nothing: running it
+    again gives the same facts.
     """
+    finish_stopped_change(spark, facts_path)
     existing = read_facts(spark, facts_path)
     incoming = incoming.select(*FACT_COLUMNS)
     # At most one row per calendar month: a bounded set, safe to broadcast.
     touched = F.broadcast(incoming.select(*PARTITION_COLUMNS).distinct())
     kept = (existing.join(touched, PARTITION_COLUMNS, "left_semi")
             .join(incoming.select(*FACT_KEY), FACT_KEY, "left_anti"))
-    _write_facts(kept.unionByName(incoming), facts_path, "dynamic")
+    replace_partitions(spark, facts_path, kept.unionByName(incoming))
+    refresh_facts(spark, facts_path)
     return read_facts(spark, facts_path)
 
 
@@ -235,15 +277,15 @@ def retire_stations(spark: SparkSession, root: str, retired: DataFrame) -> DataF
     remaining_dim = dim.join(ids, "location_id", "left_anti").checkpoint()
     remaining_dim.write.mode("overwrite").parquet(paths["locations"])
 
+    finish_stopped_change(spark, paths["measurements"])
     facts = read_facts(spark, paths["measurements"])
     touched = facts.join(ids, "location_id", "left_semi").select(*PARTITION_COLUMNS).distinct().checkpoint()
     # ``touched`` holds at most one row per calendar month.
     kept = (facts.join(F.broadcast(touched), PARTITION_COLUMNS, "left_semi")
-            .join(ids, "location_id", "left_anti")).checkpoint()
+            .join(ids, "location_id", "left_anti"))
+    kept = replace_partitions(spark, paths["measurements"], kept)
     still_filled = kept.select(*PARTITION_COLUMNS).distinct()
     emptied = touched.join(still_filled, PARTITION_COLUMNS, "left_anti").collect()
-    if not kept.isEmpty():
-        _write_facts(kept, paths["measurements"], "dynamic")
     if emptied:
         table = f"facts_{uuid.uuid4().hex[:12]}"
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in FACT_SCHEMA.fields)
@@ -258,6 +300,7 @@ def retire_stations(spark: SparkSession, root: str, retired: DataFrame) -> DataF
                 spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT {nulls} WHERE false")
         finally:
             spark.sql(f"DROP TABLE IF EXISTS {table}")
+    refresh_facts(spark, paths["measurements"])
     return read_facts(spark, paths["measurements"])
 
 
@@ -328,17 +371,11 @@ def load_wide_from_csv(spark: SparkSession, transformed: DataFrame, work_dir: st
     return load_wide_table(spark, staged, f"{work_dir}/wide")
 
 
-def evolve_wide_schema(spark: SparkSession, table_path: str) -> DataFrame:
-    """Add a missing boolean ``is_weekend`` column to a wide table in place (no file is rewritten)."""
-    table = f"wide_{uuid.uuid4().hex[:12]}"
-    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{table_path}'")
-    try:
-        if "is_weekend" not in spark.table(table).columns:
-            spark.sql(f"ALTER TABLE {table} ADD COLUMNS (is_weekend BOOLEAN)")
-        schema = spark.table(table).schema
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-    return spark.read.schema(schema).parquet(table_path)
+def evolve_wide_schema(spark: SparkSession, table: str) -> DataFrame:
+    """Add a missing boolean ``is_weekend`` column to the wide table named ``table`` (no file is rewritten)."""
+    if "is_weekend" not in spark.table(table).columns:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS (is_weekend BOOLEAN)")
+    return spark.table(table)
 
 
 # --- DuckDB twin for oracle tests. ---------------------------------------------------------------

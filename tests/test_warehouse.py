@@ -1,10 +1,12 @@
 import os
+import shutil
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from airledger.operators.rollup import FACT_COLUMNS
-from airledger.plans import warehouse
+from airledger.plans import analytics, catalog, warehouse
 from tests.fixtures import fixture_readings, fixture_stations
 
 
@@ -40,6 +42,52 @@ def test_upsert_replaces_and_is_idempotent(spark, tmp_path):
     assert values == {(1, date(2024, 1, 5)): 50.0, (1, date(2024, 2, 5)): 6.0, (2, date(2024, 3, 1)): 7.0}
 
 
+def test_merge_stopped_while_moving_partitions_loses_nothing(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "facts")
+    facts_frame(spark, [fact(1, 1, 10, "pm25", 5.0, date(2024, 1, 5)), fact(2, 1, 10, "pm25", 6.0, date(2024, 1, 6))]) \
+        .write.partitionBy("year", "month").parquet(path)
+    incoming = facts_frame(spark, [fact(1, 1, 10, "pm25", 50.0, date(2024, 1, 5))])
+    write = warehouse._write_facts
+
+    def stop(facts, to, mode):
+        if mode == "dynamic":  # the old partition is gone, the new one not yet in place
+            shutil.rmtree(f"{path}/year=2024/month=1")
+            raise KeyboardInterrupt
+        write(facts, to, mode)
+
+    monkeypatch.setattr(warehouse, "_write_facts", stop)
+    with pytest.raises(KeyboardInterrupt):
+        warehouse.upsert_daily_facts(spark, path, incoming)
+    monkeypatch.undo()
+    merged = warehouse.upsert_daily_facts(spark, path, incoming).collect()
+    assert sorted((r.id, r.value) for r in merged) == [(1, 50.0), (2, 6.0)]
+
+
+def test_published_names_follow_merges(spark, tmp_path):
+    root = str(tmp_path / "star")
+    facts = warehouse.build_star_schema(spark, fixture_stations(spark), fixture_readings(spark), root)
+    dim = spark.read.parquet(f"{root}/locations")
+    for _ in range(2):
+        found = {r.relation_name: r for r in catalog.publish_sql_catalog(spark, root).collect()}
+    assert [found[t].row_count for t in ("locations", "measurements")] == [3, 2]
+
+    def same():
+        for view, job in (("vw_air_quality_flat", analytics.air_quality_flat), ("vw_state_ranking", analytics.state_ranking),
+                          ("vw_city_monthly_summary", analytics.city_monthly_summary)):
+            expected = job(warehouse.read_facts(spark, f"{root}/measurements"), dim)
+            assert spark.table(view).columns == expected.columns
+            assert sorted(map(tuple, spark.table(view).collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+
+    same()
+    station = facts.first().location_id
+    warehouse.upsert_daily_facts(spark, f"{root}/measurements",
+                                 facts_frame(spark, [fact(9, station, 10, "pm25", 7.0, date(2024, 5, 5))]))
+    assert spark.table("measurements").count() == 3
+    same()
+    warehouse.retire_stations(spark, root, spark.createDataFrame([(station,)], "location_id bigint"))
+    assert spark.table("measurements").where(f"location_id = {station}").count() == 0
+
+
 def test_retire_cascades_and_drops_empty_partitions(spark, tmp_path):
     root = str(tmp_path / "star")
     paths = warehouse.star_paths(root)
@@ -91,11 +139,12 @@ def test_wide_table_append_doubles_and_evolve_adds_column(spark, tmp_path):
     older = str(tmp_path / "older")
     both.drop("is_weekend").write.parquet(older)
     files_before = sorted(os.listdir(older))
-    evolved = warehouse.evolve_wide_schema(spark, older)
+    spark.sql(f"CREATE TABLE older_wide USING parquet LOCATION '{older}'")
+    evolved = warehouse.evolve_wide_schema(spark, "older_wide")
     assert evolved.columns[-1] == "is_weekend" and evolved.where(F.col("is_weekend").isNotNull()).count() == 0
     assert sorted(os.listdir(older)) == files_before
-    again = warehouse.evolve_wide_schema(spark, older)
-    assert again.columns == evolved.columns
+    assert spark.table("older_wide").columns == evolved.columns
+    assert warehouse.evolve_wide_schema(spark, "older_wide").columns == evolved.columns
     assert [f.name for f in warehouse.FACT_SCHEMA.fields] == FACT_COLUMNS
 
 
