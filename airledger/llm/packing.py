@@ -83,14 +83,14 @@ def fill_sequences(index: LexicalIndex, lengths: list[int], size: int) -> Iterat
         seed = rest if rest is not None and start < lengths[rest] else None
 
 
-def encode_table(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
+def encode_table(docs: DataFrame, tokenizer_path: str, end_id: int, known_words: int) -> DataFrame:
     """Write (row, doc_id, n_tokens, ids) of all texts to the shared folder once, and read it back."""
     spark = docs.sparkSession
     path = new_run_dir(spark, "packing")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
-        with kept_for_next_task(TextEncoder, tokenizer_path, False) as encoder:
+        with kept_for_next_task(TextEncoder, tokenizer_path, False, known_words) as encoder:
             for batch in batches:
                 ids, counts = encoder.encode(batch.column(1).to_pylist())
                 ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u2" if encoder.small_ids else "<u4")
@@ -133,16 +133,18 @@ def _document_frequencies(encoded: DataFrame) -> np.ndarray:
     return out
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_id: int = 1) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_id: int = 1,
+                   known_words: int = 1_200_000) -> DataFrame:
     """Pieces of documents and their places in sequences of at most ``size`` tokens.
 
     Returns doc_id, start, length, ids (little-endian unsigned 32-bit numbers),
     doc_tokens, sequence_id and offset. Each id of each row of ``docs``, its
     closing ``end_id`` included, lies in exactly one piece. A null or empty text
     is just the closing id; repeated rows and ids are packed one by one. The
-    tokenizer must drop white space.
+    tokenizer must drop white space. A task remembers the ids of about
+    ``known_words`` words; fewer take less memory and more time.
     """
-    encoded = encode_table(docs, tokenizer_path, end_id)
+    encoded = encode_table(docs, tokenizer_path, end_id, known_words)
     n, total = encoded.agg(F.count(F.lit(1)), F.sum("n_tokens")).first()
     frequencies = _document_frequencies(encoded)
     idf = np.log(1 + (n - frequencies + 0.5) / (frequencies + 0.5))
