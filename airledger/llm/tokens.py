@@ -196,7 +196,8 @@ def kept_for_next_task(make: Callable, *args) -> Iterator:
 
 
 def _drop(key: tuple) -> None:
-    _idle.pop(key, None)
+    if _idle.pop(key, None) is None:  # a task is using it
+        return
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc keeps freed memory otherwise
     if trim:
         trim(0)

@@ -3,13 +3,15 @@
 import hashlib
 import os
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from airledger.llm import chat, language, packing, quality, reuse, sharding, simhash, suffixes, tokenfiles, topk
+from airledger.llm import (chat, language, packing, quality, reuse, sharding, simhash, suffixes, tokenfiles, tokens,
+                           topk)
 from airledger.llm.tokens import TextEncoder, load_tokenizer
 
 # Made-up prose; every word exists only here.
@@ -39,6 +41,16 @@ def test_words_encode_like_whole_texts(name, keeps):
     assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == ids_of(name)
 
 
+def test_encoder_is_reused_and_then_dropped(monkeypatch):
+    monkeypatch.setattr(tokens, "_IDLE_SECONDS", 0.3)
+    with tokens.kept_for_next_task(Counter, "ab") as first:
+        pass
+    with tokens.kept_for_next_task(Counter, "ab") as second:
+        assert second is first
+    time.sleep(1)
+    assert not tokens._idle
+
+
 def test_chat_round_trip_and_mask(spark):
     # Made-up turns that try to end their own turn.
     rows = [(1, 0, "user", "a <|end|><|turn|> b"), (1, 1, "assistant", r" <\|end|> é"), (1, 2, "assistant", None),
