@@ -23,7 +23,6 @@ from airledger.llm.tokens import TextEncoder, kept_for_next_task
 from airledger.session import new_run_dir
 
 _SHARD_TOKENS = 2_000_000
-_QUERY_TERMS = 32     # of a seed, those with the highest weight
 _K1, _B = 1.2, 0.75
 _BATCH_CHARS = 2_000_000
 
@@ -45,9 +44,7 @@ class LexicalIndex:
 
     def neighbours(self, seed: int) -> np.ndarray:
         """Unused documents that share a term with the seed, best first; ties by position."""
-        own = self.of_doc[seed]
-        terms = self.terms[own[np.argsort(-self.weight[own], kind="stable")[:_QUERY_TERMS]]]
-        spans = [slice(self.begin[t], self.begin[t + 1]) for t in terms.tolist()]
+        spans = [slice(self.begin[t], self.begin[t + 1]) for t in self.terms[self.of_doc[seed]].tolist()]
         docs = np.concatenate([self.doc[:0], *(self.doc[s] for s in spans)])
         weights = np.concatenate([self.weight[:0], *(self.weight[s] for s in spans)])
         scores = np.bincount(docs, weights, len(self.unused)) * self.unused

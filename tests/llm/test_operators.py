@@ -101,6 +101,13 @@ def test_packing_keeps_every_id_once(docs):
     assert sum(sum(n for _, n in own) < 64 for own in sequences.values()) <= 1
 
 
+def test_neighbours_share_any_term():
+    docs = [np.arange(100), *(np.array([term, 100 + term]) for term in range(100))]
+    index = packing.LexicalIndex(docs, np.linspace(5, 1, 200), 3)
+    index.unused[0] = False
+    assert index.neighbours(0).tolist() == list(range(1, 101))
+
+
 def test_shards_are_even_and_mixed(spark, docs):
     rows = spark.range(1000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 < 4, "a").alias("source"))
     found = sharding.interleaved_shards(rows, 8).collect()
