@@ -1,16 +1,14 @@
 """Packing of documents into training sequences of related texts.
 
-Documents are dealt into shards of a fixed number of tokens. Each shard has an
-inverted index with BM25 weights, whose document frequencies come from the whole
-table. A seed document asks it for the neighbours that are still unused; they
-fill the seed's sequence, best first, and the last one is cut where the sequence
-ends. What is left of it is the next seed, so only a shard's last sequence has
-room left.
+A seed document asks a BM25 index of the whole table for the neighbours that are
+still unused; they fill the seed's sequence, best first, and the last one is cut
+where the sequence ends. What is left of it is the next seed. A small table is
+packed by one task, a larger one in many chains at once (see ``related``). Only
+the last sequence has room left.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,16 +17,20 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airledger.llm.related import chain_documents
 from airledger.llm.tokens import TextEncoder, kept_for_next_task
 from airledger.session import new_run_dir
 
-_SHARD_TOKENS = 2_000_000
+_TASK_TOKENS = 2_000_000   # a table of so many is packed by one task
+_DOCS_AT_ONCE = 1000
 _K1, _B = 1.2, 0.75
-_BATCH_CHARS = 2_000_000
+_PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
+_PIECE_NAMES = [column.split()[0] for column in _PIECES.split(", ")]
+_PIECE_TYPES = [pa.int64()] * 3 + [pa.binary()] + [pa.int64()] * 3
 
 
 class LexicalIndex:
-    """BM25 postings of one shard; ``docs`` are arrays of token ids."""
+    """BM25 postings of a small table; ``docs`` are arrays of token ids."""
 
     def __init__(self, docs: list[np.ndarray], idf: np.ndarray, mean_length: float):
         lengths = np.array([len(d) for d in docs])
@@ -130,6 +132,71 @@ def _document_frequencies(encoded: DataFrame) -> np.ndarray:
     return out
 
 
+def _write_weights(encoded: DataFrame, starts: np.ndarray, idf: np.ndarray, mean_length: float) -> DataFrame:
+    """Write the distinct terms of each document with their BM25 weights, and read them back."""
+    spark = encoded.sparkSession
+    path, shared = new_run_dir(spark, "weights"), spark.sparkContext.broadcast((starts, idf))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        starts, idf = shared.value
+        for part in (b.slice(lo, _DOCS_AT_ONCE) for b in batches for lo in range(0, len(b), _DOCS_AT_ONCE)):
+            row, counts = part.column(0).to_numpy(), part.column(1).to_numpy()
+            ids = np.concatenate([_ids(d, n) for d, n in zip(part.column(2).to_pylist(), counts.tolist())])
+            pairs, times = np.unique(np.repeat(np.arange(len(row)), counts) * len(idf) + ids, return_counts=True)
+            doc, term = pairs // len(idf), pairs % len(idf)
+            norm = _K1 * (1 - _B + _B * counts / max(mean_length, 1))
+            weight = (idf[term] * times * (_K1 + 1) / (times + norm[doc])).astype("<f4")
+            cuts = np.searchsorted(doc, np.arange(1, len(row)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(starts[row >> 40] + (row & (1 << 40) - 1)), part.column(1),
+                 *(pa.array([x.tobytes() for x in np.split(y, cuts)], pa.binary()) for y in (term.astype("<u4"), weight))],
+                ["number", "n_tokens", "terms", "weights"])
+
+    schema = "number long, n_tokens long, terms binary, weights binary"
+    encoded.select("row", "n_tokens", "ids").mapInArrow(run, schema).write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def _pack_chains(encoded: DataFrame, frequencies: np.ndarray, idf: np.ndarray, n: int, total: int,
+                 size: int) -> DataFrame:
+    """Pieces of a table of any size; the ends of the chains share the last sequences."""
+    parts = encoded.groupBy(F.shiftright("row", 40).alias("part")).count().toArrow()
+    starts = np.zeros(max(parts.column("part").to_pylist()) + 2, np.int64)
+    starts[parts.column("part").to_numpy() + 1] = parts.column("count").to_numpy()
+    starts = np.cumsum(starts)
+    places, ends = chain_documents(_write_weights(encoded, starts, idf, total / n), frequencies, n, total, size)
+    full = ends // size * size
+    first, last = np.cumsum(full) - full, full.sum() + np.cumsum(ends - full) - (ends - full)
+    shared = encoded.sparkSession.sparkContext.broadcast((starts, full, first, last))
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        starts = shared.value[0]
+        for batch in batches:
+            number = batch.column(0).to_numpy()
+            part = np.searchsorted(starts, number, "right") - 1
+            yield pa.RecordBatch.from_arrays([pa.array((part << 40) + number - starts[part]), *batch.columns[1:]],
+                                             ["row", "chain", "at"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, full, first, last = shared.value
+        for batch in batches:
+            pieces = []
+            for doc_id, n, data, chain, at in zip(*(c.to_pylist() for c in batch.columns)):
+                ids, start = _ids(data, n), 0
+                while start < n:
+                    over = at + start - int(full[chain])
+                    place = int(last[chain]) + over if over >= 0 else int(first[chain]) + at + start
+                    length = min(n - start, size - place % size)
+                    pieces.append((doc_id, start, length, ids[start:start + length].astype("<u4").tobytes(), n,
+                                   place // size, place % size))
+                    start += length
+            if pieces:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*pieces), _PIECE_TYPES)], _PIECE_NAMES)
+
+    placed = encoded.join(places.mapInArrow(rows, "row long, chain long, at long"), "row")
+    return placed.select("doc_id", "n_tokens", "ids", "chain", "at").mapInArrow(cut, _PIECES)
+
+
 def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_id: int = 1,
                    known_words: int = 1_200_000) -> DataFrame:
     """Pieces of documents and their places in sequences of at most ``size`` tokens.
@@ -145,23 +212,17 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_i
     n, total = encoded.agg(F.count(F.lit(1)), F.sum("n_tokens")).first()
     frequencies = _document_frequencies(encoded)
     idf = np.log(1 + (n - frequencies + 0.5) / (frequencies + 0.5))
-    shards = max(1, math.ceil((total or 0) / _SHARD_TOKENS))
-    shared = docs.sparkSession.sparkContext.broadcast(idf)
+    if (total or 0) > _TASK_TOKENS:
+        return _pack_chains(encoded, frequencies, idf, n, total, size)
     mean = (total or 0) / max(n, 1)
 
-    def pack(shard: pa.Table) -> pa.Table:
-        order = np.argsort(shard.column("row").to_numpy()).tolist()
-        doc_ids, counts, data = (shard.column(c).to_pylist() for c in ("doc_id", "n_tokens", "ids"))
+    def pack(table: pa.Table) -> pa.Table:
+        order = np.argsort(table.column("row").to_numpy()).tolist()
+        doc_ids, counts, data = (table.column(c).to_pylist() for c in ("doc_id", "n_tokens", "ids"))
         ids = [_ids(data[i], counts[i]) for i in order]
-        index = LexicalIndex(ids, shared.value, mean)
-        first = shard.column("shard")[0].as_py() << 32
         pieces = [(doc_ids[order[d]], start, n, ids[d][start:start + n].astype("<u4").tobytes(), len(ids[d]),
-                   first + sequence, offset)
-                  for d, start, n, sequence, offset in fill_sequences(index, [len(i) for i in ids], size)]
-        types = [pa.int64()] * 3 + [pa.binary()] + [pa.int64()] * 3
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*pieces), types)],
-                        names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
-
-    return (encoded.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)))
-            .repartition(min(shards, 10_000), "shard").groupBy("shard").applyInArrow(
-                pack, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"))
+                   sequence, offset)
+                  for d, start, n, sequence, offset in fill_sequences(LexicalIndex(ids, idf, mean), [len(i) for i in ids], size)]
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*pieces), _PIECE_TYPES)], names=_PIECE_NAMES)
+
+    return encoded.withColumn("table", F.lit(0)).groupBy("table").applyInArrow(pack, _PIECES)

@@ -1,0 +1,158 @@
+"""Chains of related documents, found by exact BM25 search over a whole table.
+
+Many chains grow side by side. In each round every chain's seed is compared with
+all documents that are still free, on all its terms. A chain takes the best ones
+until its current sequence is full; the document that fills it is the next seed.
+If other chains were faster and a list runs out early, the seed asks again in the
+next round. Time grows with the square of the number of documents.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from airledger.session import new_run_dir
+
+_CHAINS = 8192
+_SEQUENCES_EACH = 16   # of a chain, at least; the unfilled ends of all chains are joined
+_ASKED = 32            # neighbours that a seed gets in one round
+_COMMON = 0.04         # terms in a larger share of the documents are multiplied as a matrix
+_BLOCK_DOCS = 12_000
+_SEEDS_AT_ONCE = 128
+_PLACES_AT_ONCE = 1_000_000
+
+
+def _arrays(column: pa.Array, kind: str) -> list[np.ndarray]:
+    return [np.frombuffer(x, kind) for x in column.to_pylist()]
+
+
+class Block:
+    """Term weights of some documents; ``columns`` has the matrix row of each common term, else -1."""
+
+    def __init__(self, terms: list[np.ndarray], weights: list[np.ndarray], columns: np.ndarray):
+        self.columns, self.size = columns, len(terms)
+        doc = np.repeat(np.arange(self.size), [len(t) for t in terms])
+        term, weight = np.concatenate(terms), np.concatenate(weights)
+        row = columns[term]
+        common = row >= 0
+        self.matrix = np.zeros((int(columns.max(initial=-1)) + 1, self.size), np.float32)
+        self.matrix[row[common], doc[common]] = weight[common]
+        doc, term, weight = doc[~common], term[~common], weight[~common]
+        order = np.argsort(term, kind="stable")
+        self.doc, self.weight = doc[order], weight[order]
+        self.begin = np.searchsorted(term[order], np.arange(len(columns) + 1))
+
+    def scores(self, seeds: list[np.ndarray]) -> np.ndarray:
+        """BM25 score of every document (columns) for every seed's terms (rows)."""
+        owner, term = np.repeat(np.arange(len(seeds)), [len(s) for s in seeds]), np.concatenate(seeds)
+        row = self.columns[term]
+        common = row >= 0
+        asked = np.zeros((len(seeds), len(self.matrix)), np.float32)
+        asked[owner[common], row[common]] = 1
+        out = asked @ self.matrix
+        owner, term = owner[~common], term[~common]
+        n = self.begin[term + 1] - self.begin[term]
+        at = np.repeat(self.begin[term] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        np.add.at(out.reshape(-1), np.repeat(owner, n) * self.size + self.doc[at], self.weight[at])
+        return out
+
+
+def _best_free(weights: DataFrame, free: np.ndarray, seeds: list[np.ndarray], columns: np.ndarray) -> pa.Table:
+    """(seed, numbers, lengths) of the best free documents of the whole table for each seed, best first."""
+    shared = weights.sparkSession.sparkContext.broadcast((np.packbits(free), seeds, columns))
+
+    def best(docs: list[tuple]) -> Iterator[pa.RecordBatch]:
+        numbers, lengths, terms, own = zip(*docs)
+        numbers, lengths, seeds = np.array(numbers), np.array(lengths), shared.value[1]
+        block, k = Block(terms, own, shared.value[2]), min(_ASKED, len(docs))
+        for lo in range(0, len(seeds), _SEEDS_AT_ONCE):
+            scores = block.scores(seeds[lo:lo + _SEEDS_AT_ONCE])
+            top = np.argpartition(scores, len(docs) - k, axis=1)[:, len(docs) - k:]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(np.arange(lo, lo + len(top)), k)), pa.array(-np.take_along_axis(scores, top, 1).ravel()),
+                 pa.array(numbers[top].ravel()), pa.array(lengths[top].ravel())], ["seed", "cost", "number", "n_tokens"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        left, docs = np.unpackbits(shared.value[0]).view(bool), []
+        for batch in batches:
+            batch = batch.filter(pa.array(left[batch.column("number").to_numpy()]))
+            docs += zip(batch.column("number").to_pylist(), batch.column("n_tokens").to_pylist(),
+                        _arrays(batch.column("terms"), "<u4"), _arrays(batch.column("weights"), "<f4"))
+            if len(docs) >= _BLOCK_DOCS:
+                yield from best(docs)
+                docs = []
+        if docs:
+            yield from best(docs)
+
+    found = weights.mapInArrow(run, "seed long, cost float, number long, n_tokens long").groupBy("seed").agg(
+        F.slice(F.sort_array(F.collect_list(F.struct("cost", "number", "n_tokens"))), 1, _ASKED).alias("own"))
+    out = found.select("seed", F.col("own.number").alias("numbers"), F.col("own.n_tokens").alias("lengths")).toArrow()
+    shared.destroy()
+    return out.sort_by("seed")
+
+
+def _terms_of(weights: DataFrame, numbers: np.ndarray) -> dict[int, tuple[int, np.ndarray]]:
+    """Length and terms of some documents."""
+    wanted = np.sort(numbers)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(np.isin(batch.column(0).to_numpy(), wanted)))
+
+    found = weights.select("number", "n_tokens", "terms").mapInArrow(
+        run, "number long, n_tokens long, terms binary").toArrow()
+    return dict(zip(found.column("number").to_pylist(),
+                    zip(found.column("n_tokens").to_pylist(), _arrays(found.column("terms"), "<u4"))))
+
+
+def chain_documents(weights: DataFrame, frequencies: np.ndarray, n_docs: int, n_tokens: int,
+                    size: int) -> tuple[DataFrame, np.ndarray]:
+    """Chain and position of every document, and the length of each chain in tokens.
+
+    ``weights`` has number (0 to n_docs - 1), n_tokens, terms and weights of each
+    document; ``frequencies`` says in how many documents each term occurs.
+    """
+    spark, path = weights.sparkSession, new_run_dir(weights.sparkSession, "chains")
+    common = frequencies > _COMMON * n_docs
+    columns = np.where(common, np.cumsum(common) - 1, -1)
+    n_chains = max(1, min(_CHAINS, n_docs, n_tokens // size // _SEQUENCES_EACH))
+    seeds = np.arange(n_chains) * n_docs // n_chains
+    free, ends = np.ones(n_docs, bool), np.zeros(n_chains, np.int64)
+    free[seeds] = False
+    known = _terms_of(weights, seeds)
+    places = [(int(s), c, 0) for c, s in enumerate(seeds)]
+    ends[:] = [known[int(s)][0] for s in seeds]
+    terms = [known[int(s)][1] for s in seeds]
+
+    def save() -> None:
+        table = pa.table([pa.array(x, pa.int64()) for x in zip(*places)], names=["number", "chain", "at"])
+        spark.createDataFrame(table).write.mode("append").parquet(path)
+        places.clear()
+
+    while free.any():
+        changed = {}
+        for chain, numbers, lengths in zip(*(c.to_pylist() for c in _best_free(weights, free, terms, columns).columns)):
+            for number, length in zip(numbers, lengths):
+                if not free[number]:
+                    continue
+                free[number] = False
+                places.append((number, chain, int(ends[chain])))
+                room = size - ends[chain] % size
+                ends[chain] += length
+                if length >= room:
+                    changed[chain] = number
+                    break
+        if changed and free.any():
+            known = _terms_of(weights, np.array(list(changed.values())))
+            for chain, number in changed.items():
+                terms[chain] = known[number][1]
+        if len(places) >= _PLACES_AT_ONCE:
+            save()
+    if places:
+        save()
+    return spark.read.schema("number long, chain long, at long").parquet(path), ends

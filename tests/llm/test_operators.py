@@ -10,8 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from airledger.llm import (chat, language, packing, quality, reuse, sharding, simhash, suffixes, tokenfiles, tokens,
-                           topk)
+from airledger.llm import (chat, language, packing, quality, related, reuse, sharding, simhash, suffixes, tokenfiles,
+                           tokens, topk)
 from airledger.llm.tokens import TextEncoder, load_tokenizer
 
 # Made-up prose; every word exists only here.
@@ -89,7 +89,9 @@ def test_quality_measures(docs):
         assert r.base_failed == (len(words) < 50 or 2 * len(covered) > len(words))
 
 
-def test_packing_keeps_every_id_once(docs):
+@pytest.mark.parametrize("task_tokens", [0, 2_000_000])
+def test_packing_keeps_every_id_once(docs, monkeypatch, task_tokens):
+    monkeypatch.setattr(packing, "_TASK_TOKENS", task_tokens)
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in packing.pack_documents(docs.where("doc_id <> 4"), tokenizer("word_bpe_49k.json"), size=64).collect():
         pieces[r.doc_id].append((r.start, np.frombuffer(r.ids, "<u4").tolist()))
@@ -108,6 +110,25 @@ def test_neighbours_share_any_term():
     assert index.neighbours(0).tolist() == list(range(1, 101))
 
 
+def test_related_documents_meet_in_large_tables(spark, monkeypatch):
+    monkeypatch.setattr(packing, "_TASK_TOKENS", 200)
+    rows = [(i, " ".join([["river", "music", "house", "stone"][i % 4]] * 30)) for i in range(80)]
+    topics = defaultdict(set)
+    for r in packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(8),
+                                    tokenizer("word_bpe_49k.json"), size=124).collect():
+        topics[r.sequence_id].add(r.doc_id % 4)
+    assert sum(len(own) == 1 for own in topics.values()) >= 0.7 * len(topics)
+
+
+def test_block_scores_equal_brute_force():
+    rng = np.random.default_rng(7)
+    terms = [np.flatnonzero(rng.random(60) < 0.3) for _ in range(50)]
+    weights = [rng.random(len(t)).astype("f4") for t in terms]
+    columns = np.where(np.arange(60) % 3 == 0, np.arange(60) // 3, -1)
+    expected = [[sum(w for t, w in zip(terms[d], weights[d]) if t in set(terms[s])) for d in range(50)] for s in range(9)]
+    assert np.allclose(related.Block(terms, weights, columns).scores(terms[:9]), expected, atol=1e-4)
+
+
 def test_shards_are_even_and_mixed(spark, docs):
     rows = spark.range(1000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 < 4, "a").alias("source"))
     found = sharding.interleaved_shards(rows, 8).collect()
