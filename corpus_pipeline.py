@@ -38,10 +38,19 @@ def clean_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near-copies."""
-    groups = simhash.simhash_components(docs, shingle_words=4, max_bits=4)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep one document of each group of near-copies: that with the smallest doc_id, null ids last.
+
+    Different texts stay, also if they share a doc_id or have none.
+    """
+    path = new_run_dir(spark, "keyed")  # written once, so that a row has the same key in every pass
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    keyed = spark.read.parquet(path)
+    groups = simhash.simhash_components(keyed.select(F.col("row_key").alias("doc_id"), "text"), shingle_words=4, max_bits=4)
+    order = F.struct(F.col("id").isNull().alias("no_id"), "id", "row_key")
+    first = (groups.select(F.col("doc_id").alias("row_key"), "component_id")
+             .join(keyed.select("row_key", F.col("doc_id").alias("id")), "row_key")
+             .groupBy("component_id").agg(F.min(order)["row_key"].alias("row_key")))
+    return keyed.join(first, "row_key", "left_semi").select(*docs.columns)
 
 
 @F.pandas_udf(StringType())

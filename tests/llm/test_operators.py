@@ -192,6 +192,16 @@ def test_chunks_encode_and_decode_like_whole_texts(docs):
         assert r.input_ids == expected[r.doc_id] and r.decoded == (TEXTS[r.doc_id] or "")
 
 
+def test_near_copies_keep_texts_with_odd_ids(spark):
+    import corpus_pipeline
+
+    # Made-up texts of words that occur only here.
+    a, b, c = (" ".join(f"{letter}{i * i}" for i in range(80)) for letter in "abc")
+    rows = spark.createDataFrame([(None, a), (7, b), (7, c), (9, b), (None, c), (3, b)], "doc_id long, text string")
+    found = corpus_pipeline.drop_near_copies(spark, rows, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in found) == [(0, a), (3, b), (7, c)]
+
+
 def test_pipeline_keeps_clean_documents(spark, data_root):
     import corpus_pipeline
 
