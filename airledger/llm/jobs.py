@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.llm import (chat, language, packing, quality, reuse, sharding, simhash, suffixes, tokenfiles, topk)
+from airledger.llm import (chat, clusters, language, markov, packing, quality, reuse, sharding, simhash, spelling,
+                           suffixes, tokenfiles, topk)
 from airledger.session import new_run_dir
 from airledger.sources.tables import read_table
 
@@ -95,3 +96,24 @@ def encoding_digests(spark: SparkSession, tables_dir: str, tokenizers: str | Non
         "doc_id", F.size("input_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("input_ids", ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every vector, with the inertia of its cluster and of all, and a digest of its centroid."""
+    members, centroids = clusters.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+    sums = [F.expr(f"try_cast({c} AS BIGINT)").alias(c) for c in ("cluster_inertia", "inertia")]
+    own = centroids.select("cluster", *sums, F.sha2(F.array_join("centroid", ",").cast("binary"), 256)
+                           .alias("centroid_sha256"))
+    return members.join(F.broadcast(own), "cluster").select(  # own: one row for each cluster
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable every document is to a language model; a seventh of them is never learned from."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(True))
+    return markov.score_texts(_documents(spark, tables_dir).withColumn("held_out", held_out))
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """Words of a table of texts, each with the more frequent word it may be a misspelling of."""
+    return spelling.group_variants(docs)
