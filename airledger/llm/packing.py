@@ -1,10 +1,10 @@
 """Packing of documents into training sequences of related texts.
 
-A seed document asks a BM25 index of the whole table for the neighbours that are
-still unused; they fill the seed's sequence, best first, and the last one is cut
-where the sequence ends. What is left of it is the next seed. A small table is
-packed by one task, a larger one in many chains at once (see ``related``). Only
-the last sequence has room left.
+Documents are sorted by lexical keys, which texts that share much of their wording
+are likely to have in common, and cut into shards of bounded size. Each shard gets a
+BM25 index. A seed document asks it for the neighbours that are still unused; they
+fill the seed's sequence, best first, and the last one is cut where the sequence
+ends. What is left of it is the next seed. Work grows in line with the table.
 """
 
 from __future__ import annotations
@@ -17,12 +17,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.related import chain_documents
 from airledger.llm.tokens import TextEncoder, kept_for_next_task
 from airledger.session import new_run_dir
 
-_TASK_TOKENS = 2_000_000   # a table of so many is packed by one task
-_DOCS_AT_ONCE = 1000
+_SHARD_DOCS, _SHARD_TOKENS = 1000, 2_000_000
+_TASK_TOKENS = 8_000_000
+_COMMON = 16        # terms in more documents of a shard are multiplied as a matrix
 _K1, _B = 1.2, 0.75
 _PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 _PIECE_NAMES = [column.split()[0] for column in _PIECES.split(", ")]
@@ -30,34 +30,38 @@ _PIECE_TYPES = [pa.int64()] * 3 + [pa.binary()] + [pa.int64()] * 3
 
 
 class LexicalIndex:
-    """BM25 postings of a small table; ``docs`` are arrays of token ids."""
-
-    def __init__(self, docs: list[np.ndarray], idf: np.ndarray, mean_length: float):
-        lengths = np.array([len(d) for d in docs])
-        owner = np.repeat(np.arange(len(docs)), lengths)
-        pairs, times = np.unique(np.concatenate(docs).astype(np.int64) * len(docs) + owner, return_counts=True)
-        term, self.doc = pairs // len(docs), pairs % len(docs)
-        norm = _K1 * (1 - _B + _B * lengths / max(mean_length, 1))
-        self.weight = idf[term] * times * (_K1 + 1) / (times + norm[self.doc])
-        self.begin = np.searchsorted(term, np.arange(len(idf) + 1))
-        by_doc = np.argsort(self.doc.astype(np.min_scalar_type(len(docs))), kind="stable")
-        self.terms, self.of_doc = term, np.split(by_doc, np.cumsum(np.bincount(self.doc, minlength=len(docs)))[:-1])
-        self.unused = np.ones(len(docs), bool)
+    """BM25 scores within a shard; ``docs`` are arrays of token ids."""
+
+    def __init__(self, docs: list[np.ndarray]):
+        n, lengths = len(docs), np.array([len(d) for d in docs])
+        terms, times = zip(*(np.unique(d, return_counts=True) for d in docs))
+        doc = np.repeat(np.arange(n), [len(t) for t in terms])
+        term, times = np.concatenate(terms).astype(np.int64), np.concatenate(times)
+        found = np.bincount(term)
+        idf = np.log(1 + (n - found + 0.5) / (found + 0.5))
+        weight = (idf[term] * times * (_K1 + 1) / (times + _K1 * (1 - _B + _B * lengths[doc] / lengths.mean()))).astype("f4")
+
+        column = np.where(found > _COMMON, np.cumsum(found > _COMMON) - 1, -1)[term]
+        common, matrix = column >= 0, np.zeros((n, int(column.max()) + 1), "f4")
+        matrix[doc[common], column[common]] = weight[common]
+        self.scores = (matrix > 0).astype("f4") @ matrix.T
+        order = np.argsort(term[~common], kind="stable")
+        doc, term, weight = (x[~common][order] for x in (doc, term, weight))
+        times = found[term]  # each seed that has a rare term meets all documents that have it
+        first = np.searchsorted(term, term)
+        at = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
+        self.scores += np.bincount(np.repeat(doc, times) * n + doc[at], weight[at], n * n).reshape(n, n)
+        self.unused = np.ones(n, bool)
 
     def neighbours(self, seed: int) -> np.ndarray:
         """Unused documents that share a term with the seed, best first; ties by position."""
-        spans = [slice(self.begin[t], self.begin[t + 1]) for t in self.terms[self.of_doc[seed]].tolist()]
-        docs = np.concatenate([self.doc[:0], *(self.doc[s] for s in spans)])
-        weights = np.concatenate([self.weight[:0], *(self.weight[s] for s in spans)])
-        scores = np.bincount(docs, weights, len(self.unused)) * self.unused
-        found = np.flatnonzero(scores)
-        return found[np.argsort(-scores[found], kind="stable")]
-
-
-def fill_sequences(index: LexicalIndex, lengths: list[int], size: int) -> Iterator[tuple[int, int, int, int, int]]:
-    """(document, start, length, sequence, offset) of every piece."""
-    sequence = offset = waiting = 0
-    seed = start = None
+        found = np.flatnonzero((self.scores[seed] > 0) & self.unused)
+        return found[np.argsort(-self.scores[seed, found], kind="stable")]
+
+
+def fill_sequences(index: LexicalIndex, lengths: list[int], size: int, offset: int = 0) -> Iterator[tuple[int, int, int]]:
+    """(document, start, length) of every piece in packing order; the first one begins at ``offset``."""
+    waiting, seed, start = 0, None, 0
     while True:
         if seed is None:
             while waiting < len(lengths) and not index.unused[waiting]:
@@ -71,10 +75,10 @@ def fill_sequences(index: LexicalIndex, lengths: list[int], size: int) -> Iterat
             row = iter(index.neighbours(seed).tolist())
         while rest is not None:
             piece = min(lengths[rest] - start, size - offset)
-            yield rest, start, piece, sequence, offset
+            yield rest, start, piece
             start, offset = start + piece, offset + piece
             if offset == size:
-                sequence, offset = sequence + 1, 0
+                offset = 0
                 break
             rest, start = next(row, None), 0
             if rest is not None:
@@ -82,8 +86,19 @@ def fill_sequences(index: LexicalIndex, lengths: list[int], size: int) -> Iterat
         seed = rest if rest is not None and start < lengths[rest] else None
 
 
+def lexical_keys(ids: np.ndarray, ends: np.ndarray, factor: int) -> np.ndarray:
+    """For each document, the smallest hash of two neighbouring ids.
+
+    Two documents have the same key as often as such pairs of theirs are shared.
+    """
+    pairs = (ids[:-1].astype(np.uint32) * np.uint32(0x9E3779B1) ^ ids[1:].astype(np.uint32)) * np.uint32(factor)
+    pairs = np.append(pairs ^ (pairs >> np.uint32(15)), np.uint32(0))
+    pairs[ends - 1] = 2**32 - 1  # a document's last id has no neighbour
+    return np.minimum.reduceat(pairs, np.append(0, ends[:-1])).astype(np.int64)
+
+
 def encode_table(docs: DataFrame, tokenizer_path: str, end_id: int, known_words: int) -> DataFrame:
-    """Write (row, doc_id, n_tokens, ids) of all texts to the shared folder once, and read it back."""
+    """Write (row, doc_id, n_tokens, key, next_key, ids) of all texts to the shared folder once, and read it back."""
     spark = docs.sparkSession
     path = new_run_dir(spark, "packing")
 
@@ -92,15 +107,18 @@ def encode_table(docs: DataFrame, tokenizer_path: str, end_id: int, known_words:
         with kept_for_next_task(TextEncoder, tokenizer_path, False, known_words) as encoder:
             for batch in batches:
                 ids, counts = encoder.encode(batch.column(1).to_pylist())
-                ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u2" if encoder.small_ids else "<u4")
-                ends = np.cumsum(counts + 1).tolist()
+                ids = np.insert(ids, np.cumsum(counts), end_id)
+                ends = np.cumsum(counts + 1)
+                keys = [lexical_keys(ids, ends, factor) if len(ends) else [] for factor in (0x85EBCA6B, 0xC2B2AE35)]
+                ids, ends = ids.astype("<u2" if encoder.small_ids else "<u4"), ends.tolist()
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(row, row + len(ends))), batch.column(0), pa.array(counts + 1),
-                     pa.array([ids[a:b].tobytes() for a, b in zip([0, *ends], ends)], pa.binary())],
-                    ["row", "doc_id", "n_tokens", "ids"])
+                     *(pa.array(k, pa.int64()) for k in keys),
+                     pa.array([ids[a:b].tobytes() for a, b in zip([0, *ends], ends)], pa.binary())], names)
                 row += len(ends)
 
-    schema = "row long, doc_id long, n_tokens long, ids binary"
+    schema = "row long, doc_id long, n_tokens long, key long, next_key long, ids binary"
+    names = [column.split()[0] for column in schema.split(", ")]
     docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
         run, schema).write.option("compression", "zstd").parquet(path)
     return spark.read.schema(schema).parquet(path)
@@ -110,91 +128,23 @@ def _ids(data: bytes, n: int) -> np.ndarray:
     return np.frombuffer(data, f"<u{len(data) // n}")
 
 
-def _document_frequencies(encoded: DataFrame) -> np.ndarray:
-    """In how many documents each token id occurs; as long as the ids in use."""
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, np.ndarray]]]:
+    """(doc_id, ids) of the documents of each shard, in order."""
+    shard, tokens = [], 0
+    for batch in batches:
+        for doc_id, n, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+            if shard and (len(shard) == _SHARD_DOCS or tokens + n > _SHARD_TOKENS):
+                yield shard
+                shard, tokens = [], 0
+            shard.append((doc_id, _ids(data.as_py(), n)))
+            tokens += n
+    if shard:
+        yield shard
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(0, np.int64)
-        for batch in batches:
-            for n, ids in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own = np.unique(_ids(ids.as_py(), n))
-                if own[-1] >= len(found):
-                    found = np.append(found, np.zeros(int(own[-1]) + 1 - len(found), np.int64))
-                found[own] += 1
-        used = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(found[used])], ["term", "n"])
-
-    totals = (encoded.select("n_tokens", "ids").mapInArrow(run, "term long, n long").groupBy("term")
-              .agg(F.sum("n").alias("n")).toArrow())  # at most as many rows as the vocabulary
-    terms = totals.column("term").to_numpy()
-    out = np.zeros(int(terms.max(initial=-1)) + 1, np.int64)
-    out[terms] = totals.column("n").to_numpy()
-    return out
-
-
-def _write_weights(encoded: DataFrame, starts: np.ndarray, idf: np.ndarray, mean_length: float) -> DataFrame:
-    """Write the distinct terms of each document with their BM25 weights, and read them back."""
-    spark = encoded.sparkSession
-    path, shared = new_run_dir(spark, "weights"), spark.sparkContext.broadcast((starts, idf))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        starts, idf = shared.value
-        for part in (b.slice(lo, _DOCS_AT_ONCE) for b in batches for lo in range(0, len(b), _DOCS_AT_ONCE)):
-            row, counts = part.column(0).to_numpy(), part.column(1).to_numpy()
-            ids = np.concatenate([_ids(d, n) for d, n in zip(part.column(2).to_pylist(), counts.tolist())])
-            pairs, times = np.unique(np.repeat(np.arange(len(row)), counts) * len(idf) + ids, return_counts=True)
-            doc, term = pairs // len(idf), pairs % len(idf)
-            norm = _K1 * (1 - _B + _B * counts / max(mean_length, 1))
-            weight = (idf[term] * times * (_K1 + 1) / (times + norm[doc])).astype("<f4")
-            cuts = np.searchsorted(doc, np.arange(1, len(row)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(starts[row >> 40] + (row & (1 << 40) - 1)), part.column(1),
-                 *(pa.array([x.tobytes() for x in np.split(y, cuts)], pa.binary()) for y in (term.astype("<u4"), weight))],
-                ["number", "n_tokens", "terms", "weights"])
-
-    schema = "number long, n_tokens long, terms binary, weights binary"
-    encoded.select("row", "n_tokens", "ids").mapInArrow(run, schema).write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(schema).parquet(path)
-
-
-def _pack_chains(encoded: DataFrame, frequencies: np.ndarray, idf: np.ndarray, n: int, total: int,
-                 size: int) -> DataFrame:
-    """Pieces of a table of any size; the ends of the chains share the last sequences."""
-    parts = encoded.groupBy(F.shiftright("row", 40).alias("part")).count().toArrow()
-    starts = np.zeros(max(parts.column("part").to_pylist()) + 2, np.int64)
-    starts[parts.column("part").to_numpy() + 1] = parts.column("count").to_numpy()
-    starts = np.cumsum(starts)
-    places, ends = chain_documents(_write_weights(encoded, starts, idf, total / n), frequencies, n, total, size)
-    full = ends // size * size
-    first, last = np.cumsum(full) - full, full.sum() + np.cumsum(ends - full) - (ends - full)
-    shared = encoded.sparkSession.sparkContext.broadcast((starts, full, first, last))
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        starts = shared.value[0]
-        for batch in batches:
-            number = batch.column(0).to_numpy()
-            part = np.searchsorted(starts, number, "right") - 1
-            yield pa.RecordBatch.from_arrays([pa.array((part << 40) + number - starts[part]), *batch.columns[1:]],
-                                             ["row", "chain", "at"])
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, full, first, last = shared.value
-        for batch in batches:
-            pieces = []
-            for doc_id, n, data, chain, at in zip(*(c.to_pylist() for c in batch.columns)):
-                ids, start = _ids(data, n), 0
-                while start < n:
-                    over = at + start - int(full[chain])
-                    place = int(last[chain]) + over if over >= 0 else int(first[chain]) + at + start
-                    length = min(n - start, size - place % size)
-                    pieces.append((doc_id, start, length, ids[start:start + length].astype("<u4").tobytes(), n,
-                                   place // size, place % size))
-                    start += length
-            if pieces:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*pieces), _PIECE_TYPES)], _PIECE_NAMES)
-
-    placed = encoded.join(places.mapInArrow(rows, "row long, chain long, at long"), "row")
-    return placed.select("doc_id", "n_tokens", "ids", "chain", "at").mapInArrow(cut, _PIECES)
+def _powers(n: int) -> Iterator[int]:
+    """The powers of two that add up to n, largest first."""
+    return (1 << bit for bit in range(n.bit_length() - 1, -1, -1) if n >> bit & 1)
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_id: int = 1,
@@ -203,26 +153,49 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_i
 
     Returns doc_id, start, length, ids (little-endian unsigned 32-bit numbers),
     doc_tokens, sequence_id and offset. Each id of each row of ``docs``, its
-    closing ``end_id`` included, lies in exactly one piece. A null or empty text
-    is just the closing id; repeated rows and ids are packed one by one. The
-    tokenizer must drop white space. A task remembers the ids of about
-    ``known_words`` words; fewer take less memory and more time.
+    closing ``end_id`` included, lies in exactly one piece. Sequences are full; what
+    a task has left at its end goes to shorter ones whose lengths are powers of two.
+    A null or empty text is just the closing id; repeated rows and ids are packed
+    one by one; an empty table gives no pieces. The tokenizer must drop white space.
+    A task remembers the ids of about ``known_words`` words; fewer take less memory
+    and more time.
     """
     encoded = encode_table(docs, tokenizer_path, end_id, known_words)
-    n, total = encoded.agg(F.count(F.lit(1)), F.sum("n_tokens")).first()
-    frequencies = _document_frequencies(encoded)
-    idf = np.log(1 + (n - frequencies + 0.5) / (frequencies + 0.5))
-    if (total or 0) > _TASK_TOKENS:
-        return _pack_chains(encoded, frequencies, idf, n, total, size)
-    mean = (total or 0) / max(n, 1)
-
-    def pack(table: pa.Table) -> pa.Table:
-        order = np.argsort(table.column("row").to_numpy()).tolist()
-        doc_ids, counts, data = (table.column(c).to_pylist() for c in ("doc_id", "n_tokens", "ids"))
-        ids = [_ids(data[i], counts[i]) for i in order]
-        pieces = [(doc_ids[order[d]], start, n, ids[d][start:start + n].astype("<u4").tobytes(), len(ids[d]),
-                   sequence, offset)
-                  for d, start, n, sequence, offset in fill_sequences(LexicalIndex(ids, idf, mean), [len(i) for i in ids], size)]
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*pieces), _PIECE_TYPES)], names=_PIECE_NAMES)
-
-    return encoded.withColumn("table", F.lit(0)).groupBy("table").applyInArrow(pack, _PIECES)
+    total = encoded.agg(F.sum("n_tokens")).first()[0] or 0
+    dealt = (encoded.repartitionByRange(max(1, round(total / _TASK_TOKENS)), "key", "next_key", "row")
+             .sortWithinPartitions("key", "next_key", "row"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sequence, offset, last = TaskContext.get().partitionId() << 40, 0, []
+        for shard in _shards(batches):
+            pieces, lengths = [], [len(ids) for _, ids in shard]
+            for d, start, n in fill_sequences(LexicalIndex([ids for _, ids in shard]), lengths, size, offset):
+                last.append((shard[d][0], start, n, shard[d][1][start:start + n].astype("<u4").tobytes(), lengths[d],
+                             sequence, offset))
+                offset += n
+                if offset == size:
+                    pieces += last
+                    sequence, offset, last = sequence + 1, 0, []
+            if pieces:
+                yield _batch(pieces)
+        if last:
+            yield _batch(_cut(last, [*_powers(offset)]))
+
+    return dealt.select("doc_id", "n_tokens", "ids").mapInArrow(run, _PIECES)
+
+
+def _batch(pieces: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*pieces), _PIECE_TYPES)], _PIECE_NAMES)
+
+
+def _cut(pieces: list[tuple], sizes: list[int]) -> list[tuple]:
+    """The pieces of one sequence dealt to sequences of the given sizes."""
+    out, sequence, offset = [], pieces[0][5], 0
+    for doc_id, start, n, data, doc_tokens, _, _ in pieces:
+        while n:
+            own = min(n, sizes[0] - offset)
+            out.append((doc_id, start, own, data[:4 * own], doc_tokens, sequence, offset))
+            start, n, data, offset = start + own, n - own, data[4 * own:], offset + own
+            if offset == sizes[0]:
+                sizes, sequence, offset = sizes[1:], sequence + 1, 0
+    return out

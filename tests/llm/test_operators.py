@@ -10,8 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from airledger.llm import (chat, language, packing, quality, related, reuse, sharding, simhash, suffixes, tokenfiles,
-                           tokens, topk)
+from airledger.llm import (chat, language, packing, quality, reuse, sharding, simhash, suffixes, tokenfiles, tokens, topk)
 from airledger.llm.tokens import TextEncoder, load_tokenizer
 
 # Made-up prose; every word exists only here.
@@ -89,9 +88,10 @@ def test_quality_measures(docs):
         assert r.base_failed == (len(words) < 50 or 2 * len(covered) > len(words))
 
 
-@pytest.mark.parametrize("task_tokens", [0, 2_000_000])
-def test_packing_keeps_every_id_once(docs, monkeypatch, task_tokens):
-    monkeypatch.setattr(packing, "_TASK_TOKENS", task_tokens)
+@pytest.mark.parametrize("shard_docs", [3, 1000])
+def test_packing_keeps_every_id_once(docs, monkeypatch, shard_docs):
+    monkeypatch.setattr(packing, "_SHARD_DOCS", shard_docs)
+    monkeypatch.setattr(packing, "_TASK_TOKENS", 2000)
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in packing.pack_documents(docs.where("doc_id <> 4"), tokenizer("word_bpe_49k.json"), size=64).collect():
         pieces[r.doc_id].append((r.start, np.frombuffer(r.ids, "<u4").tolist()))
@@ -100,33 +100,42 @@ def test_packing_keeps_every_id_once(docs, monkeypatch, task_tokens):
         assert i == 4 or sum((own for _, own in sorted(pieces[i])), []) == [*ids, 1]
     for own in sequences.values():
         assert [o for o, _ in sorted(own)] == np.cumsum([0, *(n for _, n in sorted(own))])[:-1].tolist()
-    assert sum(sum(n for _, n in own) < 64 for own in sequences.values()) <= 1
+    lengths = [sum(n for _, n in own) for own in sequences.values()]
+    assert all(n & (n - 1) == 0 and n <= 64 for n in lengths) and lengths.count(64) > 0.8 * len(lengths)
+    assert packing.pack_documents(docs.limit(0), tokenizer("word_bpe_49k.json")).count() == 0
 
 
-def test_neighbours_share_any_term():
-    docs = [np.arange(100), *(np.array([term, 100 + term]) for term in range(100))]
-    index = packing.LexicalIndex(docs, np.linspace(5, 1, 200), 3)
-    index.unused[0] = False
-    assert index.neighbours(0).tolist() == list(range(1, 101))
+def bm25(seed, doc, docs):
+    score, mean = 0.0, sum(map(len, docs)) / len(docs)
+    for term in set(seed.tolist()):
+        n, times = sum(term in d for d in docs), doc.tolist().count(term)
+        score += np.log(1 + (len(docs) - n + 0.5) / (n + 0.5)) * times * 2.2 / (times + 1.2 * (0.25 + 0.75 * len(doc) / mean))
+    return score
 
 
-def test_related_documents_meet_in_large_tables(spark, monkeypatch):
-    monkeypatch.setattr(packing, "_TASK_TOKENS", 200)
-    rows = [(i, " ".join([["river", "music", "house", "stone"][i % 4]] * 30)) for i in range(80)]
-    topics = defaultdict(set)
-    for r in packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(8),
-                                    tokenizer("word_bpe_49k.json"), size=124).collect():
-        topics[r.sequence_id].add(r.doc_id % 4)
-    assert sum(len(own) == 1 for own in topics.values()) >= 0.7 * len(topics)
-
-
-def test_block_scores_equal_brute_force():
+def test_index_scores_equal_brute_force():
     rng = np.random.default_rng(7)
-    terms = [np.flatnonzero(rng.random(60) < 0.3) for _ in range(50)]
-    weights = [rng.random(len(t)).astype("f4") for t in terms]
-    columns = np.where(np.arange(60) % 3 == 0, np.arange(60) // 3, -1)
-    expected = [[sum(w for t, w in zip(terms[d], weights[d]) if t in set(terms[s])) for d in range(50)] for s in range(9)]
-    assert np.allclose(related.Block(terms, weights, columns).scores(terms[:9]), expected, atol=1e-4)
+    docs = [rng.integers(0, 60, n).astype("<u2") ** 2 // 60 for n in rng.integers(1, 90, 40)]
+    index = packing.LexicalIndex(docs)
+    assert np.allclose(index.scores, [[bm25(s, d, docs) for d in docs] for s in docs], rtol=1e-4)
+    index.unused[[3, 4]] = False
+    expected = sorted((-index.scores[3, d], d) for d in range(40) if d not in (3, 4) and index.scores[3, d] > 0)
+    assert index.neighbours(3).tolist() == [d for _, d in expected]
+
+
+def test_related_documents_share_a_shard(spark):
+    rng = np.random.default_rng(9)
+    words = ["".join(rng.choice(list("abdefgiklmnoprstuv"), 7)) for _ in range(3000)]  # made up
+    rows = []
+    for _ in range(120):  # five versions of each text, in which one word in a hundred is another
+        text = rng.choice(words, 200)
+        rows += [" ".join(np.where(rng.random(200) < 0.01, rng.choice(words, 200), text)) for _ in range(5)]
+    table = spark.createDataFrame([(int(i), rows[i]) for i in rng.permutation(600)], "doc_id long, text string").repartition(4)
+    found = packing.encode_table(table, tokenizer("word_bpe_49k.json"), 1, 1000).orderBy("key", "next_key", "row").collect()
+    scores = packing.LexicalIndex([np.frombuffer(r.ids, "<u2") for r in found]).scores
+    np.fill_diagonal(scores, 0)
+    best = np.argsort(-scores, axis=1)[:, :4]
+    assert np.mean(np.arange(600)[:, None] // 100 == best // 100) >= 0.9  # shards of 100, a sixth of the table
 
 
 def test_shards_are_even_and_mixed(spark, docs):
@@ -164,9 +173,21 @@ def test_language_on_held_out_documents(spark, data_root):
     assert model.predict("12 !?") == model.predict(None) == ("und", 0.0)
 
 
-def test_top_k_equals_brute_force(spark):
+def test_language_with_no_label_or_with_many(spark, docs):
+    model = language.fit_language_model(docs.where("lang IS NULL"))
+    assert {(r.lang_pred, r.score) for r in language.predict_languages(docs, model).collect()} == {("und", 0.0)}
+    # Made-up labels, each with a letter of its own.
+    rows = spark.createDataFrame([(i, chr(0x4E00 + i) * 20, f"x{i}") for i in range(300)], "doc_id long, text string, lang string")
+    found = language.predict_languages(rows, language.fit_language_model(rows))
+    assert found.where("lang = lang_pred").count() > 290
+
+
+@pytest.mark.parametrize("largest", [1.0, 1e6])
+def test_top_k_equals_brute_force(spark, largest):
     rng = np.random.default_rng(5)
     vectors = {i: rng.normal(size=6).round(1).tolist() if i % 3 else [0.5] * 6 for i in range(120)}
+    vectors[7] = [largest + 0.01] * 6
+    vectors[50] = [largest] * 5 + [-largest]
     rows = [*vectors.items(), (200, None), (250, [float("nan")] * 6), (300, [None] * 6), (None, [1.0] * 6)]
     found = topk.exact_top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
     whole = {i: np.floor(np.array(v) * 256).astype(int) for i, v in vectors.items()}
@@ -175,6 +196,12 @@ def test_top_k_equals_brute_force(spark):
     assert {tuple(r) for r in found} == expected
 
 
+def test_top_k_with_scores_beyond_any_long(spark):
+    rows = spark.createDataFrame([(0, [1e300]), (1, [-1e300]), (2, [1e200]), (3, [1.0])], "vec_id long, embedding array<double>")
+    assert [r.vec_id for r in topk.exact_top_k(rows).orderBy("rank").collect()] == [2, 3, 1]
+    assert topk.exact_top_k(rows.limit(0)).count() == 0
+
+
 def test_token_files_round_trip(spark, docs, tmp_path):
     tokenfiles.write_token_files(docs.where("doc_id <> 4"), str(tmp_path / "ids"), tokenizer("byte_bpe_50k.json"))
     start, expected = 0, ids_of("byte_bpe_50k.json")
