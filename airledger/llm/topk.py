@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 _BINS = 1024
 _VECTORS = 4096     # in a block
 _QUERIES = 512      # in a block
+_LARGEST = 2**62    # score
 
 
 def quantized(vectors: DataFrame, scale: int) -> DataFrame:
@@ -50,22 +51,30 @@ def _blocks(rows: DataFrame, n: int, width: int, name: str, extra: tuple[str, ..
             .groupBy(name).applyInArrow(pack, schema))
 
 
+def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Inner products of whole numbers, in slower integer arithmetic only where floats aren't exact."""
+    exact = np.abs(a).max() * np.abs(b).max() * a.shape[1] < 2**53
+    return (a @ b.T).astype(np.int64) if exact else a.astype(np.int64) @ b.T.astype(np.int64)
+
+
 def exact_top_k(vectors: DataFrame, k: int = 5, query_every: int = 50, scale: int = 256) -> DataFrame:
     """(query_id, rank, vec_id, score) of the k best vectors of each query.
 
     Queries are the vectors whose vec_id is divisible by ``query_every``, their
     candidates all others; the score is the inner product of the quantized
     vectors, and ties go to the smaller vec_id. A query with fewer than k
-    candidates returns all of them. Scores are exact up to 2^53.
+    candidates returns all of them. Integers so large that a score might exceed
+    2^62 count as the largest that can't (268 million for 64 components).
     """
     rows = quantized(vectors, scale)
     is_query = F.col("vec_id") % query_every == 0
-    n, n_queries, width, top = rows.agg(
-        F.count(F.lit(1)), F.count_if(is_query), F.max(F.size("v")),
-        F.max(F.greatest(F.abs(F.array_max("v")), F.abs(F.array_min("v"))))).first()
-    width, bound = max(width or 0, 1), (top or 0) ** 2 * max(width or 0, 1)
-    if bound >= 2**53:
-        raise ValueError("scores would exceed 2^53")
+    n, n_queries, width, low, high = rows.agg(
+        F.count(F.lit(1)), F.count_if(is_query), F.max(F.size("v")), F.min(F.array_min("v")), F.max(F.array_max("v"))).first()
+    width, top = max(width or 0, 1), max(-(low or 0), high or 0)
+    most = math.isqrt(_LARGEST // width)
+    if top > most:
+        rows, top = rows.withColumn("v", F.transform("v", lambda x: F.greatest(F.lit(-most), F.least(F.lit(most), x)))), most
+    bound = top**2 * width
     n_blocks = math.ceil(max(n, 1) / _VECTORS)
     candidates = _blocks(rows, n_blocks, width, "c")
 
@@ -79,8 +88,7 @@ def exact_top_k(vectors: DataFrame, k: int = 5, query_every: int = 50, scale: in
                 for row in range(batch.num_rows):
                     cell = {c: np.frombuffer(batch.column(c)[row].as_py(), np.float64 if "values" in c else np.int64)
                             for c in ("q_ids", "q_values", "low", "c_ids", "c_values")}
-                    scores = cell["q_values"].reshape(-1, width) @ cell["c_values"].reshape(-1, width).T
-                    scores = scores.astype(np.int64)
+                    scores = _products(cell["q_values"].reshape(-1, width), cell["c_values"].reshape(-1, width))
                     scores[cell["q_ids"][:, None] == cell["c_ids"]] = -bound - 1  # not its own neighbour
                     yield use(cell["q_ids"], cell["low"], cell["c_ids"], scores)
 
