@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from airledger.llm.tokens import release_memory
+
 UNDETERMINED = "und"
 _BLOCK_CHARS = 250_000
 
@@ -23,8 +25,8 @@ class LanguageModel:
     log_probs: np.ndarray
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its probability; ``und`` and 0 for a text without a letter."""
-        if not text or not any(map(str.isalpha, text)):
+        """The likeliest language and its probability; ``und`` and 0 for a text without a letter or without a language."""
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         total = np.zeros(len(self.languages))
         for buckets in trigrams(text, len(self.log_probs)):
@@ -43,22 +45,25 @@ def trigrams(text: str, buckets: int) -> Iterator[np.ndarray]:
 
 
 def fit_language_model(labelled: DataFrame, buckets: int = 2**15, max_rows_per_language: int = 20_000,
-                       max_languages: int = 200) -> LanguageModel:
+                       max_languages: int = 2000) -> LanguageModel:
     """Learn from ``labelled`` (doc_id, text, lang); null texts and labels are left out.
 
     Languages with more than ``max_rows_per_language`` rows are fitted on a
-    sample of about that size, chosen by a hash of doc_id. The model, which
-    every task reads, takes ``buckets`` x languages x 4 bytes; more than
-    ``max_languages`` labels raise ValueError, as does having none.
+    sample of about that size, chosen by a hash of doc_id. Only the
+    ``max_languages`` most frequent labels are learned. The model, which every task
+    reads, holds 2^23 numbers at most: with more than 256 languages it has fewer
+    than ``buckets`` buckets. Without labels it tells no language.
     """
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
     sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-             .limit(max_languages + 1).collect()}
-    if not 0 < len(sizes) <= max_languages:
-        raise ValueError(f"labels must name 1 to {max_languages} languages")
+             .orderBy(F.desc("n"), "lang").limit(max_languages).collect()}
+    if not sizes:
+        return LanguageModel([], np.zeros((1, 0), np.float32))
+    buckets = min(buckets, 2**23 // len(sizes))
     languages = sorted(sizes)
-    rate = F.create_map(*[F.lit(x) for lang in languages for x in (lang, max_rows_per_language / sizes[lang])])
-    sample = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003 < rate[F.col("lang")])
+    place = {lang: i for i, lang in enumerate(languages)}
+    rates = rows.sparkSession.createDataFrame([(x, max_rows_per_language / n) for x, n in sizes.items()], "lang string, rate double")
+    sample = rows.join(F.broadcast(rates), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003 < F.col("rate"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, np.ndarray] = {}
@@ -97,5 +102,6 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())],
                 [*batch.schema.names, "lang_pred", "score"])
+        release_memory()
 
     return docs.mapInArrow(run, schema)

@@ -140,7 +140,7 @@ class TextEncoder:
                     block, chars = [], 0
         if block:
             done.append(self._encode_block(block, counts))
-        pa.default_memory_pool().release_unused()  # a worker that waits for its next task should be small
+        pa.default_memory_pool().release_unused()
         return np.concatenate(done), counts
 
     def _encode_block(self, block: list[tuple[str, bool, int]], counts: np.ndarray) -> np.ndarray:
@@ -196,8 +196,13 @@ def kept_for_next_task(make: Callable, *args) -> Iterator:
 
 
 def _drop(key: tuple) -> None:
-    if _idle.pop(key, None) is None:  # a task is using it
-        return
+    if _idle.pop(key, None) is not None:  # else a task is using it
+        release_memory()
+
+
+def release_memory() -> None:
+    """Give unused memory back to the system: a worker that waits for its next task should be small."""
+    pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc keeps freed memory otherwise
     if trim:
         trim(0)
