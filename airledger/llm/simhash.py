@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airledger.llm.tokens import release_memory
 from airledger.operators.graph import connected_components
 from airledger.session import shared_root
 
@@ -57,6 +58,7 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
         for batch in batches:
             values = [fingerprint(text.as_py(), shingle_words) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.int64())], ["doc_id", "fp"])
+        release_memory()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fp long")
 
