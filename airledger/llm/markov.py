@@ -137,6 +137,16 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _frequent(counts: DataFrame, most: int) -> pa.Table:
+    """The words above the lowest count that ``most`` words or fewer reach, by falling count."""
+    levels = counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).toArrow().sort_by([("n", "descending")])
+    reached = np.searchsorted(np.cumsum(levels.column("words").to_numpy()), most, "right")
+    if not reached:
+        return counts.limit(0).toArrow()
+    least = levels.column("n")[int(reached) - 1].as_py()
+    return counts.where(F.col("n") >= least).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+
+
 def _encode(docs: DataFrame, known: pa.Table, own_words: int, end_count: int) -> DataFrame:
     """Write symbols and count sums of every text once, and read them back.
 
@@ -215,7 +225,7 @@ def score_texts(docs: DataFrame, states: int = 8, rounds: int = 5, own_words: in
     token; a null text has only that. A null ``held_out`` counts as true. Each row
     gets its own score, also where ids repeat or are null. Without training texts
     every word counts as new. ``own_words`` (65,000 at most) are told apart by the
-    states; counts of ``known_words`` are sent to the tasks, and those of all
+    states; counts of up to ``known_words`` are sent to the tasks, and those of all
     rarer words are joined, so neither changes which words count.
     """
     spark = docs.sparkSession
@@ -226,7 +236,7 @@ def score_texts(docs: DataFrame, states: int = 8, rounds: int = 5, own_words: in
     n_texts = training.count()
     n_words, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     total, distinct = n_words + n_texts, n_distinct + (n_texts > 0)
-    known = counts.orderBy(F.desc("n"), "word").limit(known_words).toArrow()
+    known = _frequent(counts, known_words)
     own = known.column("n").to_numpy()[:own_words]
     n_other, distinct_other = n_words - int(own.sum()), n_distinct - len(own)
 
