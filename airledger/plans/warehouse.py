@@ -3,13 +3,16 @@
 Tables are Parquet folders. The fact table is partitioned by ``year`` and
 ``month`` and sorted within files by pollutant, station and date, so date
 slices prune directories and the other filters use Parquet statistics.
-Changes rewrite only the partitions they touch. The new partitions are written
-next to the table first, so a change that was stopped halfway is finished by the
-next one; nothing is deleted by hand.
+Changes rewrite only the partitions they touch. What changes, stations included, is
+written next to the tables first. Then a small manifest is replaced in a single
+step: from there on ``read_facts`` and ``read_dimension`` give the new state, while
+the tables themselves are still being brought up to it. A change that was stopped
+before that step has no effect; one stopped later is finished by the next.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +36,7 @@ from airledger.operators.rollup import (
     daily_measurements,
     location_dimension,
 )
-from airledger.session import broadcast_if_small, shared_root
+from airledger.session import broadcast_if_small
 from airledger.sources import fs
 from airledger.sources.tables import read_landed_csv, write_csv
 
@@ -94,7 +97,22 @@ def create_table_if_absent(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def read_facts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
+    """The facts as of the last change, whole, also while it is being put in place."""
+    facts, change = spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS), _open_change(spark, path)
+    if not change:
+        return facts
+    changed = spark.read.schema(FACT_SCHEMA).parquet(_staged(path, change, "measurements")).select(*FACT_COLUMNS)
+    if change["months"] is None:
+        return changed
+    return facts.where(~_month().isin(change["months"])).unionByName(changed)
+
+
+def read_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The stations as of the last change to the star schema below ``root``."""
+    paths = star_paths(root)
+    change = _open_change(spark, paths["measurements"])
+    path = _staged(paths["measurements"], change, "locations") if change and change["stations"] else paths["locations"]
+    return spark.read.schema(DIMENSION_SCHEMA).parquet(path)
 
 
 def _write_facts(facts: DataFrame, path: str, overwrite_mode: str) -> None:
@@ -105,29 +123,79 @@ def _write_facts(facts: DataFrame, path: str, overwrite_mode: str) -> None:
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
 
 
-def _staged(facts_path: str) -> str:
-    return f"{facts_path}_changed"
+def _month() -> F.Column:
+    return F.col("year") * 100 + F.col("month")
 
 
-def _close_change(spark: SparkSession, facts_path: str) -> None:
-    fs.write_text(spark, f"{_staged(facts_path)}/_applied", "")
+def _manifest(facts_path: str) -> str:
+    return f"{facts_path}_changed/manifest.json"
 
 
-def finish_stopped_change(spark: SparkSession, facts_path: str) -> None:
-    """Put partitions in place that an earlier change had written, but not all moved."""
-    staged = _staged(facts_path)
-    if fs.committed(spark, staged) and not fs.exists(spark, f"{staged}/_applied"):
-        _write_facts(read_facts(spark, staged), facts_path, "dynamic")
-        _close_change(spark, facts_path)
+def _staged(facts_path: str, change: dict, table: str) -> str:
+    return f"{facts_path}_changed/{change['slot']}/{table}"
+
+
+def _last_change(spark: SparkSession, facts_path: str) -> dict:
+    return json.loads(fs.read_text(spark, _manifest(facts_path)) or '{"slot": 1, "open": false}')
+
+
+def _open_change(spark: SparkSession, facts_path: str) -> dict | None:
+    """The change that counts already, but isn't wholly in place."""
+    change = _last_change(spark, facts_path)
+    return change if change["open"] else None
 
 
-def replace_partitions(spark: SparkSession, facts_path: str, rows: DataFrame) -> DataFrame:
-    """Replace the months that ``rows`` holds; returns ``rows`` as written."""
-    _write_facts(rows, _staged(facts_path), "static")
-    written = read_facts(spark, _staged(facts_path))
-    _write_facts(written, facts_path, "dynamic")
-    _close_change(spark, facts_path)
-    return written
+def _months_of(facts: DataFrame) -> list[int]:
+    """At most one number for each calendar month; null is none."""
+    return sorted(r.m for r in facts.select(_month().alias("m")).distinct().collect() if r.m is not None)
+
+
+def change_star(spark: SparkSession, facts_path: str, facts: DataFrame, months: list[int] | None,
+                stations: DataFrame | None = None) -> None:
+    """Replace ``months`` (year * 100 + month; None: all) by ``facts``, and the dimension by ``stations``, if given.
+
+    Both count from the same moment. The files of the change before stay, so that
+    queries which began in between can end.
+    """
+    change = {"slot": 1 - _last_change(spark, facts_path)["slot"], "open": True, "months": months,
+              "stations": stations is not None}
+    _write_facts(facts, _staged(facts_path, change, "measurements"), "static")
+    if stations is not None:
+        stations.select(*DIMENSION_COLUMNS).write.mode("overwrite").parquet(_staged(facts_path, change, "locations"))
+    fs.replace_text(spark, _manifest(facts_path), json.dumps(change))
+    finish_stopped_change(spark, facts_path)
+
+
+def finish_stopped_change(spark: SparkSession, facts_path: str) -> None:
+    """Bring the tables up to a change that counts already; doing it twice changes nothing."""
+    change = _open_change(spark, facts_path)
+    if not change:
+        return
+    facts = spark.read.schema(FACT_SCHEMA).parquet(_staged(facts_path, change, "measurements"))
+    _write_facts(facts, facts_path, "static" if change["months"] is None else "dynamic")
+    emptied = set(change["months"] or ()) - set(_months_of(facts))
+    if emptied:
+        _drop_months(spark, facts_path, sorted(emptied))
+    if change["stations"]:
+        (spark.read.schema(DIMENSION_SCHEMA).parquet(_staged(facts_path, change, "locations"))
+         .write.mode("overwrite").parquet(f"{facts_path.rpartition('/')[0]}/locations"))
+    fs.replace_text(spark, _manifest(facts_path), json.dumps(change | {"open": False}))
+
+
+def _drop_months(spark: SparkSession, facts_path: str, months: list[int]) -> None:
+    """Remove partitions: overwritten with nothing through the catalog, Spark deletes them."""
+    table = f"facts_{uuid.uuid4().hex[:12]}"
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in FACT_SCHEMA.fields)
+    spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet PARTITIONED BY (year, month) LOCATION '{facts_path}'")
+    try:
+        nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
+                          for f in FACT_SCHEMA.fields if f.name not in PARTITION_COLUMNS)
+        for month in months:
+            spec = f"year={month // 100}, month={month % 100}"
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({spec})")
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT {nulls} WHERE false")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
 def refresh_facts(spark: SparkSession, facts_path: str) -> None:
@@ -212,14 +280,13 @@ def build_star_schema(spark: SparkSession, stations: DataFrame, readings: DataFr
     dim = location_dimension(cst)
     joined = readings_with_station(clean_readings(readings), sensor_map(cst))
     facts = daily_measurements(enrich_readings(joined, cst))
-    create_table_if_absent(spark, paths["locations"], DIMENSION_SCHEMA)
-    create_table_if_absent(spark, paths["measurements"], FACT_SCHEMA, PARTITION_COLUMNS)
-    dim.select(*DIMENSION_COLUMNS).write.mode("overwrite").parquet(paths["locations"])
-    if fs.exists(spark, _staged(paths["measurements"])):
-        _close_change(spark, paths["measurements"])  # it belongs to the facts replaced here
-    _write_facts(facts, paths["measurements"], "static")
-    written_dim = spark.read.schema(DIMENSION_SCHEMA).parquet(paths["locations"])
-    written_facts = read_facts(spark, paths["measurements"])
+    if fs.exists(spark, paths["measurements"]):
+        finish_stopped_change(spark, paths["measurements"])
+        change_star(spark, paths["measurements"], facts, None, dim)
+    else:  # there are no readers yet; the facts come last and show that the load is whole
+        dim.select(*DIMENSION_COLUMNS).write.mode("overwrite").parquet(paths["locations"])
+        _write_facts(facts, paths["measurements"], "static")
+    written_dim, written_facts = read_dimension(spark, root), read_facts(spark, paths["measurements"])
     constraint_violations(written_dim, written_facts).write.mode("overwrite").parquet(paths["violations"])
     return written_facts
 
@@ -244,18 +311,16 @@ def facts_from_fetched(extracted: DataFrame, stations: DataFrame) -> DataFrame:
 def upsert_daily_facts(spark: SparkSession, facts_path: str, incoming: DataFrame) -> DataFrame:
     """Merge incoming facts on the natural key; the incoming row wins.
 
-    Only the (year, month) partitions the batch touches are read and
-    rewritten. A merge that is stopped at any point loses nothing: running it
-    again gives the same facts.
+    Only the (year, month) partitions the batch touches are read and rewritten.
+    Readers see all changed months at once. A merge that is stopped at any point
+    loses nothing: running it again gives the same facts.
     """
     finish_stopped_change(spark, facts_path)
-    existing = read_facts(spark, facts_path)
     incoming = incoming.select(*FACT_COLUMNS)
-    # At most one row per calendar month: a bounded set, safe to broadcast.
-    touched = F.broadcast(incoming.select(*PARTITION_COLUMNS).distinct())
-    kept = (existing.join(touched, PARTITION_COLUMNS, "left_semi")
+    months = _months_of(incoming)
+    kept = (read_facts(spark, facts_path).where(_month().isin(months))
             .join(incoming.select(*FACT_KEY), FACT_KEY, "left_anti"))
-    replace_partitions(spark, facts_path, kept.unionByName(incoming))
+    change_star(spark, facts_path, kept.unionByName(incoming), months)
     refresh_facts(spark, facts_path)
     return read_facts(spark, facts_path)
 
@@ -265,43 +330,19 @@ def upsert_daily_facts(spark: SparkSession, facts_path: str, incoming: DataFrame
 def retire_stations(spark: SparkSession, root: str, retired: DataFrame) -> DataFrame:
     """Remove retired stations from the dimension and cascade to their facts.
 
-    Touched partitions that keep rows are rewritten in place; a partition left
-    with no rows is overwritten with nothing through the catalog, which makes
-    Spark remove it. Returns the fact table after the delete.
+    Only months that hold facts of these stations are rewritten; those left without
+    rows are removed. Readers see stations and facts go at the same moment. Returns
+    the fact table after the delete.
     """
-    shared_root(spark)
-    paths = star_paths(root)
-    ids = retired.select("location_id").where(F.col("location_id").isNotNull()).distinct()
-    ids = broadcast_if_small(ids)
-    dim = spark.read.schema(DIMENSION_SCHEMA).parquet(paths["locations"])
-    remaining_dim = dim.join(ids, "location_id", "left_anti").checkpoint()
-    remaining_dim.write.mode("overwrite").parquet(paths["locations"])
-
-    finish_stopped_change(spark, paths["measurements"])
-    facts = read_facts(spark, paths["measurements"])
-    touched = facts.join(ids, "location_id", "left_semi").select(*PARTITION_COLUMNS).distinct().checkpoint()
-    # ``touched`` holds at most one row per calendar month.
-    kept = (facts.join(F.broadcast(touched), PARTITION_COLUMNS, "left_semi")
-            .join(ids, "location_id", "left_anti"))
-    kept = replace_partitions(spark, paths["measurements"], kept)
-    still_filled = kept.select(*PARTITION_COLUMNS).distinct()
-    emptied = touched.join(still_filled, PARTITION_COLUMNS, "left_anti").collect()
-    if emptied:
-        table = f"facts_{uuid.uuid4().hex[:12]}"
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in FACT_SCHEMA.fields)
-        spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet PARTITIONED BY (year, month) "
-                  f"LOCATION '{paths['measurements']}'")
-        try:
-            nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
-                              for f in FACT_SCHEMA.fields if f.name not in PARTITION_COLUMNS)
-            for row in emptied:
-                spec = f"year={int(row['year'])}, month={int(row['month'])}"
-                spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({spec})")
-                spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT {nulls} WHERE false")
-        finally:
-            spark.sql(f"DROP TABLE IF EXISTS {table}")
-    refresh_facts(spark, paths["measurements"])
-    return read_facts(spark, paths["measurements"])
+    facts_path = star_paths(root)["measurements"]
+    finish_stopped_change(spark, facts_path)
+    ids = broadcast_if_small(retired.select("location_id").where(F.col("location_id").isNotNull()).distinct())
+    facts = read_facts(spark, facts_path)
+    months = _months_of(facts.join(ids, "location_id", "left_semi"))
+    change_star(spark, facts_path, facts.where(_month().isin(months)).join(ids, "location_id", "left_anti"), months,
+                read_dimension(spark, root).join(ids, "location_id", "left_anti"))
+    refresh_facts(spark, facts_path)
+    return read_facts(spark, facts_path)
 
 
 # --- The wide reading table ----------------------------------------------------------------------

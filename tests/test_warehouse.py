@@ -3,10 +3,12 @@ import shutil
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from airledger.operators.rollup import FACT_COLUMNS
 from airledger.plans import analytics, catalog, warehouse
+from airledger.sources import fs
 from tests.fixtures import fixture_readings, fixture_stations
 
 
@@ -63,6 +65,71 @@ def test_merge_stopped_while_moving_partitions_loses_nothing(spark, tmp_path, mo
     assert sorted((r.id, r.value) for r in merged) == [(1, 50.0), (2, 6.0)]
 
 
+class Stopped(BaseException):
+    """Ends a change in the middle."""
+
+
+@pytest.mark.parametrize("change", ["merge", "retire", "reload"])
+def test_readers_see_a_change_whole_wherever_it_stops(spark, tmp_path, monkeypatch, change):
+    """Stops before each write of a change: readers find the old tables or the new ones."""
+    dim = [(1, "A", "C", "S", "X", 1.0, 1.0), (2, "B", "C", "S", "X", 1.0, 1.0)]
+    old = [fact(1, 1, 10, "pm25", 5.0, date(2024, 1, 5)), fact(2, 2, 20, "pm25", 6.0, date(2024, 1, 6)),
+           fact(3, 2, 20, "pm25", 7.0, date(2024, 2, 5)), fact(4, 1, 10, "pm25", 8.0, date(2024, 3, 5))]
+    incoming = facts_frame(spark, [fact(1, 1, 10, "pm25", 50.0, date(2024, 1, 5)), fact(5, 1, 10, "no2", 9.0, date(2024, 4, 1))])
+    retired = spark.createDataFrame([(2,)], "location_id bigint")
+
+    def make(root):
+        paths = warehouse.star_paths(root)
+        spark.createDataFrame(dim, warehouse.DIMENSION_SCHEMA).write.parquet(paths["locations"])
+        facts_frame(spark, old).write.partitionBy("year", "month").parquet(paths["measurements"])
+
+    def run(root):
+        if change == "merge":
+            warehouse.upsert_daily_facts(spark, f"{root}/measurements", incoming)
+        elif change == "retire":
+            warehouse.retire_stations(spark, root, retired)
+        else:
+            warehouse.build_star_schema(spark, fixture_stations(spark), fixture_readings(spark), root)
+
+    def seen(root):
+        return (sorted(map(tuple, warehouse.read_dimension(spark, root).collect()), key=repr),
+                sorted(map(tuple, warehouse.read_facts(spark, f"{root}/measurements").collect()), key=repr))
+
+    make(clean := str(tmp_path / "clean"))
+    before = seen(clean)
+    run(clean)
+    after = seen(clean)
+    assert before != after
+    write, replace, states = DataFrameWriter.parquet, fs.replace_text, []
+    for stop in range(20):
+        make(root := str(tmp_path / str(stop)))
+        steps = iter(range(100))
+
+        def stopping(step):
+            def stepped(*args, **options):
+                if next(steps) == stop:
+                    raise Stopped
+                step(*args, **options)
+            return stepped
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", stopping(write))
+        monkeypatch.setattr(fs, "replace_text", stopping(replace))
+        try:
+            run(root)
+            stopped = False
+        except Stopped:
+            stopped = True
+        monkeypatch.undo()
+        states.append(seen(root))
+        assert states[-1] in (before, after)
+        run(root)
+        assert seen(root) == after
+        assert sorted(map(tuple, spark.read.parquet(f"{root}/locations").collect()), key=repr) == after[0]
+        if not stopped:
+            break
+    assert before in states and states[-1] == after and len(states) > 4
+
+
 def test_published_names_follow_merges(spark, tmp_path):
     root = str(tmp_path / "star")
     facts = warehouse.build_star_schema(spark, fixture_stations(spark), fixture_readings(spark), root)
