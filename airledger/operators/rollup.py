@@ -35,26 +35,53 @@ def fact_id(*key: str) -> F.Column:
     return F.xxhash64(*[F.col(c) for c in cols])
 
 
-def daily_measurements(transformed: DataFrame,
-                       expected_per_day: int = EXPECTED_READINGS_PER_DAY) -> DataFrame:
-    """Roll the enriched reading set up to daily facts.
+def _keyed(transformed: DataFrame) -> DataFrame:
+    """Readings with the key of their fact.
 
     Rows without a station, sensor, parameter or local time cannot form a
     key and are left out (the audit counts them).
     """
-    keyed = (transformed
+    return (transformed
              .where(F.col("location_id").isNotNull() & F.col("sensor_id").isNotNull()
                     & F.col("parameter").isNotNull() & F.col("datetime_local").isNotNull())
              .select("location_id", "sensor_id", "value", "units",
                      pollutant_code("parameter").alias("pollutant"),
                      F.to_date("datetime_local").alias("measurement_date")))
-    daily = keyed.groupBy(*FACT_KEY).agg(
+
+
+def daily_measurements(transformed: DataFrame,
+                       expected_per_day: int = EXPECTED_READINGS_PER_DAY) -> DataFrame:
+    """Roll the enriched reading set up to daily facts; rows that can't form a key are left out."""
+    daily = _keyed(transformed).groupBy(*FACT_KEY).agg(
         F.avg("value").alias("value"),
         F.min("units").alias("units"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
         F.count(F.lit(1)).alias("_rows"),
     )
+    return _as_facts(daily, expected_per_day)
+
+
+PARTIAL_FACT_SCHEMA = ("location_id bigint, sensor_id bigint, measurement_date date, pollutant string, total double, "
+                       "units string, min_value double, max_value double, n_readings bigint")
+
+
+def partial_facts(transformed: DataFrame) -> DataFrame:
+    """What some of a day's readings add to its facts; see ``merge_partial_facts``."""
+    return _keyed(transformed).groupBy(*FACT_KEY).agg(
+        F.sum("value").alias("total"), F.min("units").alias("units"), F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"), F.count(F.lit(1)).alias("n_readings"))
+
+
+def merge_partial_facts(partials: DataFrame, expected_per_day: int = EXPECTED_READINGS_PER_DAY) -> DataFrame:
+    """The daily facts of all readings behind ``partials``, whatever parts they came in."""
+    daily = partials.groupBy(*FACT_KEY).agg(
+        (F.sum("total") / F.sum("n_readings")).alias("value"), F.min("units").alias("units"),
+        F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"), F.sum("n_readings").alias("_rows"))
+    return _as_facts(daily, expected_per_day)
+
+
+def _as_facts(daily: DataFrame, expected_per_day: int) -> DataFrame:
     d = F.col("measurement_date")
     return daily.select(
         fact_id().alias("id"),
