@@ -349,8 +349,7 @@ def retire_stations(spark: SparkSession, root: str, retired: DataFrame) -> DataF
 
 def read_cleaned_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a cleaned reading set written as CSV, re-parsing both times and all numbers."""
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in TRANSFORM_COLUMNS])
-    raw = read_landed_csv(spark, path, schema)
+    raw = read_landed_csv(spark, path, TRANSFORM_COLUMNS, missing=())
     doubles = {"latitude", "longitude", "value", "coverage"}
     ints = {"year", "month", "day", "hour", "is_weekend"}
     longs = {"location_id", "sensor_id"}
@@ -402,14 +401,9 @@ def load_wide_table(spark: SparkSession, cleaned: DataFrame, table_path: str) ->
 
 
 def load_wide_from_csv(spark: SparkSession, transformed: DataFrame, work_dir: str) -> DataFrame:
-    """Stage the cleaned set as Parquet, export it as CSV, and append the staged rows to the wide table.
-
-    The rows come from the Parquet files, since CSV can't tell a blank text from a missing one.
-    """
-    transformed.select(*TRANSFORM_COLUMNS).write.mode("overwrite").parquet(f"{work_dir}/cleaned")
-    staged = spark.read.parquet(f"{work_dir}/cleaned")
-    write_csv(staged, f"{work_dir}/cleaned_csv")
-    return load_wide_table(spark, staged, f"{work_dir}/wide")
+    """Write the cleaned set as CSV, read it back, and append its rows to the wide table."""
+    write_csv(transformed.select(*TRANSFORM_COLUMNS), f"{work_dir}/cleaned_csv")
+    return load_wide_table(spark, read_cleaned_csv(spark, f"{work_dir}/cleaned_csv"), f"{work_dir}/wide")
 
 
 def evolve_wide_schema(spark: SparkSession, table: str) -> DataFrame:

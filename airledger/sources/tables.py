@@ -1,33 +1,30 @@
 """Reading the input tables of a data folder and the landed extracts.
 
 A data folder holds one Parquet file per table (``<dir>/<name>.parquet``).
-Landed CSV extracts are read with fixed all-text schemas, then cast by the
-cleaning operators, so a stray value never changes a column's type.
+Landed CSV extracts are read as text, then cast by the cleaning operators, so a stray value never changes a column's type.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-STATION_COLUMNS = [
-    "location_id", "location_name", "locality", "timezone", "country_code", "country_name",
-    "latitude", "longitude", "provider_id", "provider_name", "is_mobile", "is_monitor",
-    "datetime_first", "datetime_last", "sensor_ids", "parameters", "state", "line_no",
-]
-
 READING_COLUMNS = ["sensor_id", "parameter", "units", "value", "datetime_utc", "datetime_local", "coverage"]
 
-LANDED_STATIONS_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType()) for c in STATION_COLUMNS]
-)
-LANDED_READINGS_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType()) for c in READING_COLUMNS + ["landed_at"]]
-)
+# Whole cells that mean "no value" in a landed CSV extract.
+MISSING_TEXTS = [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+    "NULL", "NaN", "None", "n/a", "nan", "null",
+]
+
+# What the CSV reader gives for a quoted empty cell; no character of any text.
+_BLANK = "\uffff"
 
-# pandas-style missing-value tokens that a CSV extract may carry.
-NA_TOKENS = ["", "NA", "N/A", "NULL", "null", "None", "nan", "NaN", "<NA>", "#N/A", "n/a"]
+# A CSV file with line breaks in its cells is read by one task, so files are kept small.
+_CSV_ROWS_PER_FILE = 1_000_000
 
 
 def table_path(base: str, name: str) -> str:
@@ -70,26 +67,34 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return df
 
 
-def read_landed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A landed CSV extract, all columns as text, selected by header name.
+def read_landed_csv(spark: SparkSession, path: str, columns: Sequence[str] | None = None,
+                    missing: Sequence[str] = MISSING_TEXTS) -> DataFrame:
+    """A landed CSV extract with a header, all columns as text.
 
-    Columns absent from the file come back as NULL, so optional columns do not
-    break the read.
+    Cells whose whole text is one of ``missing`` are NULL, as are cells without
+    any text; all others come back unchanged. With no ``missing`` texts a quoted
+    empty cell is a blank text, so that ``write_csv`` loses nothing. Of the
+    ``columns`` asked for, those absent from the file are NULL.
     """
     raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-           .option("enforceSchema", False).csv(path))
+           .option("emptyValue", _BLANK).csv(path))
     present = set(raw.columns)
-    return raw.select(*[
-        (F.col(f"`{f.name}`") if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in schema.fields
-    ])
+
+    def cell(name: str) -> F.Column:
+        if name not in present:
+            return F.lit(None).cast("string")
+        text = F.col(f"`{name}`")
+        text = F.when(text == _BLANK, "").otherwise(text)
+        return F.when(~text.isin(list(missing)), text) if missing else text
+
+    return raw.select(*[cell(c).alias(c) for c in columns or raw.columns])
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with a CSV extract with a header.
 
-    Text is written as given, outer white space included. Array columns are
-    joined by ';' at this boundary only.
+    Text is written as given, outer white space included; NULL is an empty cell and
+    blank text a quoted one. Array columns are joined by ';' at this boundary only.
     """
     out = df.select(*[
         F.array_join(F.col(f.name).cast("array<string>"), ";").alias(f.name)
@@ -97,7 +102,8 @@ def write_csv(df: DataFrame, path: str) -> None:
         for f in df.schema.fields
     ])
     (out.write.mode("overwrite").option("header", True).option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("maxRecordsPerFile", _CSV_ROWS_PER_FILE).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path))
 
