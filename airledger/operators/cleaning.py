@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import threading
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -131,29 +132,20 @@ def parse_readings(distinct_readings: DataFrame) -> DataFrame:
     )
 
 
-def distinct_readings(readings: DataFrame) -> DataFrame:
-    """Landed readings with exact repeats (all seven text columns, NULLs equal) kept once.
-
-    Repeats are rare, so a map-side partial aggregate would not shrink the
-    data; the rows are hash-partitioned on all seven columns instead (which
-    spreads a hot sensor evenly) and deduplicated within each partition.
-    """
-    return readings.select(*READING_COLUMNS).repartition(*READING_COLUMNS).dropDuplicates(READING_COLUMNS)
-
-
 def clean_readings(readings: DataFrame) -> DataFrame:
     """Drop exact repeats, parse, and drop readings without a numeric value.
 
     Parsing runs once, before the shuffle. Whether a row has a number depends
     only on its text, which is part of the repeat key, so dropping valueless
-    rows before removing repeats gives the same rows and shuffles fewer.
+    rows before removing repeats gives the same rows and shuffles fewer. Copies
+    of a reading collapse before the shuffle, however many there are.
     """
     parsed = readings.select(
         *READING_COLUMNS,
         to_number("value").alias("_value"), parse_utc("datetime_utc").alias("_utc"),
         parse_local("datetime_local").alias("_local"), to_number("coverage").alias("_coverage"),
     ).where(F.col("_value").isNotNull())
-    distinct = parsed.repartition(*READING_COLUMNS).dropDuplicates(READING_COLUMNS)
+    distinct = parsed.dropDuplicates(READING_COLUMNS)
     return distinct.select(
         "sensor_id", "parameter", "units", F.col("_value").alias("value"), F.col("_utc").alias("datetime_utc"),
         F.col("_local").alias("datetime_local"), F.col("_coverage").alias("coverage"))
@@ -202,34 +194,40 @@ def transform_readings(stations: DataFrame, readings: DataFrame) -> DataFrame:
     return enrich_readings(joined, cst)
 
 
+def _stages(totals: DataFrame) -> DataFrame:
+    """One row per column of a one-row table of counts."""
+    return totals.unpivot([], totals.columns, "stage", "row_count")
+
+
 def stage_counts(stations: DataFrame, readings: DataFrame) -> DataFrame:
-    """Row counts after each cleaning and joining stage, as one small table."""
-    cst = clean_stations(stations)
-    smap = sensor_map(cst)
-    distinct = distinct_readings(readings)
-    valued = parse_readings(distinct).where(F.col("value").isNotNull())
-    joined = readings_with_station(valued, smap)
-    final = enrich_readings(joined, cst)
-
-    def count(df: DataFrame, stage: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(stage).alias("stage"), "row_count")
-
-    parts = [
-        count(stations, "stations_landed"),
-        count(cst, "stations_clean"),
-        count(smap, "sensor_map"),
-        count(readings, "readings_landed"),
-        count(distinct, "readings_distinct"),
-        count(valued, "readings_valued"),
-        count(joined, "readings_joined"),
-        count(joined.where(F.col("location_id").isNull()), "readings_orphan"),
-        count(final, "readings_final"),
+    """Row counts after each cleaning and joining stage, as one small table.
+
+    The readings are scanned once and summed up by sensor. What the joins make of
+    them follows from how often the sensor map lists each sensor, since a station
+    has one cleaned row.
+    """
+    cleaned = clean_stations(stations)
+    listed = sensor_map(cleaned).groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count("location_id").alias("_stations"))
+    per_sensor = (readings.groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+                  .groupBy("sensor_id").agg(F.sum("_copies").alias("_landed"), F.count(F.lit(1)).alias("_distinct"),
+                                            F.count(to_number("value")).alias("_valued")))
+    joined = F.col("_valued") * F.coalesce("_rows", F.lit(1))
+
+    def total(c: F.Column) -> F.Column:
+        return F.coalesce(F.sum(c), F.lit(0))
+
+    counts = [
+        stations.agg(F.count(F.lit(1)).alias("stations_landed")),
+        cleaned.agg(F.count(F.lit(1)).alias("stations_clean"),
+                    total(F.size(F.coalesce(digit_tokens("sensor_ids"), F.array()))).alias("sensor_map")),
+        per_sensor.join(listed, "sensor_id", "left").agg(
+            total(F.col("_landed")).alias("readings_landed"), total(F.col("_distinct")).alias("readings_distinct"),
+            total(F.col("_valued")).alias("readings_valued"), total(joined).alias("readings_joined"),
+            total(joined - F.col("_valued") * F.coalesce("_stations", F.lit(0))).alias("readings_orphan"),
+            total(joined).alias("readings_final")),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, map(_stages, counts))
 
 
 class ObservedTransform:

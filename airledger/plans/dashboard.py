@@ -20,10 +20,6 @@ from airledger.plans.analytics import (
     R2,
     star_join,
     air_quality_flat,
-    most_polluted_city,
-    national_avg_pm10,
-    national_avg_pm25,
-    total_stations,
 )
 from airledger.session import broadcast_if_small
 
@@ -37,27 +33,31 @@ DEFAULT_SEASONS: Mapping[int, str] = {
 MATRIX_POLLUTANTS = ("pm25", "pm10", "no2", "so2", "o3", "co")
 
 
-def kpi_cards(facts: DataFrame, dimension: DataFrame) -> DataFrame:
+def kpi_cards(facts: DataFrame, dimension: DataFrame, min_facts: int = 5) -> DataFrame:
     """One always-present row with the headline figures.
 
-    Each figure is a one-row (or, for the worst city, zero- or one-row)
-    aggregate; stacking them and taking ``max`` per column merges them into a
-    single row without a join.
+    The facts are scanned once: sums by station are joined to the dimension, summed
+    up by city, and those make all the figures. A city needs ``min_facts`` PM2.5 facts
+    to be the most polluted one.
     """
-    worst = most_polluted_city(facts, dimension).select(
-        F.col("city").alias("worst_city"), F.col("state").alias("worst_state"),
-        F.col("avg_pm25").alias("worst_city_pm25"))
-    parts = [
-        national_avg_pm25(facts).withColumnRenamed("national_avg_pm25", "avg_pm25"),
-        national_avg_pm10(facts).withColumnRenamed("national_avg_pm10", "avg_pm10"),
-        total_stations(dimension),
-        worst,
-    ]
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p, allowMissingColumns=True)
-    cols = ["avg_pm25", "avg_pm10", "total_stations", "worst_city", "worst_state", "worst_city_pm25"]
-    return stacked.agg(*[F.max(c).alias(c) for c in cols])
+    names = ("pm25", "pm10")
+    value = {p: F.when(F.col("pollutant") == p, F.col("value")) for p in names}
+    by_station = facts.where(F.col("pollutant").isin(*names)).groupBy("location_id").agg(
+        *[F.sum(value[p]).alias(f"{p}_sum") for p in names], *[F.count(value[p]).alias(f"{p}_n") for p in names])
+    sums = [f"{p}_{part}" for p in names for part in ("sum", "n")]
+    known = dimension.select("location_id", "city", "state", F.lit(True).alias("known"))
+    by_city = by_station.join(known, "location_id", "full").groupBy("known", "city", "state").agg(
+        F.count(F.when(F.col("known"), F.col("location_id"))).alias("stations"), *[F.sum(c).alias(c) for c in sums])
+
+    average = r2(F.col("pm25_sum") / F.col("pm25_n"))
+    order = F.when(F.col("known") & (F.col("pm25_n") >= min_facts), F.struct(
+        -average, F.col("city").isNull(), "city", F.col("state").isNull(), "state"))
+    return by_city.agg(
+        *[r2(F.try_divide(F.sum(f"{p}_sum"), F.sum(f"{p}_n"))).alias(f"avg_{p}") for p in names],
+        F.coalesce(F.sum("stations"), F.lit(0)).alias("total_stations"),
+        F.min_by(F.struct("city", "state", average.alias("pm25")), order).alias("worst"),
+    ).select("avg_pm25", "avg_pm10", "total_stations", F.col("worst.city").alias("worst_city"),
+             F.col("worst.state").alias("worst_state"), F.col("worst.pm25").alias("worst_city_pm25"))
 
 
 def sub_indices(facts: DataFrame, breakpoints: DataFrame,

@@ -66,15 +66,17 @@ def assign_states(spark: SparkSession, stations: DataFrame, rules: DataFrame, ca
 
 
 def transform(spark: SparkSession, stations: DataFrame, readings: DataFrame, out_dir: str) -> DataFrame:
-    """Write the 21-column cleaned set as CSV and the stage audit; return the cleaned set.
+    """Write the 21-column cleaned set as Parquet and CSV, and the stage audit; return the written set.
 
-    The audit counts are collected while the CSV is written, not by a second
-    pass over the readings.
+    The readings are cleaned once: the audit counts are collected during the first
+    write, and the CSV is exported from it.
     """
     observed = cleaning.ObservedTransform(stations, readings)
-    write_csv(observed.result.select(*TRANSFORM_COLUMNS), f"{out_dir}/cleaned_csv")
+    observed.result.select(*TRANSFORM_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/cleaned")
+    cleaned = spark.read.parquet(f"{out_dir}/cleaned")
+    write_csv(cleaned, f"{out_dir}/cleaned_csv")
     observed.audit().write.mode("overwrite").parquet(f"{out_dir}/stage_counts")
-    return cleaning.transform_readings(stations, readings)
+    return cleaned
 
 
 # --- Nightly refresh -------------------------------------------------------------------------
