@@ -1,9 +1,9 @@
 """Giving stations a state: keyword rules, a city table, boundary polygons and a geocode cache.
 
 * Keyword rules are matched through an equi-join of name pieces with keywords.
-* Boundary lookup is a spatial join: polygons are cut into grid cells, points
-  find their cell by an equi-join, and the bounding box and an even-odd ray
-  test (array functions, JVM-side) decide containment.
+* Boundary lookup is a spatial join: polygon edges are dealt to bands of latitude,
+  points find their band by an equi-join, and an even-odd ray test over the few
+  edges there (array functions, JVM-side) decides containment.
 * Each distinct rounded point is resolved once, from the cache when present.
 """
 
@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from airledger.functions import to_number, ustrip
 from airledger.functions.scalars import sql_number, sql_strip
-from airledger.session import broadcast_if_small
+from airledger.session import broadcast_if_small, fits_broadcast
 
-GRID_DEGREES = 1.0
+GRID_DEGREES = 0.25
 PLACEHOLDER_STATES = ("", "nan", "none", "unknown")
 UNKNOWN = "Unknown"
 WORD_CHAR = r"[\p{L}\p{N}]"
@@ -72,58 +72,57 @@ def state_by_city(stations: DataFrame, city_states: DataFrame) -> DataFrame:
 
 # --- Point in polygon ----------------------------------------------------------
 
-def _ring_contains(ring: str, x: str, y: str) -> str:
-    """SQL for the even-odd test of point (x, y) against one ring of {lon, lat} structs."""
-    a = f"element_at({ring}, i)"
-    b = f"element_at({ring}, i % size({ring}) + 1)"
-    crossing = (f"(({a}.lat > {y}) != ({b}.lat > {y})) AND "
-                f"({x} < try_divide(({b}.lon - {a}.lon) * ({y} - {a}.lat), ({b}.lat - {a}.lat)) + {a}.lon)")
-    return (f"(CASE WHEN size({ring}) >= 3 THEN "
-            f"size(filter(sequence(1, size({ring})), i -> {crossing})) % 2 = 1 ELSE false END)")
+def _address_state() -> Column:
+    parts = [F.when(F.col(c) != "", F.col(c)) for c in ("state", "union_territory", "state_district", "region")]
+    return F.coalesce(*parts, F.lit(UNKNOWN))
 
 
-def polygon_contains(rings: str = "rings", x: str = "_x", y: str = "_y") -> Column:
-    """Inside the first ring and outside every later ring (holes), by the even-odd rule."""
-    outer = _ring_contains(f"element_at({rings}, 1)", x, y)
-    holes = (f"exists(slice({rings}, 2, greatest(size({rings}) - 1, 0)), h -> "
-             f"{_ring_contains('h', x, y)})")
-    return F.expr(f"({outer}) AND NOT ({holes})")
+def boundary_edges(boundaries: DataFrame, grid: float = GRID_DEGREES) -> DataFrame:
+    """Edges of all rings, each once per band of latitude it touches; bands are ``grid`` degrees high.
 
+    Level edges are left out: a level ray never crosses them.
+    """
+    rings = (boundaries.withColumn("_polygon", F.monotonically_increasing_id())
+             .select("_polygon", "boundary_id", "priority", _address_state().alias("_state"),
+                     F.posexplode("rings").alias("_ring", "_points"))
+             .where(F.size("_points") >= 3))
+    edges = rings.select("*", F.posexplode("_points").alias("_i", "_a")).withColumn(
+        "_b", F.element_at("_points", (F.col("_i") + 1) % F.size("_points") + 1)).where("_a.lat <> _b.lat")
+    low, high = (F.floor(f("_a.lat", "_b.lat") / F.lit(grid)) for f in (F.least, F.greatest))
+    return edges.select("_polygon", "boundary_id", "priority", "_state",
+                        F.struct(F.col("_ring").alias("ring"), F.col("_a").alias("a"), F.col("_b").alias("b")).alias("_edge"),
+                        F.explode(F.sequence(low, high)).alias("_band"))
 
-def _address_state() -> Column:
-    parts = [F.when(F.col(c) != "", F.col(c)) for c in ("state", "union_territory", "state_district", "region")]
-    return F.coalesce(*parts, F.lit(UNKNOWN))
 
+def _inside(ring: Column) -> Column:
+    """Whether a ray from (_x, _y) towards the east crosses the ring's edges an odd number of times."""
+    def crossed(edge: Column) -> Column:
+        a, b = edge["a"], edge["b"]
+        at = (b["lon"] - a["lon"]) * (F.col("_y") - a["lat"]) / (b["lat"] - a["lat"]) + a["lon"]
+        return (edge["ring"] == ring) & ((a["lat"] > F.col("_y")) != (b["lat"] > F.col("_y"))) & (F.col("_x") < at)
 
-def boundary_cells(boundaries: DataFrame, grid: float = GRID_DEGREES) -> DataFrame:
-    """Each polygon with its bounding box, repeated once per grid cell the box touches."""
-    outer = F.element_at("rings", 1)
-    boxed = boundaries.select(
-        "boundary_id", "priority", "rings", _address_state().alias("_state"),
-        F.array_min(F.transform(outer, lambda p: p["lon"])).alias("_x0"),
-        F.array_max(F.transform(outer, lambda p: p["lon"])).alias("_x1"),
-        F.array_min(F.transform(outer, lambda p: p["lat"])).alias("_y0"),
-        F.array_max(F.transform(outer, lambda p: p["lat"])).alias("_y1"),
-    ).where(F.col("_x0").isNotNull())
-    g = F.lit(grid)
-    return (boxed
-            .withColumn("_cx", F.explode(F.sequence(F.floor(F.col("_x0") / g), F.floor(F.col("_x1") / g))))
-            .withColumn("_cy", F.explode(F.sequence(F.floor(F.col("_y0") / g), F.floor(F.col("_y1") / g)))))
+    return F.size(F.filter("_edges", crossed)) % 2 == 1
 
 
 def locate_points(points: DataFrame, boundaries: DataFrame, grid: float = GRID_DEGREES) -> DataFrame:
     """For points (key columns plus ``_x`` lon and ``_y`` lat), the winning containing polygon.
 
     Returns the point columns plus ``boundary_id`` and ``resolved_state``
-    ('Unknown' when no polygon contains the point or a coordinate is NULL).
+    ('Unknown' when no polygon contains the point or a coordinate is NULL). A polygon
+    contains what lies inside its first ring and outside all later ones.
     """
-    cells = broadcast_if_small(boundary_cells(boundaries, grid))
-    g = F.lit(grid)
-    keyed = points.withColumn("_pcx", F.floor(F.col("_x") / g)).withColumn("_pcy", F.floor(F.col("_y") / g))
-    cond = ((keyed["_pcx"] == cells["_cx"]) & (keyed["_pcy"] == cells["_cy"])
-            & F.col("_x").between(F.col("_x0"), F.col("_x1")) & F.col("_y").between(F.col("_y0"), F.col("_y1")))
+    edges = boundary_edges(boundaries, grid)
+    lons = [F.col("_edge.a.lon"), F.col("_edge.b.lon")]
+    bands = edges.groupBy("_polygon", "boundary_id", "priority", "_state", "_band").agg(
+        F.collect_list("_edge").alias("_edges"), F.array_remove(F.collect_set("_edge.ring"), 0).alias("_holes"),
+        F.min(F.least(*lons)).alias("_x0"), F.max(F.greatest(*lons)).alias("_x1"))
+    if fits_broadcast(edges):
+        bands = F.broadcast(bands)
+    keyed = points.withColumn("_band", F.floor(F.col("_y") / F.lit(grid)))
+    cond = (keyed["_band"] == bands["_band"]) & F.col("_x").between(F.col("_x0"), F.col("_x1"))
+    contains = _inside(F.lit(0)) & ~F.exists("_holes", _inside)
     key_cols = [c for c in points.columns if c not in ("_x", "_y")]
-    hits = (keyed.join(cells, cond, "inner").where(polygon_contains())
+    hits = (keyed.join(bands, cond, "inner").where(contains)
             .groupBy(*key_cols)
             .agg(F.min_by(F.struct("boundary_id", "_state"), F.struct("priority", "boundary_id")).alias("_win")))
     return (points.join(hits, key_cols, "left")

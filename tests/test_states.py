@@ -1,3 +1,7 @@
+import math
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from airledger.operators import states
@@ -82,6 +86,26 @@ def brute_force_contains(point, rings):
     return inside(rings[0]) and not any(inside(h) for h in rings[1:])
 
 
+@pytest.mark.parametrize("grid", [0.01, 0.25, 7.0])
+def test_jagged_boundaries_match_brute_force(spark, grid):
+    rng = random.Random(4)
+
+    def jagged(x, y, size, corners):  # a star of made-up corners around (x, y)
+        turns = [2 * math.pi * i / corners for i in range(corners)]
+        return [{"lon": x + size * rng.uniform(0.4, 1) * math.cos(t), "lat": y + size * rng.uniform(0.4, 1) * math.sin(t)}
+                for t in turns]
+
+    polygons = {i: [jagged(i % 3, i // 3, 0.8, 150), jagged(i % 3, i // 3, 0.3, 40), jagged(i % 3 + 0.2, i // 3, 0.3, 5)]
+                for i in range(9)}
+    table = spark.createDataFrame([(i, -i, f"S{i}", None, None, None, rings) for i, rings in polygons.items()],
+                                  boundaries(spark).schema)
+    points = [(rng.uniform(-1, 3), rng.uniform(-1, 3)) for _ in range(400)]
+    st = stations(spark, [(i, i, "Site", str(y), str(x), None) for i, (x, y) in enumerate(points)])
+    expected = {i: max((k for k, rings in polygons.items() if brute_force_contains(p, rings)), default=None)
+                for i, p in enumerate(points)}
+    assert {r.line_no: r.boundary_id for r in states.state_by_boundary(st, table, grid).collect()} == expected
+
+
 def test_boundary_lookup_matches_brute_force(spark):
     pts = [(15, 15), (35, 15), (31, 11), (9.5, 9.5), (25, 25), (52, 12), (58, 18), (-5, -5)]
     st = stations(spark, [(i, i, f"Site {i}", str(y), str(x), None) for i, (x, y) in enumerate(pts)]
