@@ -35,8 +35,8 @@ def fact_id(*key: str) -> F.Column:
     return F.xxhash64(*[F.col(c) for c in cols])
 
 
-def _keyed(transformed: DataFrame) -> DataFrame:
-    """Readings with the key of their fact.
+def keyed_readings(transformed: DataFrame, *keep: str) -> DataFrame:
+    """Readings with the key of their fact, and the columns ``keep``.
 
     Rows without a station, sensor, parameter or local time cannot form a
     key and are left out (the audit counts them).
@@ -44,7 +44,7 @@ def _keyed(transformed: DataFrame) -> DataFrame:
     return (transformed
              .where(F.col("location_id").isNotNull() & F.col("sensor_id").isNotNull()
                     & F.col("parameter").isNotNull() & F.col("datetime_local").isNotNull())
-             .select("location_id", "sensor_id", "value", "units",
+             .select("location_id", "sensor_id", "value", "units", *keep,
                      pollutant_code("parameter").alias("pollutant"),
                      F.to_date("datetime_local").alias("measurement_date")))
 
@@ -52,7 +52,7 @@ def _keyed(transformed: DataFrame) -> DataFrame:
 def daily_measurements(transformed: DataFrame,
                        expected_per_day: int = EXPECTED_READINGS_PER_DAY) -> DataFrame:
     """Roll the enriched reading set up to daily facts; rows that can't form a key are left out."""
-    daily = _keyed(transformed).groupBy(*FACT_KEY).agg(
+    daily = keyed_readings(transformed).groupBy(*FACT_KEY).agg(
         F.avg("value").alias("value"),
         F.min("units").alias("units"),
         F.min("value").alias("min_value"),
@@ -68,7 +68,7 @@ PARTIAL_FACT_SCHEMA = ("location_id bigint, sensor_id bigint, measurement_date d
 
 def partial_facts(transformed: DataFrame) -> DataFrame:
     """What some of a day's readings add to its facts; see ``merge_partial_facts``."""
-    return _keyed(transformed).groupBy(*FACT_KEY).agg(
+    return keyed_readings(transformed).groupBy(*FACT_KEY).agg(
         F.sum("value").alias("total"), F.min("units").alias("units"), F.min("value").alias("min_value"),
         F.max("value").alias("max_value"), F.count(F.lit(1)).alias("n_readings"))
 

@@ -21,6 +21,7 @@ from airledger.plans import analytics, dashboard
 from airledger.plans import catalog as _catalog
 from airledger.plans import forecast as _forecast
 from airledger.plans import health as _health
+from airledger.plans import history as _history
 from airledger.plans import pipelines as _pipelines
 from airledger.plans import warehouse as _warehouse
 from airledger.session import new_run_dir, shared_root, spread
@@ -482,3 +483,18 @@ def neighbour_disagreement(spark: SparkSession, d: str) -> DataFrame:
 def keyword_rule_audit(spark: SparkSession, d: str) -> DataFrame:
     return _states.keyword_rule_audit(_stations(spark, d), read_table(spark, d, "keyword_rules"),
                                       read_table(spark, d, "boundaries"))
+
+
+# --- What was known when --------------------------------------------------------------------------
+
+
+def fact_history(spark: SparkSession, d: str) -> DataFrame:
+    return _history.fact_history(_stations(spark, d), _readings(spark, d))
+
+
+def plan_next_fetch(spark: SparkSession, d: str) -> DataFrame:
+    """Readings at hand are the landed ones and those of the logged pages."""
+    times = ["sensor_id", "datetime_utc"]
+    fetched = _readings(spark, d).select(*times).unionByName(
+        _pages.reading_rows(read_table(spark, d, "reading_pages")).select(*times))
+    return _history.plan_next_fetch(sensor_rows(spark, d), fetched)

@@ -3,7 +3,8 @@
 import pytest
 
 from airledger.operators import cleaning, graph, pages, rollup, states
-from airledger.plans import analytics, dashboard, health, jobs, warehouse
+from airledger.plans import analytics, dashboard, health, history, jobs, warehouse
+from airledger.sources.tables import read_table
 from airledger.streaming import readings as stream_readings
 from tests.compare import data_dir, diff, duck
 
@@ -74,6 +75,8 @@ CASES = {
     "harmonized_facts": health.HARMONIZED_FACTS_SQL,
     "neighbour_disagreement": health.NEIGHBOUR_DISAGREEMENT_SQL,
     "keyword_rule_audit": states.KEYWORD_RULE_AUDIT_SQL,
+    "fact_history": history.FACT_HISTORY_SQL,
+    "plan_next_fetch": history.PLAN_NEXT_FETCH_SQL,
 }
 
 _connections = {}
@@ -114,3 +117,15 @@ def test_fact_tables_match_sql_without_ids(spark):
     flat_cols = [c.strip() for c in dashboard.AIR_QUALITY_FLAT_COLUMNS.split(",")]
     assert not diff(jobs.air_quality_flat(spark, d).select(*flat_cols), connection("odd"), flat_sql)
     assert not diff(jobs.slice_readings(spark, d).select(*flat_cols), connection("odd"), flat_sql)
+
+
+def test_facts_as_of_a_date_are_those_of_the_readings_landed_by_then(spark):
+    d = data_dir("odd")
+    stations, readings = read_table(spark, d, "stations"), read_table(spark, d, "readings")
+    versions = history.fact_history(stations, readings)
+    for date in ("2024-06-30", "2030-01-01"):
+        by_then = readings.where(f"landed_at < timestamp'{date} 00:00:00' + interval 1 day")
+        facts = rollup.daily_measurements(cleaning.transform_readings(stations, by_then))
+        found, expected = ({tuple(r)[:4]: r.value for r in x.select(*rollup.FACT_KEY, "value").collect()}
+                           for x in (history.facts_as_of(versions, date), facts))
+        assert found == pytest.approx(expected)
