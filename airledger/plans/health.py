@@ -25,7 +25,7 @@ MOLAR_VOLUME = 24.45
 EARTH_RADIUS_KM = 6371.0
 
 
-def _station_days(facts: DataFrame) -> DataFrame:
+def station_days(facts: DataFrame) -> DataFrame:
     """Mean PM2.5 of each station and date over its sensors."""
     return (facts.where(F.col("pollutant") == "pm25").groupBy("location_id", "measurement_date")
             .agg(F.avg("value").alias("value")))
@@ -37,7 +37,7 @@ def exceedance_streaks(facts: DataFrame, limit: float = 60.0) -> DataFrame:
     The window holds one row for each exceeding date of a station, so the
     calendar bounds its size.
     """
-    over = _station_days(facts).where(rank_key("value") > F.lit(limit))
+    over = station_days(facts).where(rank_key("value") > F.lit(limit))
     nth = F.row_number().over(Window.partitionBy("location_id").orderBy("measurement_date"))
     return (over.withColumn("_run", F.date_sub("measurement_date", nth)).groupBy("location_id", "_run")
             .agg(F.min("measurement_date").alias("start_date"), F.max("measurement_date").alias("end_date"),
@@ -113,7 +113,13 @@ def left_out_readings(totals: DataFrame) -> DataFrame:
             .agg(F.sum("left_out").alias("left_out")))
 
 
-def _near_pairs(stations: DataFrame, radius_km: float) -> DataFrame:
+def fixed_stations(cleaned_stations: DataFrame) -> DataFrame:
+    """Stations that stay in one place and say where."""
+    return cleaned_stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+                                  & ~F.coalesce("is_mobile", F.lit(False)))
+
+
+def near_pairs(stations: DataFrame, radius_km: float) -> DataFrame:
     """(location_id, other_id) of all pairs of different stations within ``radius_km``, in both orders.
 
     Stations are filed in cubes whose edge is the radius, so partners lie in
@@ -138,11 +144,9 @@ def _near_pairs(stations: DataFrame, radius_km: float) -> DataFrame:
 
 def neighbour_disagreement(cleaned_stations: DataFrame, facts: DataFrame, radius_km: float = 25.0) -> DataFrame:
     """By station and month, how far its daily PM2.5 lies above the mean of the stations nearby."""
-    fixed = cleaned_stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-                                   & ~F.coalesce("is_mobile", F.lit(False)))
-    days = _station_days(facts)
+    fixed, days = fixed_stations(cleaned_stations), station_days(facts)
     others = days.select(F.col("location_id").alias("other_id"), "measurement_date", F.col("value").alias("_other"))
-    shared = (_near_pairs(fixed, radius_km).join(others, "other_id")
+    shared = (near_pairs(fixed, radius_km).join(others, "other_id")
               .groupBy("location_id", "measurement_date")
               .agg(F.avg("_other").alias("_mean"), F.collect_list("other_id").alias("_others"))
               .join(days, ["location_id", "measurement_date"]))
@@ -155,11 +159,11 @@ def neighbour_disagreement(cleaned_stations: DataFrame, facts: DataFrame, radius
 
 # --- The same results in SQL for DuckDB, used by the tests. --------------------------------------
 
-_STATION_DAYS = """
+STATION_DAYS_CTE = """
 , station_days AS (SELECT location_id, measurement_date, avg(value) AS value
   FROM daily_measurements WHERE pollutant = 'pm25' GROUP BY ALL)"""
 
-EXCEEDANCE_STREAKS_SQL = f"""WITH {FACTS_CTE}{_STATION_DAYS},
+EXCEEDANCE_STREAKS_SQL = f"""WITH {FACTS_CTE}{STATION_DAYS_CTE},
 exceeding AS (SELECT *, measurement_date - (row_number() OVER (
     PARTITION BY location_id ORDER BY measurement_date))::INTEGER AS run
   FROM station_days WHERE TRY_CAST(value AS DECIMAL(38,9)) > 60)
@@ -206,13 +210,15 @@ SELECT location_id, sensor_id, measurement_date, pollutant, avg(mass) AS value,
   max(mass) AS max_value, count(mass) AS readings, count(*) - count(mass) AS left_out
 FROM converted GROUP BY ALL HAVING count(mass) > 0"""
 
-NEIGHBOUR_DISAGREEMENT_SQL = f"""WITH {FACTS_CTE}{_STATION_DAYS},
-fixed AS (SELECT location_id, radians(latitude) AS lat, radians(longitude) AS lon FROM clean_stations
+NEIGHBOURS_CTE = f"""{FACTS_CTE}{STATION_DAYS_CTE},
+fixed AS (SELECT location_id, is_monitor, radians(latitude) AS lat, radians(longitude) AS lon FROM clean_stations
   WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND is_mobile IS DISTINCT FROM true),
 pairs AS (
   SELECT a.location_id, b.location_id AS other_id FROM fixed a JOIN fixed b ON a.location_id <> b.location_id
   WHERE 2 * 6371 * asin(sqrt(least(1, sin((a.lat - b.lat) / 2) ** 2
-    + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ** 2))) <= 25),
+    + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ** 2))) <= 25)"""
+
+NEIGHBOUR_DISAGREEMENT_SQL = f"""WITH {NEIGHBOURS_CTE},
 shared AS (
   SELECT d.location_id, d.measurement_date, o.location_id AS other_id, d.value, o.value AS other_value
   FROM pairs p JOIN station_days d ON d.location_id = p.location_id

@@ -22,6 +22,7 @@ from airledger.plans import catalog as _catalog
 from airledger.plans import forecast as _forecast
 from airledger.plans import health as _health
 from airledger.plans import history as _history
+from airledger.plans import network as _network
 from airledger.plans import pipelines as _pipelines
 from airledger.plans import warehouse as _warehouse
 from airledger.session import new_run_dir, shared_root, spread
@@ -480,6 +481,31 @@ def neighbour_disagreement(spark: SparkSession, d: str) -> DataFrame:
     return _health.neighbour_disagreement(cleaning.clean_stations(_stations(spark, d)), _facts(spark, d))
 
 
+def _network_inputs(spark: SparkSession, d: str, root: str) -> tuple[DataFrame, DataFrame]:
+    """Fixed stations and the daily PM2.5 of all stations, written once since the jobs read them several times."""
+    _health.station_days(_facts(spark, d)).write.parquet(f"{root}/station_days")
+    _health.fixed_stations(cleaning.clean_stations(_stations(spark, d))).write.parquet(f"{root}/stations")
+    return spark.read.parquet(f"{root}/stations"), spark.read.parquet(f"{root}/station_days")
+
+
+def calibrate_stations(spark: SparkSession, d: str) -> DataFrame:
+    """The corrected daily values are in the table ``corrected_days`` of the job's folder."""
+    root = new_run_dir(spark, "calibration")
+    stations, days = _network_inputs(spark, d, root)
+    _network.calibrate_stations(_network.monitor_pairs(stations, days)).write.parquet(f"{root}/corrections")
+    corrections = spark.read.parquet(f"{root}/corrections")
+    _network.corrected_days(days, corrections).write.parquet(f"{root}/corrected_days")
+    return corrections
+
+
+def smog_episodes(spark: SparkSession, d: str) -> DataFrame:
+    return _network.smog_episodes(*_network_inputs(spark, d, new_run_dir(spark, "smog")))
+
+
+def pollution_map(spark: SparkSession, d: str) -> DataFrame:
+    return _network.pollution_map(*_network_inputs(spark, d, new_run_dir(spark, "map")))
+
+
 def keyword_rule_audit(spark: SparkSession, d: str) -> DataFrame:
     return _states.keyword_rule_audit(_stations(spark, d), read_table(spark, d, "keyword_rules"),
                                       read_table(spark, d, "boundaries"))

@@ -3,7 +3,7 @@
 import pytest
 
 from airledger.operators import cleaning, graph, pages, rollup, states
-from airledger.plans import analytics, dashboard, health, history, jobs, warehouse
+from airledger.plans import analytics, dashboard, health, history, jobs, network, warehouse
 from airledger.sources.tables import read_table
 from airledger.streaming import readings as stream_readings
 from tests.compare import data_dir, diff, duck
@@ -74,6 +74,9 @@ CASES = {
     "station_aqi_hourly": health.STATION_AQI_HOURLY_SQL,
     "harmonized_facts": health.HARMONIZED_FACTS_SQL,
     "neighbour_disagreement": health.NEIGHBOUR_DISAGREEMENT_SQL,
+    "calibrate_stations": network.CALIBRATE_STATIONS_SQL,
+    "smog_episodes": network.SMOG_EPISODES_SQL,
+    "pollution_map": network.POLLUTION_MAP_SQL,
     "keyword_rule_audit": states.KEYWORD_RULE_AUDIT_SQL,
     "fact_history": history.FACT_HISTORY_SQL,
     "plan_next_fetch": history.PLAN_NEXT_FETCH_SQL,
