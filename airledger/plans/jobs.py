@@ -24,6 +24,7 @@ from airledger.plans import health as _health
 from airledger.plans import history as _history
 from airledger.plans import network as _network
 from airledger.plans import pipelines as _pipelines
+from airledger.plans import publishing as _publishing
 from airledger.plans import warehouse as _warehouse
 from airledger.session import new_run_dir, shared_root, spread
 from airledger.sources.tables import read_table
@@ -381,6 +382,13 @@ def publish_sql_catalog(spark: SparkSession, d: str) -> DataFrame:
     return _catalog.publish_sql_catalog(spark, root)
 
 
+def publish_open_data(spark: SparkSession, d: str) -> DataFrame:
+    """Publish the daily facts as packages for each state and city; the result is their manifest."""
+    root = new_run_dir(spark, "open-data")
+    air_quality_flat(spark, d).write.parquet(f"{root}/flat")
+    return _publishing.publish_open_data(spark, spark.read.parquet(f"{root}/flat"), f"{root}/published")
+
+
 def load_wide_table(spark: SparkSession, d: str) -> DataFrame:
     return _warehouse.load_wide_from_csv(spark, _transformed(spark, d), new_run_dir(spark, "wide"))
 
