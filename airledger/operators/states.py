@@ -242,6 +242,17 @@ def assign_states(stations: DataFrame, rules: DataFrame, cache: DataFrame, bound
     return joined.select(*cols, state.alias("state"), source.alias("state_source"))
 
 
+def new_answers(assigned: DataFrame) -> DataFrame:
+    """What boundary lookups found for the points of ``assigned``, as rows for the geocode cache.
+
+    Points outside all polygons are kept as well, so they aren't looked up again either.
+    """
+    found = assigned.where(F.col("state_source") == "boundary")
+    return (found.select(coordinate_key(to_number("latitude")).alias("lat_key"),
+                         coordinate_key(to_number("longitude")).alias("lon_key"), "state").distinct()
+            .withColumn("resolved_at", F.current_timestamp()))
+
+
 def state_counts(assigned: DataFrame) -> DataFrame:
     """Distinct stations per assigned state, most first."""
     return (assigned.groupBy("state").agg(F.count_distinct("location_id").alias("stations"))

@@ -18,6 +18,8 @@ from airledger.plans import warehouse
 from airledger.sources import fs
 from airledger.sources.tables import read_table, write_csv, write_json_lines
 
+ANSWER_COLUMNS = ["lat_key", "lon_key", "state", "resolved_at"]
+
 
 def extract_stations(spark: SparkSession, station_pages: DataFrame, out_dir: str) -> DataFrame:
     """Land raw station payloads, write the flat CSV extract (nothing when empty), return the rows."""
@@ -54,14 +56,23 @@ def extract_readings(spark: SparkSession, reading_pages: DataFrame, out_dir: str
 
 
 def assign_states(spark: SparkSession, stations: DataFrame, rules: DataFrame, cache: DataFrame,
-                  boundaries: DataFrame, out_dir: str) -> DataFrame:
-    """Assign states, write the stations-with-state CSV and the per-state station counts."""
+                  boundaries: DataFrame, out_dir: str, answers_path: str | None = None) -> DataFrame:
+    """Assign states, write the stations-with-state CSV and the per-state station counts.
+
+    ``answers_path`` names a table that outlives the run: points found there need no
+    boundary lookup, and what this run looks up is added. Begin a new one when the
+    boundaries change.
+    """
+    if answers_path and fs.exists(spark, answers_path):
+        cache = cache.select(*ANSWER_COLUMNS).unionByName(spark.read.parquet(answers_path))
     assigned = states.assign_states(stations, rules, cache, boundaries)
     path = f"{out_dir}/stations_with_state"
     assigned.write.mode("overwrite").parquet(path)
     written = spark.read.parquet(path)
     write_csv(written.orderBy("line_no"), f"{out_dir}/stations_with_state_csv")
     states.state_counts(written).write.mode("overwrite").parquet(f"{out_dir}/state_counts")
+    if answers_path:
+        states.new_answers(written).write.mode("append").parquet(answers_path)
     return written
 
 
@@ -106,11 +117,12 @@ class StageRunner:
 
 
 def nightly_refresh(spark: SparkSession, tables_dir: str, root: str,
-                    stop_after: str | None = None) -> DataFrame:
+                    stop_after: str | None = None, answers_path: str | None = None) -> DataFrame:
     """Pages and landed extracts through state assignment, cleaning, the star load and the fresh merge.
 
     Restarting with the same ``root`` skips finished stages. ``stop_after``
-    ends the run after the named stage (used to exercise restarts).
+    ends the run after the named stage (used to exercise restarts). With
+    ``answers_path``, boundary lookups are remembered from night to night.
     """
     run = StageRunner(spark, root)
 
@@ -133,7 +145,7 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, root: str,
 
     def assign_stage() -> None:
         assign_states(spark, t("stations"), t("keyword_rules"), t("geocode_cache"), t("boundaries"),
-                      out["assign_states"])
+                      out["assign_states"], answers_path)
 
     def stations_with_state() -> DataFrame:
         return spark.read.parquet(f"{out['assign_states']}/stations_with_state")

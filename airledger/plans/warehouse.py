@@ -1,8 +1,9 @@
 """Loading the star schema and the wide reading table, and keeping them correct over reloads.
 
 Tables are Parquet folders. The fact table is partitioned by ``year`` and
-``month`` and sorted within files by pollutant, station and date, so date
-slices prune directories and the other filters use Parquet statistics.
+``month``, so date slices prune directories. Each file of a month holds a range of
+stations, sorted by pollutant, station and date, so that Parquet statistics rule out
+most files for one station and most pages for one pollutant.
 Changes rewrite only the partitions they touch. What changes, stations included, is
 written next to the tables first. Then a small manifest is replaced in a single
 step: from there on ``read_facts`` and ``read_dimension`` give the new state, while
@@ -72,6 +73,9 @@ WIDE_SCHEMA = T.StructType([
     T.StructField("hour", T.IntegerType()), T.StructField("is_weekend", T.BooleanType()),
 ])
 
+#: Each load of the wide table has 2^49 ids: room for 65,536 tasks, and for 16,384 loads.
+LOAD_ID_BITS = 49
+
 PARTITION_COLUMNS = ["year", "month"]
 
 # Declared maximum text lengths of the star schema.
@@ -116,8 +120,8 @@ def read_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _write_facts(facts: DataFrame, path: str, overwrite_mode: str) -> None:
-    # Each month goes to a few tasks, by its size, and so to a few files.
-    (facts.select(*FACT_COLUMNS).hint("rebalance", *PARTITION_COLUMNS)
+    # Each month goes to a few tasks, by its size, and so to a few files of neighbouring stations.
+    (facts.select(*FACT_COLUMNS).repartitionByRange(*PARTITION_COLUMNS, "location_id")
      .sortWithinPartitions(*PARTITION_COLUMNS, "pollutant", "location_id", "measurement_date")
      .write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
@@ -384,19 +388,42 @@ def prepare_for_load(cleaned: DataFrame) -> DataFrame:
     return cleaned.select(*cols)
 
 
+def _reserve_load(spark: SparkSession, table_path: str) -> int:
+    """A number that no other load of the table has, nor will have.
+
+    Each load leaves an empty file named by its number beside the table. Only the first
+    one looks at the ids, for rows from before there was such a record.
+    """
+    ledger = f"{table_path}_loads"
+    taken = [int(name) for name in fs.names(spark, ledger) if name.isdigit()]
+    if taken:
+        load = max(taken) + 1
+    else:
+        last = spark.read.schema(WIDE_SCHEMA).parquet(table_path).agg(F.max("id")).first()[0]
+        load = 0 if last is None else (last >> LOAD_ID_BITS) + 1
+    while not fs.create_new(spark, f"{ledger}/{load}"):
+        load += 1
+    if load >> (63 - LOAD_ID_BITS):
+        raise ValueError(f"{table_path} has had as many loads as there are ids for")
+    return load
+
+
 def load_wide_table(spark: SparkSession, cleaned: DataFrame, table_path: str) -> DataFrame:
     """Append a cleaned reading set to the wide table in one job commit, with new unique ids.
 
-    Ids continue after the largest one in the table, so they never clash with
-    earlier loads. They leave gaps between tasks. A failed job commits no files.
+    Every load has a range of ids to itself, so loads may run at the same time. Ids leave
+    gaps between tasks. A failed job commits no files.
     """
     create_table_if_absent(spark, table_path, WIDE_SCHEMA)
-    existing = spark.read.schema(WIDE_SCHEMA).parquet(table_path)
-    last = existing.agg(F.max("id")).first()[0] or 0
-    ids = F.lit(last + 1).cast("bigint") + F.monotonically_increasing_id()
-    rows = prepare_for_load(cleaned).select(ids.alias("id"), *[c for c in TRANSFORM_COLUMNS])
-    (rows.select(*[f.name for f in WIDE_SCHEMA.fields]).write.mode("append")
-     .option("mapreduce.fileoutputcommitter.algorithm.version", "1").parquet(table_path))
+    load = _reserve_load(spark, table_path)
+    # Spark numbers the rows of each task from a multiple of 2^33.
+    rows = prepare_for_load(cleaned).coalesce(1 << (LOAD_ID_BITS - 33))
+    ids = F.lit(load << LOAD_ID_BITS).cast("bigint") + F.monotonically_increasing_id()
+    (rows.select(ids.alias("id"), *[f.name for f in WIDE_SCHEMA.fields if f.name != "id"]).write.mode("append")
+     .option("mapreduce.fileoutputcommitter.algorithm.version", "1")
+     # A folder for each load's unfinished files, which no other load clears away.
+     .option("mapreduce.job.application.attempt.id", load)
+     .option("mapreduce.fileoutputcommitter.cleanup.skipped", "true").parquet(table_path))
     return spark.read.schema(WIDE_SCHEMA).parquet(table_path)
 
 

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airledger.operators import states
+from airledger.plans import pipelines
 
 RULES_DDL = "priority int, keyword string, state string"
 # Made-up rules and places for the tests.
@@ -150,3 +151,15 @@ def test_assign_states_branches_and_single_lookup_per_point(spark):
     keys = [(p.lat_key, p.lon_key) for p in points]
     assert len(keys) == len(set(keys))
     assert {(p.lat_key, p.n_lines) for p in points if p.lat_key == 15.0} == {(15.0, 4)}
+
+
+def test_boundary_lookups_are_remembered_between_runs(spark, tmp_path):
+    st = stations(spark, [(1, 1, "A", "5", "5", None), (2, 2, "B", "80", "80", None), (3, 3, "C", "5.000001", "5", None)])
+    rules = spark.createDataFrame([], RULES_DDL)
+    cache = spark.createDataFrame([], "lat_key double, lon_key double, state string, resolved_at timestamp")
+    answers = str(tmp_path / "answers")
+    first, second = ({r.line_no: (r.state, r.state_source) for r in pipelines.assign_states(
+        spark, st, rules, cache, boundaries(spark), str(tmp_path / run), answers).collect()} for run in "ab")
+    assert {source for _, source in first.values()} == {"boundary"} and first[2][0] == states.UNKNOWN
+    assert second == {line: (state, "cache") for line, (state, _) in first.items()}
+    assert spark.read.parquet(answers).count() == 2

@@ -223,3 +223,38 @@ def test_wide_ids_stay_unique_over_thousands_of_loads(spark, tmp_path):
     largest.write.mode("append").parquet(path)
     table = warehouse.load_wide_table(spark, cleaned, path)
     assert table.select("id").distinct().count() == table.count() == 2 * rows + 1
+
+
+def test_loads_at_the_same_time_get_different_ids_and_read_no_old_ones(spark, tmp_path, monkeypatch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from airledger.operators.cleaning import transform_readings
+    cleaned, path = transform_readings(fixture_stations(spark), fixture_readings(spark)), str(tmp_path / "wide")
+    rows = warehouse.load_wide_table(spark, cleaned, path).count()
+    monkeypatch.setattr(warehouse.F, "max", None)  # looking for the largest id would fail
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda _: warehouse.load_wide_table(spark, cleaned, path), range(4)))
+    table = spark.read.parquet(path)
+    assert table.select("id").distinct().count() == table.count() == 5 * rows
+    assert sorted(fs.names(spark, f"{path}_loads")) == list("01234")
+
+
+def test_one_station_lies_in_few_row_groups(spark, tmp_path):
+    from pyarrow import parquet
+
+    rows = [fact(100 * s + d, s, s, "pm25", 1.0, date(2024, m, d)) for s in range(60) for m in (1, 2) for d in range(1, 21)]
+    facts = facts_frame(spark, rows)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as if each part were large
+    try:
+        warehouse.change_star(spark, str(tmp_path / "measurements"), facts, None)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    read = total = 0
+    for file in (tmp_path / "measurements").rglob("*.parquet"):
+        meta = parquet.ParquetFile(file).metadata
+        column = meta.schema.names.index("location_id")
+        for group in (meta.row_group(i) for i in range(meta.num_row_groups)):
+            total += group.num_rows
+            stats = group.column(column).statistics
+            read += group.num_rows * (stats.min <= 17 <= stats.max)
+    assert total == len(rows) and read <= 0.3 * total
