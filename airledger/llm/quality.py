@@ -20,6 +20,12 @@ BOILERPLATE = (r"(?i)\b(all rights reserved|licensed under|released under the|ge
                r"copyright \(c\)|terms of (use|service)|privacy policy|cookie (policy|settings)|"
                r"subscribe to our newsletter|javascript (is disabled|must be enabled))\b")
 
+#: At most three words that begin with a letter and end without a closing mark.
+MENU_ENTRY = r"^[ \t]*\p{L}\S*(?:[ \t]+\S+){0,2}(?<=[\p{L}\p{M}\p{N}])[ \t\r]*$"
+MENU_ENTRY_LENGTH = 40
+#: Entries in a row that make a menu; up to three blank lines may part them.
+MENU_LINES = 6
+
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once."""
@@ -59,6 +65,18 @@ def bad_line(line: Column) -> Column:
     return punctuation | navigation | boilerplate
 
 
+def menu_lines(lines: Column) -> Column:
+    """For each line, 'm' if it belongs to a menu with one entry a line, else another letter.
+
+    A single short line may be a heading; only ``MENU_LINES`` of them in a row are a menu.
+    """
+    kinds = F.array_join(F.transform(lines, lambda line: F.when(~line.rlike(r"[^ \t-\r]"), "b").when(
+        (F.length(line) <= MENU_ENTRY_LENGTH) & line.rlike(MENU_ENTRY), "e").otherwise("x")), "")
+    # An entry belongs if enough of them follow, or if it comes right after one that belongs.
+    inside = rf"(?:(?!\A)\G|(?=(?:eb{{0,3}}){{{MENU_LINES - 1}}}e))(b{{0,3}})e"
+    return F.split(F.regexp_replace(kinds, inside, "$1m"), "")
+
+
 def clean_lines(docs: DataFrame, max_lost: float = 0.5, min_words: int = 50,
                 max_repeated: float = 0.5) -> DataFrame:
     """``docs`` with the measures and the verdict on every text, none left out.
@@ -74,7 +92,8 @@ def clean_lines(docs: DataFrame, max_lost: float = 0.5, min_words: int = 50,
     lines = F.split(text, "\n", -1)
     full = F.filter(lines, lambda line: line.rlike(r"[^ \t-\r]"))
     measures = _let(words(text), lambda tokens: F.struct(
-        F.array_join(F.filter(lines, lambda line: ~bad_line(line)), "\n").alias("clean_text"),
+        _let(menu_lines(lines), lambda kinds: F.array_join(F.filter(
+            lines, lambda line, i: (F.get(kinds, i) != "m") & ~bad_line(line)), "\n")).alias("clean_text"),
         F.size(tokens).cast("long").alias("n_words"),
         F.length(F.array_join(tokens, "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),

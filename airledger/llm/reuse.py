@@ -1,8 +1,9 @@
 """Byte-level BPE of whole texts that encodes shared passages once.
 
 Texts are cut where a rolling hash of the last bytes hits a fixed value, so equal
-passages are cut alike wherever they stand. Texts that share their rarest chunk
-come to the same task, which encodes each distinct chunk once. A chunk's outer
+passages are cut alike wherever they stand. Texts with the same smallest chunk hash,
+as copies and many near copies have, come to the same task, which encodes each distinct
+chunk once. A chunk's outer
 words depend on what stands next to it: the text around every join is encoded
 anew, from the last place before it to the first one after it at which the ids
 are the same with or without the other side.
@@ -117,12 +118,12 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, decoded: bool = False
     byte-level BPE whose pre-tokenizer keeps a blank with the word after it.
     """
 
-    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def smallest_hash(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh3_64_intdigest
 
         for batch in batches:
             keys = [min((xxh3_64_intdigest(c) for c in chunks(t)), default=0) >> 1 for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys, pa.int64())], ["doc_id", "text", "rarest"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys, pa.int64())], ["doc_id", "text", "chunk"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with kept_for_next_task(ChunkEncoder, tokenizer_path) as encoder:
@@ -137,7 +138,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, decoded: bool = False
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     # Rebalancing brings texts with one key together, but splits a group that is too large for a task.
-    return (texts.mapInArrow(rarest, "doc_id long, text string, rarest long").hint("rebalance", "rarest")
+    return (texts.mapInArrow(smallest_hash, "doc_id long, text string, chunk long").hint("rebalance", "chunk")
             .select("doc_id", "text").mapInArrow(
                 run, "doc_id long, input_ids array<int>" + ", decoded string" * decoded))
 

@@ -86,6 +86,25 @@ def test_quality_measures(docs):
         covered = {i + k for i, w in enumerate(windows) if times[w] > 1 for k in range(3)}
         assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(words), sum(map(len, words)), len(covered))
         assert r.base_failed == (len(words) < 50 or 2 * len(covered) > len(words))
+        lines = [line for line in (r.text or "").split("\n") if line.strip(" \t\x0b\x0c\r")]
+        assert r.n_dup_lines == len(lines) - len(set(lines))
+        assert r.n_symbols == sum((r.text or "").count(c) for c in "#*$%&|<>")
+
+
+def test_menus_go_and_headings_stay(spark):
+    menu = [f"Topic {chr(97 + i % 26)}{i}" for i in range(60)]
+    few, prose = menu[:quality.MENU_LINES - 1], "\n".join(f"Line {i} " + PHRASE for i in range(8))
+    texts = {
+        "menu": "\n".join(menu), "parted": "\n\n".join(menu), "headings": "\n".join(f"{h}\n{prose}" for h in few),
+        "list": "\n".join([*few, prose, *few]), "both": "\n".join([*menu[:6], prose, "The End", *menu[:2]]),
+        "sentences": "\n".join(f"He left {i} times." for i in range(60))}
+    found = {r.name: r for r in quality.clean_lines(
+        spark.createDataFrame(list(texts.items()), "name string, text string")).collect()}
+    assert not found["menu"].kept and not found["menu"].base_failed and found["menu"].clean_text == ""
+    assert not found["parted"].kept and found["parted"].clean_text.strip("\n") == ""
+    for name in ("headings", "list", "sentences"):
+        assert found[name].clean_text == texts[name]
+    assert found["both"].clean_text == "\n".join([prose, "The End", *menu[:2]])
 
 
 @pytest.mark.parametrize("shard_docs", [3, 1000])
