@@ -2,7 +2,8 @@
 
 Blocks of queries meet blocks of vectors. A first pass counts all scores of a
 query in wide bins, later passes split the bin that holds its k-th best score,
-until that score is known. The last pass returns only what reaches it.
+until that score is known. The last pass returns only what reaches it. Blocks and
+the bounds of each pass are checkpointed, so that a pass doesn't repeat those before it.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 _BINS = 1024
 _VECTORS = 4096     # in a block
 _QUERIES = 512      # in a block
+_SHARES = 256       # of the vectors; a task compares one of them
+_ASKED = 65536      # queries it is compared with
 _LARGEST = 2**62    # score
 
 
@@ -34,20 +37,20 @@ def quantized(vectors: DataFrame, scale: int) -> DataFrame:
             .groupBy("vec_id").agg(F.min("v").alias("v")))
 
 
-def _blocks(rows: DataFrame, n: int, width: int, name: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Rows (vec_id, v, extra...) gathered in n blocks of binary columns."""
+def _blocks(rows: DataFrame, n: int, shares: int, width: int, kind: type, name: str,
+            extra: tuple[str, ...] = ()) -> DataFrame:
+    """Rows (vec_id, v, extra...) gathered in n blocks of binary columns; ``kind`` holds every component."""
 
     def pack(table: pa.Table) -> pa.Table:
         lengths = np.diff(table.column("v").combine_chunks().offsets.to_numpy())
-        values = np.zeros((len(lengths), width), np.float64)  # shorter vectors end in zeros
+        values = np.zeros((len(lengths), width), kind)  # shorter vectors end in zeros
         flat = table.column("v").combine_chunks().flatten().to_numpy(zero_copy_only=False)
         values[np.arange(width) < lengths[:, None]] = flat
-        columns = {name: [table.column(name)[0].as_py()], f"{name}_ids": [table.column("vec_id").to_numpy().tobytes()],
-                   f"{name}_values": [values.tobytes()]}
+        columns = {f"{name}_ids": [table.column("vec_id").to_numpy().tobytes()], f"{name}_values": [values.tobytes()]}
         return pa.table(columns | {c: [table.column(c).to_numpy().tobytes()] for c in extra})
 
-    schema = f"{name} long, {name}_ids binary, {name}_values binary" + "".join(f", {c} binary" for c in extra)
-    return (rows.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(n))).repartition(max(1, min(n, 4000)), name)
+    schema = f"{name}_ids binary, {name}_values binary" + "".join(f", {c} binary" for c in extra)
+    return (rows.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(n))).repartition(shares, name)
             .groupBy(name).applyInArrow(pack, schema))
 
 
@@ -76,26 +79,27 @@ def exact_top_k(vectors: DataFrame, k: int = 5, query_every: int = 50, scale: in
         rows, top = rows.withColumn("v", F.transform("v", lambda x: F.greatest(F.lit(-most), F.least(F.lit(most), x)))), most
     bound = top**2 * width
     n_blocks = math.ceil(max(n, 1) / _VECTORS)
-    candidates = _blocks(rows, n_blocks, width, "c")
+    kind = np.int16 if top < 2**15 else np.int64
+    candidates = _blocks(rows, n_blocks, min(n_blocks, _SHARES), width, kind, "c").checkpoint()
 
     def met(queries: DataFrame, use, schema: str) -> DataFrame:
         """``use(query ids, low, vector ids, scores)`` for every block of queries and vectors."""
-        asked = _blocks(queries, math.ceil(max(n_queries, 1) / _QUERIES), width, "q", ("low",))
-        everywhere = asked.withColumn("c", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)).cast("array<long>")))
+        asked = _blocks(queries, math.ceil(max(n_queries, 1) / _QUERIES), math.ceil(max(n_queries, 1) / _ASKED), width,
+                        kind, "q", ("low",)).checkpoint()
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in range(batch.num_rows):
-                    cell = {c: np.frombuffer(batch.column(c)[row].as_py(), np.float64 if "values" in c else np.int64)
+                    cell = {c: np.frombuffer(batch.column(c)[row].as_py(), kind if "values" in c else np.int64)
                             for c in ("q_ids", "q_values", "low", "c_ids", "c_values")}
-                    scores = _products(cell["q_values"].reshape(-1, width), cell["c_values"].reshape(-1, width))
+                    scores = _products(*[cell[c].reshape(-1, width).astype(np.float64) for c in ("q_values", "c_values")])
                     scores[cell["q_ids"][:, None] == cell["c_ids"]] = -bound - 1  # not its own neighbour
                     yield use(cell["q_ids"], cell["low"], cell["c_ids"], scores)
 
-        return everywhere.join(candidates, "c").select(
+        return candidates.crossJoin(asked).select(
             "q_ids", "q_values", "low", "c_ids", "c_values").mapInArrow(run, schema)
 
-    queries = rows.where(is_query).withColumn("low", F.lit(-bound).cast("long"))
+    queries = rows.where(is_query).withColumn("low", F.lit(-bound).cast("long")).checkpoint()
     step = 2 * bound + 1
     while step > 1:
         step = math.ceil(step / _BINS)
@@ -115,7 +119,7 @@ def exact_top_k(vectors: DataFrame, k: int = 5, query_every: int = 50, scale: in
         kth = bins.withColumn("so_far", so_far).where(F.col("so_far") >= k).groupBy("vec_id").agg(
             F.max("bin").alias("bin"))
         queries = queries.join(kth, "vec_id", "left").select(
-            "vec_id", "v", (F.col("low") + F.coalesce("bin", F.lit(0)) * step).alias("low"))
+            "vec_id", "v", (F.col("low") + F.coalesce("bin", F.lit(0)) * step).alias("low")).checkpoint()
 
     def best(ids, low, others, scores) -> pa.RecordBatch:
         order = np.argsort(others)

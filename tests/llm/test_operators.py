@@ -215,6 +215,12 @@ def test_top_k_equals_brute_force(spark, largest):
     assert {tuple(r) for r in found} == expected
 
 
+def test_top_k_does_not_repeat_earlier_passes(spark, capsys):
+    rows = spark.createDataFrame([(i, [i / 7, 1.0]) for i in range(60)], "vec_id long, embedding array<double>")
+    topk.exact_top_k(rows).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+
+
 def test_top_k_with_scores_beyond_any_long(spark):
     rows = spark.createDataFrame([(0, [1e300]), (1, [-1e300]), (2, [1e200]), (3, [1.0])], "vec_id long, embedding array<double>")
     assert [r.vec_id for r in topk.exact_top_k(rows).orderBy("rank").collect()] == [2, 3, 1]
