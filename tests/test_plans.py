@@ -39,6 +39,13 @@ def test_plan_has_no_cartesian_nested_loop_or_python(spark, name):
     assert not [word for word in FORBIDDEN if word in plan], plan
 
 
+@pytest.mark.parametrize("name", ["clean_readings", "dedupe_readings"])
+def test_repeats_are_removed_after_a_single_shuffle(spark, capsys, name):
+    getattr(jobs, name)(spark, data_dir("sf0.001")).explain()
+    after, _, before = capsys.readouterr().out.partition("Exchange")
+    assert "Aggregate" in after and "Aggregate" not in before and "Exchange" not in before
+
+
 def test_date_slice_prunes_fact_partitions(spark, tmp_path):
     d = data_dir("sf0.001")
     root = str(tmp_path / "star")
