@@ -428,8 +428,8 @@ def load_wide_table(spark: SparkSession, cleaned: DataFrame, table_path: str) ->
 
 
 def load_wide_from_csv(spark: SparkSession, transformed: DataFrame, work_dir: str) -> DataFrame:
-    """Write the cleaned set as CSV, read it back, and append its rows to the wide table."""
-    write_csv(transformed.select(*TRANSFORM_COLUMNS), f"{work_dir}/cleaned_csv")
+    """Write the cleaned set as compressed CSV, read it back, and append its rows to the wide table."""
+    write_csv(transformed.select(*TRANSFORM_COLUMNS), f"{work_dir}/cleaned_csv", compression="gzip")
     return load_wide_table(spark, read_cleaned_csv(spark, f"{work_dir}/cleaned_csv"), f"{work_dir}/wide")
 
 

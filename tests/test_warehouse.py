@@ -195,6 +195,15 @@ def test_one_row_cleaned_csv_load(spark, tmp_path):
     assert row.is_weekend is True and row.year is None
 
 
+def test_wide_load_compresses_its_extract(spark, tmp_path):
+    from airledger.operators.cleaning import transform_readings
+    cleaned = transform_readings(fixture_stations(spark), fixture_readings(spark))
+    loaded = warehouse.load_wide_from_csv(spark, cleaned, str(tmp_path))
+    files = list((tmp_path / "cleaned_csv").glob("part-*"))
+    assert files and all(f.name.endswith(".csv.gz") for f in files)
+    assert loaded.count() == cleaned.count()
+
+
 def test_wide_table_append_doubles_and_evolve_adds_column(spark, tmp_path):
     from airledger.operators.cleaning import transform_readings
     transformed = transform_readings(fixture_stations(spark), fixture_readings(spark))
