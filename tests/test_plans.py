@@ -46,6 +46,11 @@ def test_repeats_are_removed_after_a_single_shuffle(spark, capsys, name):
     assert "Aggregate" in after and "Aggregate" not in before and "Exchange" not in before
 
 
+def test_anomaly_flags_go_over_the_readings_twice(spark, capsys):
+    jobs.reading_anomaly_flags(spark, data_dir("sf0.001")).explain()
+    assert capsys.readouterr().out.count("readings.parquet") == 2  # once for the usual units
+
+
 def test_date_slice_prunes_fact_partitions(spark, tmp_path):
     d = data_dir("sf0.001")
     root = str(tmp_path / "star")
