@@ -43,6 +43,14 @@ def test_times_keep_instant_and_local_wall_clock(spark):
     assert one(spark, parse_utc("s"), None) is None
 
 
+def test_local_times_with_fractions_or_stray_characters(spark):
+    texts = {"2024-01-06T00:30:00": datetime(2024, 1, 6, 0, 30), "2024-01-06T00:30:00Z": datetime(2024, 1, 6, 0, 30),
+             "2024-01-06T00:30:00.5-03:00": datetime(2024, 1, 6, 0, 30, 0, 500_000), "2024-01-06T00:30:0 Z": None,
+             "2024-01-06T00:30:00+ab:cd": None, "2024-01-06T00:30:0.": None, "2024-02-30T00:30:00Z": None}
+    for text, expected in texts.items():
+        assert one(spark, parse_local("s"), text) == expected, text
+
+
 def test_saturday_local_is_weekend_while_friday_in_utc(spark):
     cal = calendar_columns(parse_local("s"))
     row = spark.createDataFrame([("2024-01-06T00:30:00+05:30",)], "s string").select(
