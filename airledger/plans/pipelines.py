@@ -77,7 +77,7 @@ def assign_states(spark: SparkSession, stations: DataFrame, rules: DataFrame, ca
 
 
 def transform(spark: SparkSession, stations: DataFrame, readings: DataFrame, out_dir: str) -> DataFrame:
-    """Write the 21-column cleaned set as Parquet and CSV, and the stage audit; return the written set.
+    """Write the 21-column cleaned set as Parquet and compressed CSV, and the stage audit; return the written set.
 
     The readings are cleaned once: the audit counts are collected during the first
     write, and the CSV is exported from it.
@@ -85,7 +85,7 @@ def transform(spark: SparkSession, stations: DataFrame, readings: DataFrame, out
     observed = cleaning.ObservedTransform(stations, readings)
     observed.result.select(*TRANSFORM_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/cleaned")
     cleaned = spark.read.parquet(f"{out_dir}/cleaned")
-    write_csv(cleaned, f"{out_dir}/cleaned_csv")
+    write_csv(cleaned, f"{out_dir}/cleaned_csv", compression="gzip")
     observed.audit().write.mode("overwrite").parquet(f"{out_dir}/stage_counts")
     return cleaned
 

@@ -67,6 +67,14 @@ def test_audit_collected_during_the_write_equals_stage_counts(spark, tmp_path):
     assert rows(observed.audit()) == rows(cleaning.stage_counts(st, rd))
 
 
+def test_cleaned_extract_is_compressed_and_whole(spark, tmp_path):
+    st, rd = read_table(spark, data_dir("odd"), "stations"), read_table(spark, data_dir("odd"), "readings")
+    cleaned = pipelines.transform(spark, st, rd, str(tmp_path))
+    files = list((tmp_path / "cleaned_csv").glob("part-*"))
+    assert files and all(f.name.endswith(".csv.gz") for f in files)
+    assert rows(warehouse.read_cleaned_csv(spark, f"{tmp_path}/cleaned_csv")) == rows(cleaned)
+
+
 def test_landed_sensor_payloads_keep_their_station(spark, tmp_path):
     extracted = pipelines.extract_sensors(spark, read_table(spark, data_dir("sf0.001"), "sensor_pages"), str(tmp_path))
     landed = read_landed_pages(spark, f"{tmp_path}/raw_sensor_pages")
