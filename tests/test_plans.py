@@ -4,9 +4,11 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
+from airledger.operators import cleaning
 from airledger.plans import analytics, dashboard, jobs, warehouse
-from airledger.sources.tables import read_table
+from airledger.sources.tables import KNOWN_SCHEMAS, read_table
 from tests.compare import data_dir
 
 PLANNED = [
@@ -46,6 +48,14 @@ def test_repeats_are_removed_after_a_single_shuffle(spark, capsys, name):
     assert "Aggregate" in after and "Aggregate" not in before and "Exchange" not in before
 
 
+def test_partitions_grow_with_the_readings(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "_READINGS_PER_PARTITION", 10)
+    rows = [(i, "pm25", "c", "1.5", f"2024-01-01T00:00:{i % 60:02}Z", None, None, None) for i in range(300)]
+    readings = spark.createDataFrame(rows, KNOWN_SCHEMAS["readings"])
+    sizes = cleaning.copies_together(readings).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) > 20 and sum(r["count"] for r in sizes) == 300
+
+
 def test_anomaly_flags_go_over_the_readings_twice(spark, capsys):
     jobs.reading_anomaly_flags(spark, data_dir("sf0.001")).explain()
     assert capsys.readouterr().out.count("readings.parquet") == 2  # once for the usual units
