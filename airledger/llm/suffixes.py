@@ -24,9 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
+from airledger.llm.tokens import release_memory
+
 _BLOCK_BYTES = 12_000_000
 _SEED_BYTES = 16            # of the short strings whose hashes serve as keys
-_SLICE = 1_000_000          # suffixes worked on at once
+_SLICE = 250_000            # suffixes worked on at once, with about 100 bytes each
 _LAST = np.iinfo(np.int64).max
 _MIX = [np.uint64(m) for m in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
@@ -253,6 +255,12 @@ def _remove(block: pa.Table, found: pa.Table, length: int) -> pa.Table:
     return result
 
 
+def _released(result: pa.Table) -> pa.Table:
+    """``result``, after the memory that making it took has gone back to the system."""
+    release_memory()
+    return result
+
+
 def remove_earlier_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     """``docs`` without text, but with n_bytes, n_removed, n_spans and kept for every row.
 
@@ -275,11 +283,11 @@ def remove_earlier_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     partitions = min(n, 10_000)
     # The texts are shuffled once; the three uses below read the same shuffle files.
     blocks = rows.withColumn("_block", F.pmod(F.xxhash64("doc_id", "_data"), F.lit(n))).repartition(partitions, "_block")
-    keys = blocks.groupBy("_block").applyInArrow(lambda b: _key_sets(b, length, n), _sql(_KEYS))
-    shared = keys.repartition(partitions, "share").groupBy("share").applyInArrow(_shared_keys, _sql(_KEYS))
+    keys = blocks.groupBy("_block").applyInArrow(lambda b: _released(_key_sets(b, length, n)), _sql(_KEYS))
+    shared = keys.repartition(partitions, "share").groupBy("share").applyInArrow(lambda s: _released(_shared_keys(s)), _sql(_KEYS))
     runs = (blocks.groupBy("_block").cogroup(shared.repartition(partitions, "block").groupBy("block"))
-            .applyInArrow(lambda b, s: _candidates(b, s, length, n), _sql(_RUNS)))
+            .applyInArrow(lambda b, s: _released(_candidates(b, s, length, n)), _sql(_RUNS)))
     found = runs.repartition(partitions, "share").groupBy("share").applyInArrow(
-        lambda s: _earlier(s, length), _sql(_FOUND))
+        lambda s: _released(_earlier(s, length)), _sql(_FOUND))
     return (blocks.groupBy("_block").cogroup(found.repartition(partitions, "block").groupBy("block"))
-            .applyInArrow(lambda b, f: _remove(b, f, length), schema))
+            .applyInArrow(lambda b, f: _released(_remove(b, f, length)), schema))

@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 import time
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -184,6 +185,16 @@ def test_removed_bytes_equal_brute_force(docs, monkeypatch, block_bytes):
     assert all(bytes(r.kept) == expected[r.doc_id] for r in found)
 
 
+def test_keys_of_long_texts_take_little_memory():
+    data = np.random.default_rng(5).integers(97, 123, 3_000_000, np.uint8).tobytes()
+    tracemalloc.start()
+    suffixes_seen = sum(int((ends - starts).sum()) for _, starts, ends in suffixes.suffix_runs(data, 50))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert suffixes_seen == len(data) - 49
+    assert peak < 15_000_000
+
+
 def test_language_on_held_out_documents(spark, data_root):
     rows = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     model = language.fit_language_model(rows.where("doc_id % 2 = 0"))
