@@ -35,6 +35,11 @@ def test_to_number_accepts_plain_decimals_only(spark):
         assert one(spark, to_number("s"), text) == expected, text
 
 
+def test_line_ends_around_a_number_are_stripped_and_within_it_are_not(spark):
+    for text, expected in {"12\n": 12.0, "12\u2028": 12.0, "\x8512": 12.0, "1\n2": None, "\n": None, "12\x00": None}.items():
+        assert one(spark, to_number("s"), text) == expected, text
+
+
 def test_times_keep_instant_and_local_wall_clock(spark):
     assert one(spark, parse_utc("s"), "2024-01-06T00:30:00+05:30").replace(tzinfo=None) is not None
     assert one(spark, parse_local("s"), "2024-01-06T00:30:00+05:30") == datetime(2024, 1, 6, 0, 30)
