@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -97,19 +98,28 @@ def lexical_keys(ids: np.ndarray, ends: np.ndarray, factor: int) -> np.ndarray:
     return np.minimum.reduceat(pairs, np.append(0, ends[:-1])).astype(np.int64)
 
 
-def encode_table(docs: DataFrame, tokenizer_path: str, end_id: int, known_words: int) -> DataFrame:
+def text_blocks(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in order, in parts with about ``size`` bytes of text in the second column; none is empty."""
+    block = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(), dtype=np.int64) // size
+    starts = np.flatnonzero(np.diff(block, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], len(block)]):
+        yield batch.slice(start, end - start)
+
+
+def encode_table(docs: DataFrame, tokenizer_path: str, end_id: int, known_words: int,
+                 block_chars: int = 8_000_000) -> DataFrame:
     """Write (row, doc_id, n_tokens, key, next_key, ids) of all texts to the shared folder once, and read it back."""
     spark = docs.sparkSession
     path = new_run_dir(spark, "packing")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
-        with kept_for_next_task(TextEncoder, tokenizer_path, False, known_words) as encoder:
-            for batch in batches:
+        with kept_for_next_task(TextEncoder, tokenizer_path, False, known_words, block_chars) as encoder:
+            for batch in (part for whole in batches for part in text_blocks(whole, block_chars)):
                 ids, counts = encoder.encode(batch.column(1).to_pylist())
                 ids = np.insert(ids, np.cumsum(counts), end_id)
                 ends = np.cumsum(counts + 1)
-                keys = [lexical_keys(ids, ends, factor) if len(ends) else [] for factor in (0x85EBCA6B, 0xC2B2AE35)]
+                keys = [lexical_keys(ids, ends, factor) for factor in (0x85EBCA6B, 0xC2B2AE35)]
                 ids, ends = ids.astype("<u2" if encoder.small_ids else "<u4"), ends.tolist()
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(row, row + len(ends))), batch.column(0), pa.array(counts + 1),
@@ -148,7 +158,7 @@ def _powers(n: int) -> Iterator[int]:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_id: int = 1,
-                   known_words: int = 1_200_000) -> DataFrame:
+                   known_words: int = 1_200_000, block_chars: int = 8_000_000) -> DataFrame:
     """Pieces of documents and their places in sequences of at most ``size`` tokens.
 
     Returns doc_id, start, length, ids (little-endian unsigned 32-bit numbers),
@@ -157,10 +167,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_i
     a task has left at its end goes to shorter ones whose lengths are powers of two.
     A null or empty text is just the closing id; repeated rows and ids are packed
     one by one; an empty table gives no pieces. The tokenizer must drop white space.
-    A task remembers the ids of about ``known_words`` words; fewer take less memory
-    and more time.
+    A task remembers the ids of about ``known_words`` words, and encodes about
+    ``block_chars`` characters at once; fewer take less memory and more time.
     """
-    encoded = encode_table(docs, tokenizer_path, end_id, known_words)
+    encoded = encode_table(docs, tokenizer_path, end_id, known_words, block_chars)
     total = encoded.agg(F.sum("n_tokens")).first()[0] or 0
     dealt = (encoded.repartitionByRange(max(1, round(total / _TASK_TOKENS)), "key", "next_key", "row")
              .sortWithinPartitions("key", "next_key", "row"))

@@ -71,9 +71,9 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of related documents side by side in sequences of 2048.
 
-    Executors have run four other steps by now, so the word table is kept small.
+    Executors have run four other steps by now, so the word table and the blocks of text are kept small.
     """
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), known_words=300_000)
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), known_words=300_000, block_chars=2_000_000)
 
 
 STAGES = [

@@ -8,6 +8,7 @@ import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -185,6 +186,18 @@ def test_removed_bytes_equal_brute_force(docs, monkeypatch, block_bytes):
     assert all(bytes(r.kept) == expected[r.doc_id] for r in found)
 
 
+def test_packing_encodes_texts_in_small_blocks(docs):
+    texts = pa.array([t or "" for t in TEXTS])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), texts], ["doc_id", "text"])
+    blocks = list(packing.text_blocks(batch, 1000))
+    assert pa.Table.from_batches(blocks).combine_chunks().to_batches()[0].equals(batch)
+    longest = max(len(t.encode()) for t in TEXTS if t)
+    assert len(blocks) > 5 and all(0 < len(b) and sum(len(t.encode()) for t in b["text"].to_pylist()) < 1000 + longest for b in blocks)
+    assert list(packing.text_blocks(batch.slice(0, 0), 1000)) == []
+    small, whole = (packing.pack_documents(docs, tokenizer("word_bpe_49k.json"), **kind).collect() for kind in ({"block_chars": 1000}, {}))
+    assert sorted(small) == sorted(whole)
+
+
 def test_keys_of_long_texts_take_little_memory():
     data = np.random.default_rng(5).integers(97, 123, 3_000_000, np.uint8).tobytes()
     tracemalloc.start()
