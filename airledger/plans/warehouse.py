@@ -423,7 +423,7 @@ def load_wide_table(spark: SparkSession, cleaned: DataFrame, table_path: str) ->
      .option("mapreduce.fileoutputcommitter.algorithm.version", "1")
      # A folder for each load's unfinished files, which no other load clears away.
      .option("mapreduce.job.application.attempt.id", load)
-     .option("mapreduce.fileoutputcommitter.cleanup.skipped", "true").parquet(table_path))
+     .option("mapreduce.fileoutputcommitter.cleanup.skipped", "true").option("compression", "zstd").parquet(table_path))
     return spark.read.schema(WIDE_SCHEMA).parquet(table_path)
 
 

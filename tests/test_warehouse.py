@@ -204,6 +204,13 @@ def test_wide_load_compresses_its_extract(spark, tmp_path):
     assert loaded.count() == cleaned.count()
 
 
+def test_wide_table_files_are_small(spark, tmp_path):
+    from airledger.operators.cleaning import transform_readings
+    warehouse.load_wide_table(spark, transform_readings(fixture_stations(spark), fixture_readings(spark)), str(tmp_path / "wide"))
+    files = [f for f in (tmp_path / "wide").glob("part-*") if spark.read.parquet(str(f)).count()]
+    assert files and all(f.name.endswith(".zstd.parquet") for f in files)
+
+
 def test_wide_table_append_doubles_and_evolve_adds_column(spark, tmp_path):
     from airledger.operators.cleaning import transform_readings
     transformed = transform_readings(fixture_stations(spark), fixture_readings(spark))
